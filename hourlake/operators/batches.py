@@ -41,7 +41,7 @@ def pick_by_arrival(batches: DataFrame, last: bool) -> DataFrame:
 
 def keys_not_stored(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose KEY is not in the stored table."""
-    return batches.join(stored.select(*KEY), KEY, "left_anti")
+    return batches.join(stored.select(*KEY), KEY, "left_anti").select(*batches.columns)
 
 
 def load_metrics(spark: SparkSession, stored: DataFrame, batches: DataFrame) -> DataFrame:

@@ -87,3 +87,59 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.schema(hours.schema).parquet(f"{run}/out")
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the jobs return.
+
+_WEATHER_VARIABLES = [
+    "temperature_2m", "relative_humidity_2m", "precipitation", "rain", "wind_speed_10m", "wind_direction_10m",
+    "pressure_msl", "boundary_layer_height",
+]
+_AIR_VARIABLES = ["pm10", "pm2_5", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"]
+
+_DISTINCT_PAYLOADS_SQL = """
+SELECT *, CASE WHEN time_end > time_start AND interval_s > 0
+               THEN ceil((time_end - time_start) / interval_s)::BIGINT ELSE 0 END AS g
+FROM hourly_payloads QUALIFY row_number() OVER (PARTITION BY batch_seq, feed, location_id) = 1
+"""
+
+
+def _unpack_sql(feed: str, variables: list[str], suffix: str) -> str:
+    values = ", ".join(
+        f"CASE WHEN isnan(series[list_position(variables, '{v}')][i + 1]) THEN NULL "
+        f"ELSE series[list_position(variables, '{v}')][i + 1] END AS {v}{suffix}"
+        for v in variables
+    )
+    return f"""
+SELECT batch_seq, location_id, to_timestamp(time_start + i * interval_s) AS datetime, lat, lon, {values}
+FROM (SELECT *, unnest(range(g)) AS i FROM ({_DISTINCT_PAYLOADS_SQL}) WHERE feed = '{feed}' AND status = 200)
+"""
+
+
+WEATHER_PAYLOAD_UNPACK_SQL = _unpack_sql("weather", _WEATHER_VARIABLES, "")
+AIR_QUALITY_PAYLOAD_UNPACK_SQL = _unpack_sql("air_quality", _AIR_VARIABLES, "_cams")
+
+MERGE_PARTIAL_FEEDS_SQL = f"""
+SELECT coalesce(w.batch_seq, a.batch_seq) AS batch_seq, coalesce(w.location_id, a.location_id) AS location_id,
+       coalesce(w.datetime, a.datetime) AS datetime, coalesce(w.lat, a.lat) AS lat, coalesce(w.lon, a.lon) AS lon,
+       {", ".join("w." + v for v in _WEATHER_VARIABLES)}, {", ".join("a." + v + "_cams" for v in _AIR_VARIABLES)}
+FROM ({WEATHER_PAYLOAD_UNPACK_SQL}) w FULL JOIN ({AIR_QUALITY_PAYLOAD_UNPACK_SQL}) a
+  ON w.batch_seq = a.batch_seq AND w.location_id = a.location_id AND w.datetime = a.datetime
+"""
+
+PAYLOAD_ERRORS_SQL = f"""
+SELECT batch_seq, location_id, feed, status, issue, missing_values, surplus_values FROM (
+  SELECT batch_seq, location_id, feed, status,
+         CASE WHEN status <> 200 THEN 'http_error'
+              WHEN list_bool_or(list_transform(coalesce(series, []), lambda s: coalesce(len(s), 0) < g)) THEN 'short_series'
+              WHEN list_bool_or(list_transform(coalesce(series, []), lambda s: coalesce(len(s), 0) > g)) THEN 'long_series'
+         END AS issue,
+         CASE WHEN status <> 200 THEN 0 ELSE
+           coalesce(list_sum(list_transform(coalesce(series, []), lambda s: greatest(0, g - coalesce(len(s), 0)))), 0) END
+           AS missing_values,
+         CASE WHEN status <> 200 THEN 0 ELSE
+           coalesce(list_sum(list_transform(coalesce(series, []), lambda s: greatest(0, coalesce(len(s), 0) - g))), 0) END
+           AS surplus_values
+  FROM ({_DISTINCT_PAYLOADS_SQL}))
+WHERE issue IS NOT NULL
+"""

@@ -142,3 +142,113 @@ def upsert_keep_last(spark: SparkSession, data_dir: str, table_name: str = "serv
     after = table.read()
     _report("after upsert", after)
     return after
+
+
+# Reference SQL (DuckDB dialect, tables as views, session zone UTC) stating
+# what the jobs return.
+
+_MEASURES = [
+    "temperature_2m", "relative_humidity_2m", "precipitation", "rain", "wind_speed_10m", "wind_direction_10m",
+    "pressure_msl", "boundary_layer_height", "pm10_cams", "pm2_5_cams", "carbon_monoxide_cams",
+    "nitrogen_dioxide_cams", "sulphur_dioxide_cams", "ozone_cams",
+]
+_AS_FLOAT = ", ".join(f"{m}::FLOAT AS {m}" for m in _MEASURES)
+
+STATION_FILTER_SQL = f"SELECT * FROM observations WHERE location_id = {SERVING_STATION} AND pm2_5_cams IS NOT NULL"
+
+LATEST_READINGS_SQL = f"""
+SELECT datetime, location_id, pm2_5_cams, temperature_2m, relative_humidity_2m, wind_speed_10m
+FROM observations WHERE location_id = {SERVING_STATION} AND pm2_5_cams IS NOT NULL
+ORDER BY datetime DESC LIMIT {LATEST_N}
+"""
+
+LATEST_READINGS_PER_STATION_SQL = f"""
+SELECT location_id, rank::INTEGER AS rank, datetime, pm2_5_cams, temperature_2m, relative_humidity_2m, wind_speed_10m
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY datetime DESC) AS rank
+      FROM observations WHERE pm2_5_cams IS NOT NULL)
+WHERE rank <= {LATEST_N}
+"""
+
+RENDER_LOCAL_SQL = f"""
+SELECT strftime(datetime + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S') AS datetime_local, location_id, pm2_5_cams,
+       temperature_2m, relative_humidity_2m, wind_speed_10m
+FROM ({LATEST_READINGS_SQL})
+"""
+
+SERVING_TABLE_READ_SQL = f"SELECT * FROM observations WHERE location_id = {SERVING_STATION}"
+
+_EXPORT_FIELDS = (
+    ["strftime(datetime + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S') || '+07:00'"]
+    + [f"coalesce(printf('%.6f', {m}::DOUBLE), '')" for m in _MEASURES[8:]]
+    + ["location_id::VARCHAR"]
+    + [f"coalesce(printf('%.6f', {m}::DOUBLE), '')" for m in _MEASURES[:8]]
+    + ["coalesce(printf('%.6f', lat), '')", "coalesce(printf('%.6f', lon), '')"]
+)
+
+CSV_EXPORT_SQL = f"""
+SELECT location_id, strftime(datetime + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S') || '+07:00' AS datetime_text,
+       concat_ws(',', {", ".join(_EXPORT_FIELDS)}) AS line
+FROM observations
+"""
+
+_QUALITY_COLUMNS = ["location_id", "datetime"] + _MEASURES + ["lat", "lon"]
+
+DATA_QUALITY_REPORT_SQL = (
+    "WITH t AS (SELECT count(*) AS row_count, count(DISTINCT location_id) AS station_count, "
+    "min(datetime) AS first_time, max(datetime) AS last_time, "
+    "count(*) - count(DISTINCT (location_id, datetime)) AS duplicate_keys, "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in _QUALITY_COLUMNS)
+    + " FROM observations)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, round_even(100.0 * n_{c} / nullif(row_count, 0), 2) AS missing_pct, row_count, "
+        f"18::INTEGER AS column_count, station_count, first_time, last_time, duplicate_keys FROM t"
+        for c in _QUALITY_COLUMNS
+    )
+)
+
+DUPLICATE_COUNT_SQL = """
+SELECT count(*) AS rows, count(DISTINCT (location_id, datetime)) AS distinct_keys,
+       count(*) - count(DISTINCT (location_id, datetime)) AS duplicate_rows
+FROM obs_batches
+"""
+
+DEDUPE_BY_ARRIVAL_SQL = """
+SELECT * FROM obs_batches
+QUALIFY row_number() OVER (PARTITION BY location_id, datetime ORDER BY batch_seq DESC, row_seq DESC) = 1
+"""
+
+DROP_FUTURE_SQL = """
+SELECT * FROM obs_batches WHERE datetime <= polled_at QUALIFY row_number() OVER (PARTITION BY row_seq) = 1
+"""
+
+NEW_KEYS_SQL = f"""
+SELECT b.* FROM ({DROP_FUTURE_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.location_id = b.location_id AND o.datetime = b.datetime)
+"""
+
+LOAD_METRICS_SQL = f"""
+WITH usable AS ({DROP_FUTURE_SQL}),
+keys AS (SELECT DISTINCT location_id, datetime FROM usable),
+flagged AS (SELECT k.*, EXISTS (SELECT 1 FROM observations o WHERE o.location_id = k.location_id
+                                AND o.datetime = k.datetime) AS stored FROM keys k)
+SELECT (SELECT count(*) FROM observations) AS stored_rows, (SELECT count(*) FROM usable) AS batch_rows,
+       (SELECT count(*) FROM keys) AS batch_keys, (SELECT count(*) FROM flagged WHERE NOT stored) AS inserted_rows,
+       (SELECT count(*) FROM flagged WHERE stored) AS replaced_rows
+"""
+
+INSERT_IF_ABSENT_SQL = f"""
+SELECT * FROM observations
+UNION ALL
+SELECT location_id, datetime, {_AS_FLOAT}, lat, lon
+FROM ({NEW_KEYS_SQL})
+QUALIFY row_number() OVER (PARTITION BY location_id, datetime ORDER BY batch_seq, row_seq) = 1
+"""
+
+UPSERT_KEEP_LAST_SQL = f"""
+WITH last AS (SELECT * FROM ({DROP_FUTURE_SQL})
+              QUALIFY row_number() OVER (PARTITION BY location_id, datetime ORDER BY batch_seq DESC, row_seq DESC) = 1)
+SELECT o.* FROM observations o
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.location_id = o.location_id AND l.datetime = o.datetime)
+UNION ALL
+SELECT location_id, datetime, {_AS_FLOAT}, lat, lon FROM last
+"""

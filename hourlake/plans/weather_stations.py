@@ -137,3 +137,61 @@ def reference_weather_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     write_new_stations(spark, extract, out)
     stored = spark.read.schema(extract.schema).parquet(out)
     return stored.select("id", "time", *REFERENCE_RENAMES.values())
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the jobs return.
+
+_DISTANCE_SQL = """
+SELECT s.location_id AS aq_station_id, w.id AS weather_station_id,
+       2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(w.latitude - s.lat) / 2), 2)
+         + cos(radians(s.lat)) * cos(radians(w.latitude)) * pow(sin(radians(w.longitude - s.lon) / 2), 2)))) AS distance_km
+FROM stations s, weather_stations w
+WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND w.latitude IS NOT NULL AND w.longitude IS NOT NULL
+"""
+
+STANDARDIZE_COLUMNS_SQL = """
+SELECT id AS location_id, name, country, latitude AS lat, longitude AS lon, elevation FROM weather_stations
+"""
+
+WITHIN_RADIUS_SQL = f"""
+SELECT aq_station_id, weather_station_id, distance_km,
+       row_number() OVER (PARTITION BY aq_station_id ORDER BY distance_km, weather_station_id)::INTEGER AS rank
+FROM ({_DISTANCE_SQL}) WHERE distance_km <= 100.0
+"""
+
+NEAREST_RANK_SQL = f"""
+SELECT aq_station_id, weather_station_id, distance_km FROM ({_DISTANCE_SQL})
+QUALIFY row_number() OVER (PARTITION BY aq_station_id ORDER BY distance_km, weather_station_id) = 1
+"""
+
+WEATHER_STATION_MAPPING_SQL = f"""
+SELECT aq_station_id, weather_station_id AS assigned_weather_station_id, distance_km
+FROM ({NEAREST_RANK_SQL}) WHERE distance_km <= 30.0
+"""
+
+ID_ALLOWLIST_SQL = f"""
+SELECT * FROM weather_stations WHERE id IN (SELECT assigned_weather_station_id FROM ({WEATHER_STATION_MAPPING_SQL}))
+"""
+
+LABEL_LOOKUP_SQL = """
+SELECT w.id,
+       CASE WHEN a.id IS NULL THEN w.id
+            ELSE regexp_replace(regexp_replace(lower(coalesce(a.city_district, a.suburb, a.city, 'Unknown') || '_'
+                                                     || coalesce(a.country_code, 'un')),
+                                               '[^\\p{L}\\p{N}]+', '_', 'g'), '^_+|_+$', '', 'g') END AS label
+FROM weather_stations w LEFT JOIN addresses a ON a.id = w.id
+"""
+
+REFERENCE_WEATHER_SCAN_SQL = """
+SELECT * FROM reference_weather
+WHERE id IN (SELECT id FROM weather_stations WHERE country = 'VN')
+  AND time BETWEEN TIMESTAMPTZ '2022-01-01 00:00:00+00' AND TIMESTAMPTZ '2025-10-20 00:00:00+00'
+"""
+
+REFERENCE_WEATHER_EXTRACT_SQL = f"""
+SELECT id, time, temp AS temp_ref, rhum AS rhum_ref, prcp AS prcp_ref, pres AS pres_ref, wspd AS wspd_ref,
+       wdir AS wdir_ref
+FROM reference_weather
+WHERE id IN (SELECT assigned_weather_station_id FROM ({WEATHER_STATION_MAPPING_SQL}))
+  AND time >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
+"""

@@ -122,6 +122,7 @@ def combine_feeds(weather: DataFrame, air: DataFrame, unit: list[str] | None = N
     w = weather.withColumnsRenamed({"lat": "_wlat", "lon": "_wlon"})
     a = air.withColumnsRenamed({"lat": "_alat", "lon": "_alon"})
     joined = w.join(a, on, "full")
-    return joined.withColumns(
-        {"lat": F.coalesce("_wlat", "_alat"), "lon": F.coalesce("_wlon", "_alon")}
-    ).drop("_wlat", "_wlon", "_alat", "_alon")
+    measures = [c for c in joined.columns if c not in on and not c.startswith("_")]
+    return joined.select(
+        *on, F.coalesce("_wlat", "_alat").alias("lat"), F.coalesce("_wlon", "_alon").alias("lon"), *measures
+    )
