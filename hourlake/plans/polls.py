@@ -104,14 +104,14 @@ FROM hourly_payloads QUALIFY row_number() OVER (PARTITION BY batch_seq, feed, lo
 """
 
 
-def _unpack_sql(feed: str, variables: list[str], suffix: str) -> str:
+def _unpack_sql(feed: str, variables: list[str], suffix: str, extra: str = "") -> str:
     values = ", ".join(
         f"CASE WHEN isnan(series[list_position(variables, '{v}')][i + 1]) THEN NULL "
         f"ELSE series[list_position(variables, '{v}')][i + 1] END AS {v}{suffix}"
         for v in variables
     )
     return f"""
-SELECT batch_seq, location_id, to_timestamp(time_start + i * interval_s) AS datetime, lat, lon, {values}
+SELECT batch_seq, location_id, to_timestamp(time_start + i * interval_s) AS datetime, lat, lon, {values}{extra}
 FROM (SELECT *, unnest(range(g)) AS i FROM ({_DISTINCT_PAYLOADS_SQL}) WHERE feed = '{feed}' AND status = 200)
 """
 
@@ -143,3 +143,44 @@ SELECT batch_seq, location_id, feed, status, issue, missing_values, surplus_valu
   FROM ({_DISTINCT_PAYLOADS_SQL}))
 WHERE issue IS NOT NULL
 """
+
+
+def _stream_merge_sql(hour_window: str, last: bool) -> str:
+    order = "r.arrival DESC, u.batch_seq DESC" if last else "r.arrival, u.batch_seq"
+    measures = _WEATHER_VARIABLES + [v + "_cams" for v in _AIR_VARIABLES]
+    as_float = ", ".join(f"{m}::FLOAT AS {m}" for m in measures)
+    units = f"""
+SELECT coalesce(w.batch_seq, a.batch_seq) AS batch_seq, coalesce(w.location_id, a.location_id) AS location_id,
+       coalesce(w.datetime, a.datetime) AS datetime, coalesce(w.lat, a.lat) AS lat, coalesce(w.lon, a.lon) AS lon,
+       {", ".join("w." + v for v in _WEATHER_VARIABLES)}, {", ".join("a." + v + "_cams" for v in _AIR_VARIABLES)}
+FROM (SELECT * FROM ({_unpack_sql("weather", _WEATHER_VARIABLES, "", ", fetched_at")}) WHERE {hour_window}) w
+FULL JOIN (SELECT * FROM ({_unpack_sql("air_quality", _AIR_VARIABLES, "_cams", ", fetched_at")}) WHERE {hour_window}) a
+  ON w.batch_seq = a.batch_seq AND w.location_id = a.location_id AND w.datetime = a.datetime
+"""
+    chosen = f"""
+SELECT u.* FROM ({units}) u
+JOIN (SELECT batch_seq, location_id, max(landed_at) AS arrival FROM ({_DISTINCT_PAYLOADS_SQL}) WHERE status = 200
+      GROUP BY ALL) r ON r.batch_seq = u.batch_seq AND r.location_id = u.location_id
+QUALIFY row_number() OVER (PARTITION BY u.location_id, u.datetime ORDER BY {order}) = 1
+"""
+    fresh = f"SELECT location_id, datetime, {as_float}, lat, lon FROM ({chosen})"
+    if last:
+        return f"""
+WITH c AS ({fresh})
+SELECT o.* FROM observations o
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.location_id = o.location_id AND c.datetime = o.datetime)
+UNION ALL SELECT * FROM c
+"""
+    return f"""
+WITH c AS ({fresh})
+SELECT * FROM observations
+UNION ALL
+SELECT * FROM c
+WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE c.location_id = o.location_id AND c.datetime = o.datetime)
+"""
+
+
+REALTIME_INSERT_STREAM_SQL = _stream_merge_sql("datetime <= fetched_at", last=False)
+REALTIME_UPSERT_STREAM_SQL = _stream_merge_sql(
+    "datetime >= date_trunc('day', fetched_at) - INTERVAL 5 DAY AND datetime <= fetched_at", last=True
+)

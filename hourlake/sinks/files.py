@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.time import render_wall_clock, semester_label
-from hourlake.operators.readings import with_archive_folder
+from hourlake.operators.readings import archive_folder, with_archive_folder
 from hourlake.schemas import AIR_MEASURES, LOCAL_OFFSET_HOURS, WEATHER_MEASURES
 
 BOM = "\ufeff"
@@ -93,13 +93,19 @@ def write_per_station(df: DataFrame, path: str, key: str = "location_id") -> Non
 
 def write_per_semester(readings: DataFrame, path: str) -> None:
     """Readings written as one output per station and half-year of their
-    archive folder; half-years without rows produce no output."""
-    foldered = with_archive_folder(readings).withColumn("semester", semester_label(F.col("month"))).drop("month")
+    archive folder (``locationid=/year=/semester=``, all from the object
+    key); half-years without rows produce no output."""
+    folder_station = archive_folder(F.col("file_key"))[0]
+    foldered = (
+        with_archive_folder(readings)
+        .withColumns({"locationid": folder_station, "semester": semester_label(F.col("month"))})
+        .drop("month")
+    )
     (
         foldered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("location_id", "year", "semester")
+        .partitionBy("locationid", "year", "semester")
         .parquet(path)
     )
 
@@ -115,6 +121,6 @@ def output_extent(spark: SparkSession, path: str) -> DataFrame:
 def semester_outputs(spark: SparkSession, path: str) -> DataFrame:
     """Rows per written station and half-year output."""
     written = spark.read.parquet(path).select(
-        F.col("location_id").cast("bigint").alias("location_id"), F.col("year").cast("int").alias("year"), "semester"
+        F.col("locationid").cast("bigint").alias("location_id"), F.col("year").cast("int").alias("year"), "semester"
     )
     return written.groupBy("location_id", "year", "semester").agg(F.count(F.lit(1)).alias("rows"))
