@@ -1,9 +1,10 @@
 """File outputs: CSV exports and one output per station or half-year.
 
-Outputs are written by Spark's partitioned writers straight from the tasks
-that hold the rows; there is no shuffle that gathers a station in one task,
-so a station holding a third of all rows still spreads over many tasks and
-files.  ``maxRecordsPerFile`` bounds the file size.
+Per-station outputs are range-partitioned before the partitioned write:
+each task receives a contiguous slice of (station, ...) keys, so it writes
+to few output folders, and a station holding a third of all rows is split
+over many tasks instead of landing in one.  ``maxRecordsPerFile`` bounds
+the file size.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ def write_per_station(df: DataFrame, path: str, key: str = "location_id") -> Non
     """One output folder per station; rewriting replaces those stations'
     folders (dynamic partition overwrite) and leaves the others."""
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(key, *[c for c in ("datetime",) if c in df.columns])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(key)
@@ -102,7 +104,8 @@ def write_per_semester(readings: DataFrame, path: str) -> None:
         .drop("month")
     )
     (
-        foldered.write.mode("overwrite")
+        foldered.repartitionByRange("locationid", "year", "semester", "file_key")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("locationid", "year", "semester")

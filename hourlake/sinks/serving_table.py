@@ -13,6 +13,9 @@ properties and enforced here on every write:
   touched KEYs, with dynamic partition overwrite.
 
 Each write reads only the months the batch touches (partition pruning).
+Bulk writes are range-partitioned on (month, station): each task writes a
+contiguous slice, so files stay few and sorted by KEY, and a month or
+station that holds a large share of the rows is split across tasks.
 """
 
 from __future__ import annotations
@@ -139,8 +142,8 @@ class ServingTable:
         (
             conform(rows)
             .observe(counted, F.count(F.lit(1)).alias("rows"))
-            .repartition(MONTH)
-            .sortWithinPartitions(*KEY)
+            .repartitionByRange(MONTH, "location_id")
+            .sortWithinPartitions(MONTH, *KEY)
             .write.mode("errorifexists")
             .partitionBy(MONTH)
             .parquet(staged_path)
@@ -210,6 +213,8 @@ class ServingTable:
             kept.unionByName(incoming)
             .observe(counted, F.sum("_new").alias("added"))
             .drop("_new")
+            .repartitionByRange(MONTH, "location_id")
+            .sortWithinPartitions(MONTH, *KEY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH)
