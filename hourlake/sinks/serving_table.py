@@ -141,9 +141,9 @@ class ServingTable:
         counted = Observation("staged")
         (
             conform(rows)
-            .observe(counted, F.count(F.lit(1)).alias("rows"))
             .repartitionByRange(MONTH, "location_id")
             .sortWithinPartitions(MONTH, *KEY)
+            .observe(counted, F.count(F.lit(1)).alias("rows"))
             .write.mode("errorifexists")
             .partitionBy(MONTH)
             .parquet(staged_path)
@@ -211,10 +211,10 @@ class ServingTable:
         counted = Observation("upserted")
         (
             kept.unionByName(incoming)
-            .observe(counted, F.sum("_new").alias("added"))
-            .drop("_new")
             .repartitionByRange(MONTH, "location_id")
             .sortWithinPartitions(MONTH, *KEY)
+            .observe(counted, F.sum("_new").alias("added"))
+            .drop("_new")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH)
