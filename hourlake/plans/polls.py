@@ -37,17 +37,18 @@ def payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partial_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds of each poll and station joined on the hour."""
     unique = pl.distinct_payloads(_payloads(spark, data_dir))
-    combined = pl.combine_feeds(pl.decode_hours(unique, "weather"), pl.decode_hours(unique, "air_quality"))
-    errors = pl.payload_errors(unique).where("issue = 'http_error'")
-    errors.createOrReplaceTempView("failed_poll_requests")
-    return combined
+    return pl.combine_feeds(pl.decode_hours(unique, "weather"), pl.decode_hours(unique, "air_quality"))
 
 
 def paged_measurements_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings decoded from landed measurement pages."""
-    pages = read_table(spark, data_dir, "measurement_pages")
-    pg.crawl_summary(pages).createOrReplaceTempView("measurement_crawl_requests")
-    return pg.decode_pages(pages)
+    return pg.decode_pages(read_table(spark, data_dir, "measurement_pages"))
+
+
+def measurement_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request of the measurement crawl: pages taken and the status that
+    ended it (200 when the landed pages ran out before a stop page)."""
+    return pg.crawl_summary(read_table(spark, data_dir, "measurement_pages"))
 
 
 def _payload_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,3 +185,17 @@ REALTIME_INSERT_STREAM_SQL = _stream_merge_sql("datetime <= fetched_at", last=Fa
 REALTIME_UPSERT_STREAM_SQL = _stream_merge_sql(
     "datetime >= date_trunc('day', fetched_at) - INTERVAL 5 DAY AND datetime <= fetched_at", last=True
 )
+
+PAGED_MEASUREMENTS_CRAWL_SQL = """
+WITH p AS (SELECT * FROM measurement_pages WHERE status <> 429
+           QUALIFY row_number() OVER (PARTITION BY location_id, chunk_from, chunk_to, page, status ORDER BY fetched_at) = 1),
+flag AS (SELECT *, json_extract(body, '$.results') AS res,
+                status <> 200 OR coalesce(json_array_length(json_extract(body, '$.results')), 0) = 0 AS stop
+         FROM p),
+stops AS (SELECT location_id, chunk_from, chunk_to, min(page) FILTER (WHERE stop) AS s FROM flag GROUP BY ALL)
+SELECT f.location_id, f.chunk_from, f.page, (j ->> 'sensorsId')::BIGINT AS sensors_id,
+       j -> 'parameter' ->> 'name' AS parameter, j -> 'parameter' ->> 'units' AS units,
+       (j -> 'period' -> 'datetimeFrom' ->> 'utc')::TIMESTAMPTZ AS datetime, (j ->> 'value')::DOUBLE AS value
+FROM flag f JOIN stops s USING (location_id, chunk_from, chunk_to), unnest(from_json(f.res, '["json"]')) t(j)
+WHERE f.status = 200 AND (s.s IS NULL OR f.page < s.s)
+"""
