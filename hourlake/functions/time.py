@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that already names its zone: ends in Z or a numeric offset.
-_HAS_OFFSET = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Text that already names its zone: a time of day followed by Z or a numeric
+# offset (a date alone, such as 2024-01-15, carries no zone).
+_HAS_OFFSET = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 # Offset appended to zone-less text read as UTC, and as study-area wall time.
 UTC_NAIVE_OFFSET = "Z"

@@ -70,3 +70,18 @@ def test_standardize_and_require(spark):
         require_columns(std, ["location_id", "datetime", "lat", "lon"], "stations")
     assert err.value.missing == ["datetime"]
     assert err.value.present == ["location_id", "lat", "lon"]
+
+
+def test_parsing_does_not_depend_on_session_zone(spark):
+    df = spark.createDataFrame([("2024-01-15 08:00:00",), ("2024-01-15T08:00:00+07:00",), ("2024-01-15",)], "t string")
+    results = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = df.select(F.unix_micros(parse_instant(F.col("t"), LOCAL_NAIVE_OFFSET)).alias("m")).collect()
+            results.append([r.m for r in got])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == results[0][1]
