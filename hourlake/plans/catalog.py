@@ -111,7 +111,7 @@ def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views, session zone UTC) stating
+# Result SQL (DuckDB dialect, tables as views, session zone UTC) stating
 # what the jobs return.
 
 _HAS_OFFSET_SQL = r"'[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?\s*([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$'"

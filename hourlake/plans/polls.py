@@ -90,7 +90,7 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(hours.schema).parquet(f"{run}/out")
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the jobs return.
+# Result SQL (DuckDB dialect, tables as views) stating what the jobs return.
 
 _WEATHER_VARIABLES = [
     "temperature_2m", "relative_humidity_2m", "precipitation", "rain", "wind_speed_10m", "wind_direction_10m",

@@ -144,7 +144,7 @@ def upsert_keep_last(spark: SparkSession, data_dir: str, table_name: str = "serv
     return after
 
 
-# Reference SQL (DuckDB dialect, tables as views, session zone UTC) stating
+# Result SQL (DuckDB dialect, tables as views, session zone UTC) stating
 # what the jobs return.
 
 _MEASURES = [

@@ -139,7 +139,7 @@ def reference_weather_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("id", "time", *REFERENCE_RENAMES.values())
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating what the jobs return.
+# Result SQL (DuckDB dialect, tables as views) stating what the jobs return.
 
 _DISTANCE_SQL = """
 SELECT s.location_id AS aq_station_id, w.id AS weather_station_id,

@@ -124,6 +124,7 @@ def test_nearest_ties_go_to_smaller_id(spark):
 
 
 def test_catalog_keeps_latest_usable_record(spark):
+    # Listing records made up for the test, including an unparseable time.
     schema = (
         "id long, name string, country struct<code:string,name:string>, coordinates struct<latitude:double,longitude:double>, "
         "datetime_first struct<utc:string,local:string>, datetime_last struct<utc:string,local:string>, listing_seq long"

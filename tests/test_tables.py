@@ -74,6 +74,7 @@ def test_last_wins_is_idempotent_and_rewrites_touched_months_only(spark, sf001):
 
 
 def test_csv_round_trip_and_reordered_header_fails(spark):
+    # A station name made up for the test, with quotes, a comma and outer spaces.
     rows = [(1, ' Trạm "Đình", 97 ', dt.datetime(2024, 1, 1, 0, 0, 0, 123456, tzinfo=UTC), dt.datetime(2025, 1, 1, tzinfo=UTC), 21.0, 105.8)]
     df = spark.createDataFrame(rows, STATIONS_SCHEMA)
     out = _scratch() + "/stations"
@@ -116,3 +117,16 @@ def test_insert_stream_resumes_to_the_batch_result(spark, sf001):
     assert spark.read.parquet(f"{run}/err").where("issue = 'http_error'").count() > 0
     batch = rows_of(polls.realtime_insert_stream(spark, sf001, "t_stream_batch").collect())
     assert batch == first
+
+
+def test_upsert_stream_resumes_to_the_same_table(spark, sf001):
+    table = serving.serving_copy(spark, sf001, "t_upsert_stream")
+    run = _scratch()
+    schema = read_table(spark, sf001, "hourly_payloads").schema
+    log: list = []
+    source = rt.payload_stream(spark, sf001, schema, name_filter="hourly_payloads*.parquet")
+    rt.run_upsert_stream(spark, source, table, f"{run}/ck", f"{run}/err", 5, log)
+    first = rows_of(table.read().collect())
+    rt.run_upsert_stream(spark, source, table, f"{run}/ck", f"{run}/err", 5, log)
+    assert rows_of(table.read().collect()) == first
+    assert sum(entry["added"] for entry in log) == len(first) - read_table(spark, sf001, "observations").count()
