@@ -66,3 +66,16 @@ def canonical_select(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """The listed columns that exist, in list order; absent ones are not added."""
     have = set(df.columns)
     return df.select(*[c for c in order if c in have])
+
+
+def widen_numerics(df: DataFrame, keep: Sequence[str] = ("location_id",)) -> DataFrame:
+    """Every numeric column as double, except the id columns in ``keep``,
+    which stay integers (an id exported as ``2539.0`` is not wanted)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import NumericType
+
+    cols = [
+        F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, NumericType) and f.name not in keep else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
