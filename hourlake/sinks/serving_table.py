@@ -13,9 +13,12 @@ properties and enforced here on every write:
   touched KEYs, with dynamic partition overwrite.
 
 Each write reads only the months the batch touches (partition pruning).
-Bulk writes are range-partitioned on (month, station): each task writes a
+A backfill is range-partitioned on (month, station): each task writes a
 contiguous slice, so files stay few and sorted by KEY, and a month or
-station that holds a large share of the rows is split across tasks.
+station that holds a large share of the rows is split across tasks.  A
+rewrite of the few touched months hash-partitions on (month, station); a
+station-month holds at most 744 hours, so no task can be overloaded and no
+sampling pass is needed.
 """
 
 from __future__ import annotations
@@ -211,7 +214,7 @@ class ServingTable:
         counted = Observation("upserted")
         (
             kept.unionByName(incoming)
-            .repartitionByRange(MONTH, "location_id")
+            .repartition(MONTH, "location_id")
             .sortWithinPartitions(MONTH, *KEY)
             .observe(counted, F.sum("_new").alias("added"))
             .drop("_new")
