@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.llm.joins import kept, sized
@@ -48,8 +48,9 @@ def line_sets(docs: DataFrame, ranks: LineRanks, threshold: float) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs_, lines, digests, sizes, ends, words = [], [], [], [], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+            bits = [np.zeros((2, 0), np.int64)]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                numbers, found, order = shared.value.lines(text.as_py() or "")
+                numbers, found, order, *halves = shared.value.lines(text.as_py() or "")
                 stops = np.cumsum(found)
                 starts = stops - found
                 raw = memoryview(order).cast("B")
@@ -61,6 +62,7 @@ def line_sets(docs: DataFrame, ranks: LineRanks, threshold: float) -> DataFrame:
                 docs_ += [doc] * len(numbers)
                 lines.append(numbers)
                 sizes.append(found)
+                bits.append(np.array(halves, np.int64).reshape(2, -1))
             empty = np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -69,22 +71,31 @@ def line_sets(docs: DataFrame, ranks: LineRanks, threshold: float) -> DataFrame:
                     pa.array(digests, pa.binary()),
                     pa.array(np.concatenate([empty, *sizes]).astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(words))),
+                    *map(pa.array, np.concatenate(bits, axis=1)),
                 ],
-                names=["doc", "line", "digest", "size", "rarest"],
+                names=["doc", "line", "digest", "size", "rarest", "low", "high"],
             )
 
-    return docs.select("doc", "text").mapInArrow(read, "doc bigint, line int, digest binary, size int, rarest array<bigint>")
+    return docs.select("doc", "text").mapInArrow(
+        read, "doc bigint, line int, digest binary, size int, rarest array<bigint>, low bigint, high bigint"
+    )
 
 
 def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of classes that may be similar, from rows (first, size,
     rarest); b is no longer than a."""
-    words = classes.select("first", "size", F.posexplode("rarest").alias("at", "word"))
+    words = classes.select("first", "size", "low", "high", F.posexplode("rarest").alias("at", "word"))
     a, b = words.alias("a"), words.alias("b")
     size_a, size_b, at_a, at_b = F.col("a.size"), F.col("b.size"), F.col("a.at"), F.col("b.at")
     share = 2 * threshold / (1 + threshold)  # of the mean size that similar sets have in common
     needed = F.ceil(share / 2 * (size_a + size_b) - 1e-9)
     most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
+
+    def lacking(x: str, y: str) -> Column:
+        """So many words of x at least are not in y, by the bits that y lacks."""
+        halves = [F.bit_count(F.col(f"{x}.{h}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{h}")))) for h in ("low", "high")]
+        return halves[0] + halves[1]
+
     return (
         a.join(
             b,
@@ -92,7 +103,9 @@ def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
             & (size_b >= threshold * size_a - 1e-9)
             & ((size_b < size_a) | (size_b == size_a) & (F.col("b.first") < F.col("a.first")))
             & (at_b <= size_b - F.ceil(share * size_b - 1e-9))
-            & (most >= needed),
+            & (most >= needed)
+            & (size_a - lacking("a", "b") >= needed)
+            & (size_b - lacking("b", "a") >= needed),
         )
         .select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
         .distinct()
@@ -133,7 +146,7 @@ def remove_repeated_lines(
     classes = kept(
         line_sets(narrow, ranks, threshold)
         .groupBy("digest")
-        .agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
+        .agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"), *[F.first(c).alias(c) for c in ("rarest", "low", "high")])
         .drop("digest")
     )
     similar = similar_pairs(kept(candidate_pairs(classes, threshold)), narrow, threshold)

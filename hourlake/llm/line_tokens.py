@@ -61,9 +61,10 @@ class LineRanks:
         self.rank = np.empty(BUCKETS, np.int64)
         self.rank[np.argsort(counts, kind="stable")] = np.arange(BUCKETS)
 
-    def lines(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def lines(self, text: str) -> tuple[np.ndarray, ...]:
         """Of the lines with a word: their numbers, the number of different
-        words of each, and the words of all, each line's from rare to frequent."""
+        words of each, the words of all, each line's from rare to frequent,
+        and two numbers of 64 bits in which every word of a line sets one."""
         split = [line.split() for line in text.lower().encode().split(b"\n")]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         words = hash_words([word for line in split for word in line])
@@ -74,4 +75,8 @@ class LineRanks:
         first = np.ones(len(order), bool)
         first[1:] = (order[1:] != order[:-1]) | (of_line[1:] != of_line[:-1])
         numbers, found = np.unique(of_line[first], return_counts=True)
-        return numbers, found, order[first]
+        order = order[first]
+        bit = np.left_shift(np.int64(1), order & 63)
+        starts = np.cumsum(found) - found
+        low, high = (np.bitwise_or.reduceat(np.where(order & 64 == half, bit, 0), starts) if len(order) else order for half in (0, 64))
+        return numbers, found, order, low, high
