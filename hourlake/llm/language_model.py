@@ -183,9 +183,33 @@ def sweep(parts: DataFrame, house: House, seed: int) -> House:
     return House(house.customers, values[:-2], values[-2], values[-1], house.discount, house.root_discount, house.words)
 
 
+#: An answer is a head and a place for each context in which the word occurred in training.
+HEAD = np.dtype([("n", "<i8"), ("root", "<f4")])
+PLACE = np.dtype([("context", "u1"), ("there", "<f4")])
+
+
+def join_answers(number, n, root, context, there) -> pa.Array:
+    """One binary value per word: its training count, its probability at the
+    root, and the contexts it occurred in with its probabilities there."""
+    heads, places = np.empty(len(n), HEAD), np.empty(len(number), PLACE)
+    heads["n"], heads["root"], places["context"], places["there"] = n, root, context, there
+    ends = np.append(0, np.cumsum(HEAD.itemsize + PLACE.itemsize * np.bincount(number, minlength=len(n)))).astype(np.int32)
+    data = np.empty(ends[-1], np.uint8)
+    data[ends[:-1, None] + np.arange(HEAD.itemsize)] = heads.view(np.uint8).reshape(-1, HEAD.itemsize)
+    at = HEAD.itemsize * (number + 1) + PLACE.itemsize * np.arange(len(number))
+    data[at[:, None] + np.arange(PLACE.itemsize)] = places.view(np.uint8).reshape(-1, PLACE.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def split_answers(answers: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The heads, how many places each has, and all places."""
+    heads = np.frombuffer(b"".join([a[: HEAD.itemsize] for a in answers]), HEAD)
+    places = np.frombuffer(b"".join([a[HEAD.itemsize :] for a in answers]), PLACE)
+    return heads, np.array([(len(a) - HEAD.itemsize) // PLACE.itemsize for a in answers], np.int64), places
+
+
 def predictions(parts: DataFrame, houses: list[House]) -> DataFrame:
-    """By word: its training count, its probability at the root, and packed
-    the contexts it occurred in and its probabilities there."""
+    """By word, its answer to those who ask for it (``join_answers``)."""
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, number, context, n in parts_in(batches):
@@ -196,14 +220,11 @@ def predictions(parts: DataFrame, houses: list[House]) -> DataFrame:
                 own = np.maximum(n - house.discount * tables, 0) / (house.strength + house.customers[context])
                 root += likely / len(houses)
                 there += (own + house.fallback[context] * likely[number]) / len(houses)
-            ends = np.append(0, np.cumsum(np.bincount(number))).astype(np.int32)
-            columns = [pa.array(words), pa.array(np.bincount(number, n).astype(np.int64)), pa.array(root)]
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(context.astype(np.int16))))
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(there.astype(np.float32))))
+            answers = join_answers(number, np.bincount(number, n), root, context, there)
             for at in range(0, len(words), 50_000):
-                yield pa.RecordBatch.from_arrays([c.slice(at, 50_000) for c in columns], names=["word", "n", "root", "contexts", "there"])
+                yield pa.RecordBatch.from_arrays([pa.array(words[at : at + 50_000]), answers.slice(at, 50_000)], names=["word", "answer"])
 
-    return parts.mapInArrow(predict, "word bigint, n bigint, root double, contexts array<smallint>, there array<float>")
+    return parts.mapInArrow(predict, "word bigint, answer binary")
 
 
 def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> DataFrame:
@@ -231,10 +252,10 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         size = len(block.words)
         at = answers["at"].to_numpy()
         n, root = np.zeros(size), np.full(size, unseen)
-        n[at], root[at] = answers["n"].to_numpy(), answers["root"].to_numpy()
-        lists = answers["contexts"].combine_chunks()
-        code = np.repeat(at.astype(np.int64), np.diff(lists.offsets.to_numpy())) * CONTEXTS + lists.flatten().to_numpy()
-        there = answers["there"].combine_chunks().flatten().to_numpy()
+        heads, known, places = split_answers(answers["answer"].to_pylist())
+        n[at], root[at] = heads["n"], heads["root"]
+        code = np.repeat(at.astype(np.int64), known) * CONTEXTS + places["context"]
+        there = places["there"]
         order = np.argsort(code)
         code, there = np.append(code[order], np.iinfo(np.int64).max), np.append(there[order], 0).astype(float)
         context = block.contexts(frequent)
@@ -252,7 +273,7 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         )
 
     wanted = blocks.select(F.col("block").alias("asking"), F.posexplode("words").alias("at", "word"))
-    answers = wanted.join(predictions(parts, houses), "word").select("asking", "at", "n", "root", "contexts", "there")
+    answers = wanted.join(predictions(parts, houses), "word").select("asking", "at", "answer")
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asking"))
