@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
+from hourlake.session import work_root
 
 # Half the Earth's circumference: no two points are farther apart.
 MAX_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
@@ -84,6 +85,7 @@ def nearest_any(points: DataFrame, candidates: DataFrame, first_radius_km: float
     covers the whole sphere.  The small set of unmatched points is
     checkpointed between rounds so lineage stays short.
     """
+    work_root(points.sparkSession)  # names the checkpoint folder where none is set
     results = []
     remaining = points
     radius = first_radius_km

@@ -10,6 +10,7 @@ decoding the landed pages is plain Spark SQL.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -110,7 +111,6 @@ Transport = Callable[[int, dt.datetime, dt.datetime, int], tuple[int, str]]
 def crawl_pages(
     requests: DataFrame,
     transport: Transport,
-    max_pages: int = 10_000,
     max_retries: int = 3,
     retry_pause_s: float = 10.0,
 ) -> DataFrame:
@@ -118,7 +118,7 @@ def crawl_pages(
 
     ``transport(location_id, chunk_from, chunk_to, page)`` returns
     ``(status, body)``.  Pages are fetched in order until an empty page or
-    a non-200, non-429 status.  A 429 is retried up to ``max_retries``
+    a status other than 200, however many there are.  A 429 is retried up to ``max_retries``
     times, pausing ``retry_pause_s`` between tries; every attempt is landed
     with its status, so retries are visible.  Requests are spread over tasks
     by the planner; each task keeps its own pace.
@@ -126,11 +126,10 @@ def crawl_pages(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for req in batch.itertuples(index=False):
-                page = 1
-                while page <= max_pages:
-                    tries = 0
+                page, more = 1, True
+                while more:
+                    rows, tries = [], 0
                     while True:
                         status, body = transport(req.location_id, req.chunk_from, req.chunk_to, page)
                         rows.append((req.location_id, req.chunk_from, req.chunk_to, page, status, body, pd.Timestamp.now(tz="UTC")))
@@ -138,9 +137,8 @@ def crawl_pages(
                             break
                         tries += 1
                         time.sleep(retry_pause_s)
-                    if status != 200 or '"results":[]' in body.replace(" ", ""):
-                        break
+                    yield pd.DataFrame(rows, columns=[f.name for f in LANDED_PAGE.fields])
+                    more = status == 200 and bool(json.loads(body).get("results"))
                     page += 1
-            yield pd.DataFrame(rows, columns=[f.name for f in LANDED_PAGE.fields])
 
     return requests.select(*REQUEST).mapInPandas(fetch, LANDED_PAGE)

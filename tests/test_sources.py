@@ -67,3 +67,14 @@ def test_widen_numerics_keeps_ids_integral(spark):
     df = spark.createDataFrame([(2539, 1, 2.5, "x")], "location_id long, n int, v float, s string")
     out = widen_numerics(df)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "double", "string"]
+
+
+def test_csv_timestamps_may_be_whole_seconds(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from hourlake.sources.files import read_csv
+
+    (tmp_path / "a.csv").write_text("id,at\n1,2024-05-01 10:00:00+00:00\n2,2024-05-01 10:00:00.250000+00:00\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.TimestampType())])
+    rows = read_csv(spark, str(tmp_path), schema).selectExpr("unix_micros(at) % 1000000 AS us").collect()
+    assert sorted(r["us"] for r in rows) == [0, 250000]
