@@ -55,6 +55,14 @@ class ToxicityModel:
         return float((1 / (1 + np.exp(-margins))).mean())
 
 
+def surprise(in_toxic, in_all, n_toxic: int, n_all: int):
+    """Standard errors by which a word is more frequent in toxic texts than in
+    all; for arrays and for columns."""
+    share = (in_toxic + in_all + 1) / (n_toxic + n_all + 2)
+    error = (share * (1 - share) * (1 / n_toxic + 1 / n_all)) ** 0.5
+    return (in_toxic / n_toxic - in_all / n_all) / error
+
+
 def telling_words(toxic: list[set[str]], unlabelled: list[set[str]], how: Training) -> dict[str, int]:
     """Words more frequent in toxic texts than chance explains, most telling first."""
     counts: dict[str, list[int]] = {}
@@ -64,10 +72,8 @@ def telling_words(toxic: list[set[str]], unlabelled: list[set[str]], how: Traini
                 counts.setdefault(word, [0, 0])[side] += 1
     names = np.array(list(counts), object)
     seen = np.array(list(counts.values()), float).reshape(-1, 2)
-    share = (seen.sum(axis=1) + 1) / (len(toxic) + len(unlabelled) + 2)
-    error = np.sqrt(share * (1 - share) * (1 / len(toxic) + 1 / len(unlabelled)))
-    surprise = (seen[:, 0] / len(toxic) - seen[:, 1] / len(unlabelled)) / error
-    best = [k for k in np.argsort(-surprise, kind="stable")[: how.max_words] if surprise[k] >= how.min_surprise]
+    stands_out = surprise(seen[:, 0], seen[:, 1], len(toxic), len(unlabelled))
+    best = [k for k in np.argsort(-stands_out, kind="stable")[: how.max_words] if stands_out[k] >= how.min_surprise]
     return {names[k]: place for place, k in enumerate(best)}
 
 
@@ -106,7 +112,11 @@ def fit(texts: list[str | None], toxic: list[bool], how: Training = Training())
     known = [words for words, bad in zip(sets, toxic, strict=True) if bad]
     if not known or len(known) == len(sets):
         return ToxicityModel({}, np.zeros((1, 1)))
-    words = telling_words(known, sets, how)
+    return fit_sets(sets, known, telling_words(known, sets, how), how)
+
+
+def fit_sets(sets: list[set[str]], known: list[set[str]], words: dict[str, int], how: Training) -> ToxicityModel:
+    """A model from the words of all texts and of those confirmed as toxic."""
     positive, unlabelled = presence(known, words), presence(sets, words)
     draw = np.random.default_rng(0)
     halves = [draw.permutation(len(sets))[: max(1, len(sets) // 2)] for _ in range(how.classifiers)]
@@ -114,11 +124,32 @@ def fit(texts: list[str | None], toxic: list[bool], how: Training = Training())
     return ToxicityModel(words, np.array([fit_classifier(positive, unlabelled[half], prior, how) for half in halves]))
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def word_sets(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted(set(words_of((text.as_py() or "").lower()))) for text in texts], pa.list_(pa.string()))
+
+
 def fit_on(labelled: DataFrame, how: Training = Training()) -> ToxicityModel:
-    """A model from rows of (text, toxic), of which at most ``max_examples`` are drawn."""
-    rows = labelled.select("text", F.col("toxic").cast("boolean")).orderBy(F.xxhash64("text"), "toxic").limit(how.max_examples)
-    drawn = rows.collect()
-    return fit([row[0] for row in drawn], [bool(row[1]) for row in drawn], how)
+    """A model from rows of (text, toxic).
+
+    Words are counted over all rows by Spark.  The classifiers are fitted on
+    about ``max_examples`` rows, of which only the telling words are collected.
+    """
+    rows = labelled.select(word_sets("text").alias("words"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("draw"))
+    n_all, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
+    if not n_toxic or n_toxic == n_all:
+        return ToxicityModel({}, np.zeros((1, 1)))
+    counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    stands_out = surprise(F.col("bad"), F.col("n"), n_toxic, n_all)
+    best = counts.select("word", stands_out.alias("s")).filter(F.col("s") >= how.min_surprise).orderBy(F.desc("s"), "word")
+    words = {row["word"]: place for place, row in enumerate(best.limit(how.max_words).collect())}
+    if not words:
+        return ToxicityModel({}, np.zeros((1, 1)))
+    drawn = rows.filter(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * min(1.0, how.max_examples / n_all))
+    found = drawn.select(F.array_intersect("words", F.array(*map(F.lit, words))).alias("words"), "toxic").collect()
+    sets = [set(row["words"]) for row in found]
+    known = [words_ for words_, row in zip(sets, found, strict=True) if row["toxic"]]
+    return fit_sets(sets, known, words, how) if known else ToxicityModel({}, np.zeros((1, 1)))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel):
