@@ -73,6 +73,11 @@ def utc_midnight(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)) * F.lit(_MICROS_PER_DAY))
 
 
+def plus_days(ts: Column, days: int) -> Column:
+    """The instant ``days`` times 24 hours later, whatever the session zone's clock changes."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(days * _MICROS_PER_DAY))
+
+
 def utc_year(ts: Column) -> Column:
     return F.year(utc_date(ts))
 

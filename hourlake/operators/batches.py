@@ -8,7 +8,7 @@ does not exist in Spark, so every choice is made on those columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.schemas import KEY
@@ -44,16 +44,15 @@ def keys_not_stored(batches: DataFrame, stored: DataFrame) -> DataFrame:
     return batches.join(stored.select(*KEY), KEY, "left_anti").select(*batches.columns)
 
 
-def load_metrics(spark: SparkSession, stored: DataFrame, batches: DataFrame) -> DataFrame:
+def load_metrics(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Counts around a merge, taken before the stored table changes."""
-    usable = drop_future(batches)
-    keys = usable.select(*KEY).distinct()
-    stored_keys = stored.select(*KEY).distinct().withColumn("_stored", F.lit(True))
-    flagged = keys.join(stored_keys, KEY, "left")
-    return spark.range(1).select(
-        stored.agg(F.count(F.lit(1))).scalar().alias("stored_rows"),
-        usable.agg(F.count(F.lit(1))).scalar().alias("batch_rows"),
-        flagged.agg(F.count(F.lit(1))).scalar().alias("batch_keys"),
-        flagged.agg(F.count_if(F.col("_stored").isNull())).scalar().alias("inserted_rows"),
-        flagged.agg(F.count_if(F.col("_stored").isNotNull())).scalar().alias("replaced_rows"),
+    old = stored.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_old"))
+    new = drop_future(batches).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_new"))
+    is_old, is_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    return old.join(new, KEY, "full_outer").agg(
+        F.coalesce(F.sum("_old"), F.lit(0)).alias("stored_rows"),
+        F.coalesce(F.sum("_new"), F.lit(0)).alias("batch_rows"),
+        F.count_if(is_new).alias("batch_keys"),
+        F.count_if(is_new & ~is_old).alias("inserted_rows"),
+        F.count_if(is_new & is_old).alias("replaced_rows"),
     )

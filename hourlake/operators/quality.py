@@ -1,7 +1,6 @@
 """Data-quality audits: duplicate keys, missing percentages, summaries.
 
-Each audit is a single aggregation pass (two-level where distinct keys are
-counted, so the first level combines map-side) and returns a small
+Each audit aggregates before it shuffles and returns a small
 DataFrame that can be printed before and after a merge or load.
 """
 
@@ -62,21 +61,19 @@ def quality_report(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Per column of ``df`` in table order: missing percent, plus table-wide
     rows, columns, stations, time range and surplus duplicate keys.
 
-    Aggregates per KEY first (row and NULL counts), then over keys, so
-    duplicate keys are counted without a separate distinct pass.
+    NULLs are counted in one global aggregate, which leaves one row per task
+    to shuffle; only the key columns are grouped to find repeated keys.
     """
     cols = df.columns
-    per_key = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)]
-    )
-    wide = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).alias("_keys"),
-        F.count_distinct("location_id").alias("station_count"),
+    keys = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = keys.agg(F.struct(F.count(F.lit(1)).alias("keys"), F.count_distinct("location_id").alias("stations")).alias("_d"))
+    wide = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
         F.min("datetime").alias("first_time"),
         F.max("datetime").alias("last_time"),
-        *[F.coalesce(F.sum(f"_m{i}"), F.lit(0)).alias(f"_m{i}") for i in range(len(cols))],
-    )
+        *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)],
+    ).withColumn("_d", distinct.scalar())
+    wide = wide.withColumns({"_keys": F.col("_d.keys"), "station_count": F.col("_d.stations")})
     ids = ["row_count", "_keys", "station_count", "first_time", "last_time"]
     long = _unpivot(wide, ids, cols, "_m")
     return long.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.functions.text import place_slug
-from hourlake.functions.time import LOCAL_NAIVE_OFFSET, parse_instant, utc_month_text
+from hourlake.functions.time import LOCAL_NAIVE_OFFSET, parse_instant, plus_days, utc_month_text
 from hourlake.schemas import STUDY_BOX
 
 
@@ -111,7 +111,7 @@ def probe_first_week(stations: DataFrame, readings: DataFrame, days: int = 7) ->
     windows = stations.select(
         F.col("location_id").alias("_sid"),
         F.col("start_date").alias("_from"),
-        F.least(F.col("end_date"), F.col("start_date") + F.expr(f"INTERVAL {days} DAYS")).alias("_to"),
+        F.least(F.col("end_date"), plus_days(F.col("start_date"), days)).alias("_to"),
     )
     hit = (
         readings.select("location_id", "datetime")

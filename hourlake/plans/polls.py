@@ -60,7 +60,7 @@ def realtime_insert_stream(spark: SparkSession, data_dir: str, table_name: str =
     """Stream landed payloads into the serving table, first write wins."""
     table = serving_copy(spark, data_dir, table_name)
     run = fresh_path(spark, "insert-stream")
-    rt.run_insert_stream(spark, _payload_source(spark, data_dir), table, f"{run}/checkpoint", f"{run}/errors")
+    rt.run_insert_stream(_payload_source(spark, data_dir), table, f"{run}/checkpoint", f"{run}/errors")
     return table.read()
 
 
@@ -69,13 +69,13 @@ def realtime_upsert_stream(spark: SparkSession, data_dir: str, table_name: str =
     table = serving_copy(spark, data_dir, table_name)
     run = fresh_path(spark, "upsert-stream")
     rt.run_upsert_stream(
-        spark, _payload_source(spark, data_dir), table, f"{run}/checkpoint", f"{run}/errors", UPSERT_LOOK_BACK_DAYS
+        _payload_source(spark, data_dir), table, f"{run}/checkpoint", f"{run}/errors", UPSERT_LOOK_BACK_DAYS
     )
     return table.read()
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed hours of the payload stream with repeated station-hours dropped."""
+    """Station-hours of the payload stream, each once across overlapping polls."""
     run = fresh_path(spark, "dedupe-stream")
     hours = rt.dedupe_stream_hours(_payload_source(spark, data_dir))
     query = (

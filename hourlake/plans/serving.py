@@ -106,7 +106,7 @@ def new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts around the two batch merges."""
-    return bt.load_metrics(spark, _obs(spark, data_dir), _batches(spark, data_dir))
+    return bt.load_metrics(_obs(spark, data_dir), _batches(spark, data_dir))
 
 
 def serving_copy(spark: SparkSession, data_dir: str, name: str) -> ServingTable:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.time import render_wall_clock, semester_label
 from hourlake.operators.readings import archive_folder, with_archive_folder
 from hourlake.schemas import AIR_MEASURES, LOCAL_OFFSET_HOURS, WEATHER_MEASURES
+from hourlake.session import write_small_file
 
 BOM = "\ufeff"
 
@@ -64,8 +65,14 @@ def export_lines(observations: DataFrame) -> DataFrame:
 
 
 def export_csv(observations: DataFrame, path: str) -> None:
-    """Export the serving table as CSV, overwriting any previous export."""
-    write_csv(export_lines(observations), path)
+    """Export the serving table as CSV, overwriting any previous export.
+
+    The header, with a byte-order mark, is a file of its own whose name sorts
+    before the parts, so the files joined in the order of their names are one
+    CSV file."""
+    export_lines(observations).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(path)
+    header = BOM + ",".join(EXPORT_COLUMNS) + "\n"
+    write_small_file(observations.sparkSession, f"{path}/header.csv", header.encode())
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:

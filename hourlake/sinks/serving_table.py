@@ -3,16 +3,22 @@
 Stored as Parquet partitioned by UTC month (``yyyy-MM``) and registered in
 the session catalog.  Spark does not enforce keys on file tables, so the
 table's promises (non-NULL keys, a unique KEY) are declared in its
-properties and enforced here on every write:
+properties and enforced here on every write.
 
-* ``load`` (backfill) stages all rows, checks the staged keys, and only then
-  points the table at them, so a failed load leaves the table as it was.
-* ``insert_if_absent`` (first write wins) appends only KEYs not yet stored;
+Every write goes to a folder of its own, ``write=<id>/month=<yyyy-MM>``.  Its
+keys are checked there, and one change of a table property then points the
+touched months at it.  A run that stops anywhere leaves the old table or the
+new one, never a part of both.
+
+* ``load`` (backfill) replaces all months.
+* ``insert_if_absent`` (first write wins) adds only KEYs not yet stored;
   stored rows never change.
-* ``upsert_keep_last`` (last write wins) rewrites only the months holding
-  touched KEYs, with dynamic partition overwrite.
+* ``upsert_keep_last`` (last write wins) replaces the rows of touched KEYs.
+
+The merges read and write only the months that the batch touches.  Months
+that a handle wrote and then replaced are removed, so read a table again after
+a write rather than keep an older DataFrame of it.
 
-Each write reads only the months the batch touches (partition pruning).
 A backfill is range-partitioned on (month, station): each task writes a
 contiguous slice, so files stay few and sorted by KEY, and a month or
 station that holds a large share of the rows is split across tasks.  A
@@ -24,18 +30,29 @@ sampling pass is needed.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.functions.time import utc_month_text
 from hourlake.operators.batches import drop_future, pick_by_arrival
 from hourlake.schemas import KEY, SERVING_SCHEMA
-from hourlake.session import path_exists
+from hourlake.session import remove_folder
 
 MONTH = "month"
+WRITE = "write"
+
+#: When the poll of a streamed row landed; NULL for all other rows.
+ARRIVAL = "arrival"
+
+#: Table property that says which write holds each month.
+MONTH_WRITES = "month_writes"
+
+STORED_SCHEMA = T.StructType(
+    [*SERVING_SCHEMA.fields, T.StructField(ARRIVAL, T.TimestampType()), T.StructField(MONTH, T.StringType()), T.StructField(WRITE, T.StringType())]
+)
 
 # Table comment of the serving table.
 SERVING_COMMENT = "Hourly weather and modelled air quality per station; key (location_id, datetime)"
@@ -47,9 +64,10 @@ class KeyViolation(RuntimeError):
 
 def conform(df: DataFrame) -> DataFrame:
     """Rows in serving-table shape: its columns and types (measures as the
-    nearest float), plus the month partition column."""
+    nearest float), plus arrival and the month partition column."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SERVING_SCHEMA.fields]
-    return df.select(*cols).withColumn(MONTH, utc_month_text(F.col("datetime")))
+    arrival = F.col(ARRIVAL) if ARRIVAL in df.columns else F.lit(None)
+    return df.select(*cols, arrival.cast("timestamp").alias(ARRIVAL), utc_month_text(F.col("datetime")).alias(MONTH))
 
 
 def key_problems(df: DataFrame) -> DataFrame:
@@ -74,11 +92,7 @@ class ServingTable:
     spark: SparkSession
     name: str
     root: str
-
-    @property
-    def location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").collect()
-        return rows[0]["data_type"]
+    _made: set[str] = field(default_factory=set, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str, column_order: list[str] | None = None) -> "ServingTable":
@@ -89,10 +103,9 @@ class ServingTable:
             f"{c} {_sql_type(fields[c].dataType)}{'' if fields[c].nullable else ' NOT NULL'}" for c in order
         )
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        location = f"{root}/v-{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE TABLE {name} ({cols}, {MONTH} STRING) USING parquet PARTITIONED BY ({MONTH}) "
-            f"LOCATION '{location}' COMMENT '{SERVING_COMMENT}' "
+            f"LOCATION '{root}' COMMENT '{SERVING_COMMENT}' "
             f"TBLPROPERTIES ('key' = 'location_id,datetime', 'not_null' = 'location_id,datetime')"
         )
         return cls(spark, name, root)
@@ -112,57 +125,77 @@ class ServingTable:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Comment'").collect()
         return rows[0]["data_type"] if rows else ""
 
-    def _stored(self) -> DataFrame:
-        # Read by path with the declared schema: partitions written since the
-        # last catalog sync are seen, and an empty table reads as no rows.
-        schema = T.StructType(list(SERVING_SCHEMA.fields) + [T.StructField(MONTH, T.StringType())])
-        location = self.location
-        if not path_exists(self.spark, location):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(location)
-
-    def _sync_catalog(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)
+    def month_folders(self) -> dict[str, str]:
+        """The folder that holds each stored month."""
+        props = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        writes = dict(entry.split(":") for entry in props.get(MONTH_WRITES, "").split())
+        return {month: self._folder(write, month) for month, write in writes.items()}
+
+    def _folder(self, write: str, month: str) -> str:
+        return f"{self.root}/{WRITE}={write}/{MONTH}={month}"
+
+    def _stored(self, months: list[str] | None = None) -> DataFrame:
+        folders = self.month_folders()
+        paths = [path for month, path in folders.items() if months is None or month in months]
+        if not paths:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.root).parquet(*paths)
 
     def read(self) -> DataFrame:
         """The stored rows in serving-table column order."""
         return self._stored().select(*[f.name for f in SERVING_SCHEMA.fields])
 
-    def _stored_months(self, months: list[str]) -> DataFrame:
-        return self._stored().where(F.col(MONTH).isin(months))
-
-    def load(self, rows: DataFrame) -> int:
-        """Backfill: store every row exactly once, or nothing.
+    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write rows to a new folder; return its id and months.
 
-        Rows are staged in a new folder, the staged keys are checked, and
-        only then is the table pointed at the staged folder.  A NULL key or
-        a repeated KEY raises :class:`KeyViolation` and leaves the table
-        unchanged.  Returns the number of rows loaded.
+        A NULL key or a repeated KEY raises :class:`KeyViolation`, and the
+        folder is removed.
         """
-        staged_path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        counted = Observation("staged")
-        (
-            conform(rows)
-            .repartitionByRange(MONTH, "location_id")
-            .sortWithinPartitions(MONTH, *KEY)
-            .observe(counted, F.count(F.lit(1)).alias("rows"))
-            .write.mode("errorifexists")
-            .partitionBy(MONTH)
-            .parquet(staged_path)
-        )
-        problems = key_problems(self.spark.read.parquet(staged_path)).first()
+        write = uuid.uuid4().hex[:12]
+        path = f"{self.root}/{WRITE}={write}"
+        self._made.add(write)
+        rows.sortWithinPartitions(MONTH, *KEY).write.partitionBy(MONTH).parquet(path)
+        staged = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.root).parquet(path)
+        problems = key_problems(staged).first()
         if problems["null_keys"] or problems["repeated_keys"]:
+            remove_folder(self.spark, path)
             raise KeyViolation(
-                f"load into {self.name} rejected: {problems['null_keys']} rows with NULL keys, "
+                f"write to {self.name} rejected: {problems['null_keys']} rows with NULL keys, "
                 f"{problems['repeated_keys']} repeated keys; the table was left unchanged"
             )
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{staged_path}'")
-        self._sync_catalog()
-        return int(counted.get["rows"])
+        return write, sorted(r[MONTH] for r in staged.select(MONTH).distinct().collect())
+
+    def _switch(self, write: str, months: list[str], keep_others: bool) -> None:
+        """Point months at a write in one step, then drop what it replaced."""
+        before = self.month_folders()
+        after = {month: path for month, path in before.items() if keep_others} | {m: self._folder(write, m) for m in months}
+        entries = " ".join(f"{m}:{path.rsplit('/', 2)[1].split('=')[1]}" for m, path in sorted(after.items()))
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{MONTH_WRITES}' = '{entries}')")
+        self._show_in_catalog(before, after)
+        for path in set(before.values()) - set(after.values()):
+            if path.rsplit("/", 2)[1].split("=")[1] in self._made:
+                remove_folder(self.spark, path)
+
+    def _show_in_catalog(self, before: dict[str, str], after: dict[str, str]) -> None:
+        """Let readers of the table's name see the months where they now are."""
+        new = [f"PARTITION ({MONTH} = '{m}') LOCATION '{path}'" for m, path in after.items() if m not in before]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(new)}")
+        for month, path in before.items():
+            if month not in after:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({MONTH} = '{month}')")
+            elif after[month] != path:
+                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({MONTH} = '{month}') SET LOCATION '{after[month]}'")
+        self.spark.catalog.refreshTable(self.name)
 
-    def _months_of(self, batch: DataFrame) -> list[str]:
-        return sorted(r[MONTH] for r in batch.select(utc_month_text(F.col("datetime")).alias(MONTH)).distinct().collect())
+    def load(self, rows: DataFrame) -> int:
+        """Backfill: store every row exactly once in place of the table's
+        rows, or nothing.  Returns the number of rows loaded."""
+        counted = Observation("staged")
+        spread = conform(rows).repartitionByRange(MONTH, "location_id")
+        write, months = self._stage(spread.observe(counted, F.count(F.lit(1)).alias("rows")))
+        self._switch(write, months, keep_others=False)
+        return int(counted.get["rows"])
 
     def insert_if_absent(self, batches: DataFrame) -> int:
         """First write wins: insert, for each KEY not yet stored, the batch
@@ -170,58 +203,45 @@ class ServingTable:
         hold NULLs.  Forecast hours are dropped first.  Replaying the same
         batches inserts nothing.  Returns the number of rows inserted.
         """
-        return self.insert_new(pick_by_arrival(drop_future(batches), last=False))
-
-    def insert_new(self, rows: DataFrame) -> int:
-        """Append the rows (one per KEY) whose KEY is not yet stored."""
-        months = self._months_of(rows)
-        if not months:
-            return 0
-        stored_keys = self._stored_months(months).select(*KEY)
-        new_rows = rows.join(stored_keys, KEY, "left_anti")
-        counted = Observation("inserted")
-        (
-            conform(new_rows)
-            .observe(counted, F.count(F.lit(1)).alias("rows"))
-            .write.mode("append")
-            .partitionBy(MONTH)
-            .parquet(self.location)
-        )
-        self._sync_catalog()
-        return int(counted.get["rows"])
+        return self.merge(pick_by_arrival(drop_future(batches), last=False), replaces=F.lit(False))
 
     def upsert_keep_last(self, batches: DataFrame) -> int:
         """Last write wins: each touched KEY takes its last-arrived batch row
         whole, so a NULL replaces a stored value; untouched KEYs keep their
-        row.  Only months holding touched KEYs are rewritten.  Applying the
-        same batches again gives the same table.  Returns net rows added.
+        row.  Applying the same batches again gives the same table.  Returns
+        net rows added.
         """
-        last = pick_by_arrival(drop_future(batches), last=True)
-        months = self._months_of(last)
-        if not months:
-            return 0
-        return self.replace_rows(conform(last), months)
-
-    def replace_rows(self, replacement: DataFrame, months: list[str]) -> int:
-        """Rewrite ``months`` so that rows of ``replacement`` (already in
-        table shape, one per KEY) replace stored rows of the same KEY."""
-        stored = self._stored_months(months)
-        stored_keys = stored.select(*KEY).withColumn("_was_stored", F.lit(True))
-        kept = stored.join(replacement.select(*KEY), KEY, "left_anti").withColumn("_new", F.lit(0))
-        incoming = replacement.join(stored_keys, KEY, "left").withColumn(
-            "_new", F.when(F.col("_was_stored").isNull(), 1).otherwise(0)
-        ).drop("_was_stored")
-        counted = Observation("upserted")
-        (
-            kept.unionByName(incoming)
-            .repartition(MONTH, "location_id")
-            .sortWithinPartitions(MONTH, *KEY)
-            .observe(counted, F.sum("_new").alias("added"))
-            .drop("_new")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(self.location)
-        )
-        self._sync_catalog()
-        return int(counted.get["added"] or 0)
+        return self.merge(pick_by_arrival(drop_future(batches), last=True), replaces=F.lit(True))
+
+    def merge(self, rows: DataFrame, replaces: Column) -> int:
+        """Add the rows (one per KEY) whose KEY is not stored; the others
+        replace the stored row where ``replaces``, a condition on the stored
+        row ``old``, holds.  Returns the number of rows added."""
+        incoming = conform(rows).persist()
+        try:
+            found = incoming.groupBy(MONTH).agg(F.count_if(F.col("location_id").isNull() | F.col("datetime").isNull()).alias("null_keys"))
+            months = found.collect()  # one row per month
+            if nulls := sum(r["null_keys"] for r in months):
+                raise KeyViolation(f"write to {self.name} rejected: {nulls} rows with NULL keys; the table was left unchanged")
+            if not months:
+                return 0
+            columns = incoming.columns
+            old = self._stored([r[MONTH] for r in months]).select(*KEY, F.struct(*columns).alias("old"))
+            new = incoming.select(*KEY, F.struct(*columns).alias("new"))
+            taken = F.col("new").isNotNull() & (F.col("old").isNull() | replaces)
+            counted = Observation("merged")
+            merged = (
+                old.join(new, KEY, "full_outer")
+                .select(F.when(taken, F.col("new")).otherwise(F.col("old")).alias("row"), taken.alias("taken"), F.col("old").isNull().alias("added"))
+                .observe(counted, F.count_if("taken").alias("taken"), F.count_if("added").alias("added"))
+                .select("row.*")
+                .repartition(MONTH, "location_id")
+            )
+            write, touched = self._stage(merged)
+            if counted.get["taken"]:
+                self._switch(write, touched, keep_others=True)
+            else:
+                remove_folder(self.spark, f"{self.root}/{WRITE}={write}")
+            return int(counted.get["added"])
+        finally:
+            incoming.unpersist()

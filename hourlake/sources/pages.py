@@ -60,9 +60,13 @@ RATE_LIMITED = 429
 
 
 def _taken_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages with a flag telling whether the crawl used them."""
+    """Landed pages with a flag telling whether the crawl used them.
+
+    Bodies are long, so they are shuffled once, by request; repeated pages
+    and stop pages are found inside that partitioning."""
     parsed = (
         pages.where(F.col("status") != RATE_LIMITED)
+        .repartition(*REQUEST)
         .dropDuplicates(REQUEST + ["page", "status"])
         .withColumn("_results", F.from_json("body", PAGE_BODY).getField("results"))
     )
@@ -94,14 +98,19 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def crawl_summary(pages: DataFrame) -> DataFrame:
-    """Per request: pages taken and the status that ended the crawl
-    (200 when it ran out of landed pages)."""
-    flagged = _taken_pages(pages)
-    return flagged.groupBy(*REQUEST).agg(
-        F.count_if("_taken").alias("pages_taken"),
-        F.coalesce(F.min_by(F.col("status"), F.when(F.col("page") == F.col("_stop"), F.col("page"))), F.lit(200)).alias(
-            "last_status"
-        ),
+    """Per request: pages taken and the status that ended the crawl: 429 when
+    a page was rate-limited to the last, 200 when it ended on an empty page or
+    ran out of landed pages."""
+    status, page = F.col("status"), F.col("page")
+    empty = (status == 200) & (F.coalesce(F.size(F.from_json("body", PAGE_BODY).getField("results")), F.lit(0)) <= 0)
+    answers = pages.select(*REQUEST, "page", "status", empty.alias("empty")).groupBy(*REQUEST, "page").agg(
+        F.coalesce(F.max(F.when(status != RATE_LIMITED, status)), F.lit(RATE_LIMITED)).alias("status"),
+        F.bool_or("empty").alias("empty"),
+    )
+    end = F.min(F.when((status != 200) | F.col("empty"), page)).over(Window.partitionBy(*REQUEST))
+    return answers.withColumn("end", end).groupBy(*REQUEST).agg(
+        F.count_if(F.col("end").isNull() | (page < F.col("end"))).alias("pages_taken"),
+        F.coalesce(F.max(F.when(page == F.col("end"), status)), F.lit(200)).alias("last_status"),
     )
 
 

@@ -5,17 +5,23 @@ each re-reads a trailing window, so the same station-hour arrives many
 times, sometimes revised.  Two loaders keep the serving table current:
 
 * first write wins (``run_insert_stream``): a KEY is written once and never
-  changed, even if that first row was half-empty because a feed was down;
+  replaced by a later poll, even if it is half-empty because a feed was down;
 * last write wins (``run_upsert_stream``): within a look-back window the
   newest poll replaces the stored row whole.
 
 Both read the landing folder with the file stream source and run each
-micro-batch through ``foreachBatch``: decode, combine feeds per poll unit,
-pick one row per KEY by arrival, merge.  The checkpoint records which files
-were consumed, so a stopped run resumes without loss, and both merges are
-idempotent, so a re-run micro-batch after a failure changes nothing.
-Both feeds of one poll must land in the same file (or the same micro-batch)
-so that a unit is combined whole.
+micro-batch through ``foreachBatch``.  The two feeds of a poll may land in
+different micro-batches, and polls may land out of order.  Landed payloads are
+therefore kept beside the stream's checkpoint, and each micro-batch works out
+anew the station-hours that its payloads cover, from everything landed for
+them so far.  The final table depends on what landed, not on how it was split.
+For first write wins this means that a row which the stream itself inserted is
+completed when the other feed of its poll lands; rows that were in the table
+before never change.
+
+The checkpoint records which files were consumed, so a stopped run resumes
+without loss, and both merges are idempotent, so a re-run micro-batch after a
+failure changes nothing.
 """
 
 from __future__ import annotations
@@ -26,10 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlake.functions.time import utc_midnight
+from hourlake.functions.time import plus_days, utc_midnight
 from hourlake.schemas import KEY
-from hourlake.sinks.serving_table import ServingTable, conform
-from hourlake.sources.payloads import combine_feeds, decode_hours, distinct_payloads, payload_errors
+from hourlake.sinks.serving_table import ARRIVAL, ServingTable
+from hourlake.sources.payloads import FEED_VARIABLES, combine_feeds, decode_hours, distinct_payloads, payload_errors
 
 UNIT = ["batch_seq", "location_id"]
 
@@ -55,7 +61,7 @@ def poll_units(payloads: DataFrame, hour_filter: Callable[[DataFrame], DataFrame
     keep = ["fetched_at", "landed_at"]
     weather = hour_filter(decode_hours(unique, "weather", keep)).drop(*keep)
     air = hour_filter(decode_hours(unique, "air_quality", keep)).drop(*keep)
-    arrival = unique.where(F.col("status") == 200).groupBy(*UNIT).agg(F.max("landed_at").alias("arrival"))
+    arrival = unique.where(F.col("status") == 200).groupBy(*UNIT).agg(F.max("landed_at").alias(ARRIVAL))
     return combine_feeds(weather, air, UNIT).join(arrival, UNIT, "left")
 
 
@@ -68,7 +74,7 @@ def look_back(days: int) -> Callable[[DataFrame], DataFrame]:
     """Hours from UTC midnight of the fetch day minus ``days`` to the fetch time."""
 
     def cut(hours: DataFrame) -> DataFrame:
-        start = utc_midnight(F.col("fetched_at")) - F.expr(f"INTERVAL {days} DAYS")
+        start = plus_days(utc_midnight(F.col("fetched_at")), -days)
         return hours.where((F.col("datetime") >= start) & (F.col("datetime") <= F.col("fetched_at")))
 
     return cut
@@ -77,61 +83,74 @@ def look_back(days: int) -> Callable[[DataFrame], DataFrame]:
 def one_per_key(units: DataFrame, last: bool) -> DataFrame:
     """One unit row per KEY: the earliest (or latest) arrival; ties go to
     the lower (or higher) poll number."""
-    cols = [c for c in units.columns if c not in ("arrival",)]
+    cols = units.columns
     pick = F.max_by if last else F.min_by
-    chosen = units.groupBy(*KEY).agg(pick(F.struct(*cols), F.struct("arrival", "batch_seq")).alias("_r"))
+    chosen = units.groupBy(*KEY).agg(pick(F.struct(*cols), F.struct(ARRIVAL, "batch_seq")).alias("_r"))
     return chosen.select(*[F.col("_r." + c).alias(c) for c in cols])
 
 
-def _record_errors(batch: DataFrame, errors_path: str, batch_id: int) -> None:
-    payload_errors(batch).withColumn("stream_batch", F.lit(batch_id)).write.mode("append").parquet(errors_path)
+def landed_rows(batch: DataFrame, batch_id: int, folder: str, hour_filter: Callable[[DataFrame], DataFrame], last: bool) -> DataFrame | None:
+    """One row per station-hour that a micro-batch covers, chosen among all
+    payloads landed so far; None if none of its payloads holds data.
 
-
-def run_insert_stream(spark: SparkSession, source: DataFrame, table: ServingTable, checkpoint: str, errors_path: str, log: list | None = None) -> None:
-    """Load a payload stream into ``table`` with first write wins."""
+    The micro-batch is added to the payloads in ``folder`` first; a repeated
+    one overwrites itself.  Only payloads of its stations and of the same days
+    are read again.  Both feeds of a poll ask for the same hours.
+    """
+    spark, own_folder = batch.sparkSession, f"{folder}/stream_batch={batch_id}"
+    batch.write.mode("overwrite").parquet(own_folder)
+    own = spark.read.schema(batch.schema).parquet(own_folder).where("status = 200")
+    span = own.agg(F.min("time_start").alias("start"), F.max("time_end").alias("end")).first()
+    if span["start"] is None:
+        return None
+    landed = (
+        spark.read.schema(batch.schema).parquet(folder)
+        .where((F.col("time_end") > span["start"]) & (F.col("time_start") < span["end"]))
+        .join(own.select("location_id").distinct(), "location_id", "left_semi")
+    )
+    hour = F.unix_seconds("datetime")
+    units = poll_units(landed, hour_filter).where((hour >= span["start"]) & (hour < span["end"]))
+    return one_per_key(units, last)
+
+
+def _run(source: DataFrame, table: ServingTable, checkpoint: str, errors_path: str, hour_filter, last: bool, count: str, log: list | None) -> None:
+    #: With first write wins, only rows that a stream inserted may be completed.
+    replaces = F.lit(True) if last else F.col(f"old.{ARRIVAL}").isNotNull()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _record_errors(batch, errors_path, batch_id)
-        rows = one_per_key(poll_units(batch, not_after_fetch), last=False)
-        inserted = table.insert_new(rows)
+        payload_errors(batch).write.mode("overwrite").parquet(f"{errors_path}/stream_batch={batch_id}")
+        rows = landed_rows(batch, batch_id, f"{checkpoint}/payloads", hour_filter, last)
+        added = table.merge(rows, replaces) if rows is not None else 0
         if log is not None:
-            log.append({"batch": batch_id, "inserted": inserted})
-        print(f"insert stream batch {batch_id}: {inserted} rows inserted")
+            log.append({"batch": batch_id, count: added})
+        print(f"stream batch {batch_id}: {added} rows {count}")
 
     query = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def run_insert_stream(source: DataFrame, table: ServingTable, checkpoint: str, errors_path: str, log: list | None = None) -> None:
+    """Load a payload stream into ``table`` with first write wins."""
+    _run(source, table, checkpoint, errors_path, not_after_fetch, False, "inserted", log)
+
+
 def run_upsert_stream(
-    spark: SparkSession, source: DataFrame, table: ServingTable, checkpoint: str, errors_path: str, days: int = 5, log: list | None = None
+    source: DataFrame, table: ServingTable, checkpoint: str, errors_path: str, days: int = 5, log: list | None = None
 ) -> None:
     """Load a payload stream into ``table`` with last write wins over a
     ``days`` look-back; only months holding touched KEYs are rewritten."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _record_errors(batch, errors_path, batch_id)
-        rows = conform(one_per_key(poll_units(batch, look_back(days)), last=True))
-        months = sorted(r["month"] for r in rows.select("month").distinct().collect())
-        added = table.replace_rows(rows, months) if months else 0
-        if log is not None:
-            log.append({"batch": batch_id, "added": added})
-        print(f"upsert stream batch {batch_id}: {added} net rows added")
-
-    query = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _run(source, table, checkpoint, errors_path, look_back(days), True, "added", log)
 
 
 def dedupe_stream_hours(source: DataFrame, horizon: str = "8 days") -> DataFrame:
-    """Decoded feed hours of a payload stream, each station-hour of a feed
-    kept once across overlapping polls.
+    """The station-hours that a payload stream delivers, each once: its place
+    and the poll that delivered it first, whichever feed that was.
 
     Forecast hours are dropped first.  The watermark on the hour bounds the
-    de-duplication state: a repeated hour is recognised only while it is
-    inside ``horizon`` of the latest hour seen, which is the look-back the
-    polls re-read.
+    state: an hour that arrives late is taken only while it is inside
+    ``horizon`` of the latest hour of earlier micro-batches, which is the
+    look-back that the polls re-read.
     """
-    keep = ["fetched_at"]
-    weather = not_after_fetch(decode_hours(source, "weather", keep)).withColumn("feed", F.lit("weather"))
-    air = not_after_fetch(decode_hours(source, "air_quality", keep)).withColumn("feed", F.lit("air_quality"))
-    hours = weather.unionByName(air, allowMissingColumns=True).drop("fetched_at")
-    return hours.withWatermark("datetime", horizon).dropDuplicates(["feed", "location_id", "datetime"])
+    columns = ["location_id", "datetime", "lat", "lon", "batch_seq", "fetched_at"]
+    feeds = [not_after_fetch(decode_hours(source, feed, ["fetched_at"])).select(*columns) for feed in FEED_VARIABLES]
+    return feeds[0].unionByName(feeds[1]).withWatermark("datetime", horizon).dropDuplicates(KEY)

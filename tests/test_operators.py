@@ -6,8 +6,10 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from hourlake.functions.columns import MissingColumnsError
 from hourlake.functions.geo import haversine_km
 from hourlake.operators import batches as bt
 from hourlake.operators import nearest as nn
@@ -15,8 +17,10 @@ from hourlake.operators import planning as plan
 from hourlake.operators import readings as rd
 from hourlake.operators import stations as st
 from hourlake.operators.quality import duplicate_count, missing_profile, quality_report
+from hourlake.plans.history import historical_merge
 from hourlake.schemas import READINGS_SCHEMA
 from hourlake.sources import payloads as pl
+from hourlake.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
@@ -193,3 +197,40 @@ def test_payload_decoding_handles_ragged_and_failed(spark):
     assert errors == {(1, "weather"): ("short_series", 1, 1), (1, "air_quality"): ("http_error", 0, 0)}
     combined = pl.combine_feeds(pl.decode_hours(df, "weather"), pl.decode_hours(df, "air_quality")).collect()
     assert len(combined) == 3 and all(r.pm2_5_cams is None and r.lat == 21.0 for r in combined)
+
+
+def test_first_week_is_seven_times_24_hours_in_every_zone(spark):
+    # The clocks of New York change on 9 March 2025.
+    start = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    stations = spark.createDataFrame([(1, start, start + dt.timedelta(days=90))], "location_id long, start_date timestamp, end_date timestamp")
+    readings = spark.createDataFrame([(1, start + dt.timedelta(days=7))], "location_id long, datetime timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert st.probe_first_week(stations, readings).first()["has_data"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_quality_report_shuffles_keys_only(spark):
+    wide = spark.range(10).selectExpr("id AS location_id", "timestamp_seconds(id) AS datetime", *[f"id * {n} AS m{n}" for n in range(5)])
+    plan = quality_report(wide)._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[location_id" in line and "datetime" in line]
+    assert grouped and not any("isnull" in line for line in grouped)
+
+
+def test_historical_merge_names_missing_columns_first(spark, sf001, tmp_path):
+    for name in ("aq_history", "weather_history", "stations"):
+        table = read_table(spark, sf001, name).limit(5)
+        table.drop("pm10_cams").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(MissingColumnsError, match="pm10_cams"):
+        historical_merge(spark, str(tmp_path))
+
+
+def test_load_metrics_counts_each_side_once(spark):
+    hours = [dt.datetime(2025, 1, 1, h, tzinfo=dt.timezone.utc) for h in range(4)]
+    stored = spark.createDataFrame([(1, hours[0]), (1, hours[1])], "location_id long, datetime timestamp")
+    # Hour 1 is polled twice, hour 2 is new, hour 3 is a forecast, and the last row is a copy.
+    rows = [(1, hours[1], hours[2], 1), (1, hours[1], hours[2], 2), (1, hours[2], hours[2], 3), (1, hours[3], hours[2], 4), (1, hours[2], hours[2], 3)]
+    batches = spark.createDataFrame(rows, "location_id long, datetime timestamp, polled_at timestamp, row_seq long")
+    assert tuple(bt.load_metrics(stored, batches).first()) == (2, 3, 2, 1, 1)

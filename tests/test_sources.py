@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.columns import widen_numerics
 from hourlake.schemas import READINGS_SCHEMA
 from hourlake.sources.files import read_archive_folders
-from hourlake.sources.pages import crawl_pages, decode_pages
+from hourlake.sources.pages import crawl_pages, crawl_summary, decode_pages
 from hourlake.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -35,8 +35,8 @@ def test_archive_reads_only_chosen_folders(spark, sf001):
         spark.createDataFrame([(1, 1999, 1)], "location_id long, year int, month int")  # a folder that does not exist
     )
     got = read_archive_folders(spark, root, chosen, READINGS_SCHEMA)
-    read_files = {r.f.split("/month=")[0] + "/month=" + r.f.split("/month=")[1].split("/")[0] for r in got.select(F.input_file_name().alias("f")).distinct().collect()}
-    assert len(read_files) == 3
+    assert "dynamicpruning" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert got.select(F.regexp_extract("file_key", r"locationid=([0-9]+)", 1), "year", "month").distinct().count() == 3
     want = folders.join(some.withColumnRenamed("month", "m"), ["locationid", "year"]).where(F.col("month").cast("int") == F.col("m"))
     assert got.count() == want.count() > 0
 
@@ -61,6 +61,8 @@ def test_crawler_retries_rate_limits_a_bounded_number_of_times(spark):
     assert statuses == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (2, 1, 429), (2, 1, 429), (2, 1, 429)]
     values = sorted(r.value for r in decode_pages(landed).collect())
     assert values == [1.0, 2.0]
+    ends = sorted((r.location_id, r.pages_taken, r.last_status) for r in crawl_summary(landed).collect())
+    assert ends == [(1, 2, 200), (2, 0, 429)]
 
 
 def test_widen_numerics_keeps_ids_integral(spark):
