@@ -65,9 +65,9 @@ def serving_table_read(spark: SparkSession, data_dir: str, station: int = SERVIN
     return spark.sql(SERVING_READ_SQL.format(table=view), args={"station": station})
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the serving table as CSV and return its data lines."""
-    out = fresh_path(spark, "serving-export")
+    out = out or fresh_path(spark, "serving-export")
     export_csv(_obs(spark, data_dir), out)
     return read_export_lines(spark, out)
 

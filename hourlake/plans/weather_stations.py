@@ -129,10 +129,10 @@ def write_new_stations(spark: SparkSession, df: DataFrame, path: str, key: str =
     df.write.mode("append").partitionBy(key).parquet(path)
 
 
-def reference_weather_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_weather_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Extract reference weather per assigned weather station into one
     output each (existing outputs are kept) and return what is stored."""
-    out = fresh_path(spark, "reference-weather")
+    out = out or fresh_path(spark, "reference-weather")
     extract = reference_extract(spark, data_dir)
     write_new_stations(spark, extract, out)
     stored = spark.read.schema(extract.schema).parquet(out)

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from hourlake.plans import polls, serving
+from hourlake.plans import polls, serving, weather_stations
 from hourlake.schemas import STATIONS_SCHEMA
 from hourlake.sinks.files import BOM, export_csv, write_csv
 from hourlake.sinks.serving_table import KeyViolation, ServingTable
@@ -121,6 +121,18 @@ def test_export_writes_bom_header_and_local_times(spark, sf001):
     assert len(data) == 3 and all(line[19:25] == "+07:00" for line in data)
 
 
+def test_jobs_write_to_a_named_folder_and_write_again(spark, sf001):
+    out = _scratch()
+    first = rows_of(weather_stations.reference_weather_extract(spark, sf001, out + "/extract").collect())
+    files = sorted(glob.glob(out + "/extract/id=*/*.parquet"))
+    assert files
+    # The second run finds every station's output and adds nothing.
+    assert rows_of(weather_stations.reference_weather_extract(spark, sf001, out + "/extract").collect()) == first
+    assert sorted(glob.glob(out + "/extract/id=*/*.parquet")) == files
+    exports = [serving.csv_export(spark, sf001, out + "/export").count() for _ in range(2)]
+    assert exports[0] == exports[1] == read_table(spark, sf001, "observations").count()
+
+
 def test_insert_stream_resumes_to_the_batch_result(spark, sf001):
     table = serving.serving_copy(spark, sf001, "t_stream")
     run = _scratch()
