@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from hourlake.llm.line_tokens import hash_words
+from hourlake.llm.line_tokens import HASHES, WordHashes, hash_words
 
 SHINGLE_WORDS = 5
 VALUES = 128
@@ -16,6 +16,8 @@ BAND_VALUES = 8
 #: How often the values are dealt into bands anew.
 DEALS = 4
 STEP = 32
+#: For comparisons that decide; 40 bits do for signatures.
+EXACT_HASHES = WordHashes(63)
 
 _draw = np.random.default_rng(20)
 _factors = _draw.integers(1, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,9 +36,9 @@ class Signature(NamedTuple):
     bits: np.ndarray
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, hashes: WordHashes = HASHES) -> np.ndarray:
     """Different hashes of all runs of five lower-cased words; of a shorter text, of all its words."""
-    words = hash_words((text or "").lower().encode().split()).astype(np.uint64)
+    words = hash_words((text or "").lower().encode().split(), hashes).astype(np.uint64)
     width = min(SHINGLE_WORDS, len(words))
     if not width:
         return words

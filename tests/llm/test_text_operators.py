@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hourlake.llm import fingerprints, html_blocks, language_model, license_scan, quality_rules, source_mix, tokens, toxicity
 from hourlake.llm.byte_pairs import SPLIT_PATTERN, PrefixEncoder, codec
 from hourlake.llm.components import components
+from hourlake.llm import document_joins
 from hourlake.llm.document_joins import classes_and_links, join_documents, without_near_copies
 from hourlake.llm.license_texts import LICENSE_TEXTS
 from hourlake.llm.line_joins import remove_repeated_lines
@@ -61,7 +62,9 @@ def test_line_dedup_matches_brute_force(docs):
         assert got[k] == "\n".join(left), k
 
 
-def test_document_join_matches_brute_force(docs):
+@pytest.mark.parametrize("shingles_at_once", [300, 1_000_000])
+def test_document_join_matches_brute_force(docs, monkeypatch, shingles_at_once):
+    monkeypatch.setattr(document_joins, "BLOCK_SHINGLES", shingles_at_once)
     got = {r["id"]: r for r in classes_and_links(*join_documents(docs)).collect()}
 
     def shingles(text):
