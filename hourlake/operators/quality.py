@@ -24,6 +24,12 @@ def _unpivot(wide: DataFrame, ids: Sequence[str], columns: Sequence[str], value_
     return wide.select(*ids, F.inline(F.array(*pairs)))
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """The table with NULL for NaN."""
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floats})
+
+
 def duplicate_count(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Rows, distinct keys and surplus rows (three rows on a key count two)."""
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))

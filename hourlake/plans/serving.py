@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.operators import batches as bt
 from hourlake.operators import serving as sv
+from hourlake.operators.forecast import forecast_day_ahead, forecast_errors
+from hourlake.operators.gaps import feed_gaps
 from hourlake.operators.quality import duplicate_count as count_duplicates
 from hourlake.operators.quality import quality_report
 from hourlake.schemas import SERVING_COLUMNS
@@ -42,6 +44,19 @@ def station_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.with_pm25(_obs(spark, data_dir), SERVING_STATION)
 
 
+def serving_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours to fetch again, per station and feed."""
+    return feed_gaps(_obs(spark, data_dir))
+
+
+def pm25_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 a day ahead of each station's last eight days of hours; prints
+    how far forecasts and latest values were off."""
+    forecasts = forecast_day_ahead(_obs(spark, data_dir))
+    print(f"PM2.5 a day ahead: {forecast_errors(forecasts).first().asDict()}")
+    return forecasts
+
+
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest ten station-hours with PM2.5 for one station."""
     return sv.latest_readings(_obs(spark, data_dir), SERVING_STATION, LATEST_N)
@@ -251,3 +266,21 @@ WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.location_id = o.location_id AND l
 UNION ALL
 SELECT location_id, datetime, {_AS_FLOAT}, lat, lon FROM last
 """
+
+SERVING_GAP_PLAN_SQL = """
+WITH filled AS (
+  SELECT location_id, date_trunc('hour', datetime) AS hour, unnest(['weather', 'air_quality']) AS feed,
+         unnest([len(list_filter([temperature_2m, relative_humidity_2m, precipitation, rain, wind_speed_10m, wind_direction_10m,
+                                  pressure_msl, boundary_layer_height], lambda x: x IS NOT NULL AND NOT isnan(x))),
+                 len(list_filter([pm10_cams, pm2_5_cams, carbon_monoxide_cams, nitrogen_dioxide_cams, sulphur_dioxide_cams,
+                                  ozone_cams], lambda x: x IS NOT NULL AND NOT isnan(x)))]) AS n
+  FROM observations),
+spine AS (
+  SELECT location_id, feed, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM filled GROUP BY location_id, feed),
+missing AS (
+  SELECT *, hour - row_number() OVER (PARTITION BY location_id, feed ORDER BY hour) * INTERVAL 1 HOUR AS run
+  FROM spine s WHERE NOT EXISTS (
+    FROM filled f WHERE f.location_id = s.location_id AND f.feed = s.feed AND f.hour = s.hour AND f.n > 0))
+SELECT location_id, feed, min(hour) AS gap_from, max(hour) AS gap_to, count(*) AS hours
+FROM missing GROUP BY location_id, feed, run
+"""
