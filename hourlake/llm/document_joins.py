@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from hourlake.llm.components import components
 from hourlake.llm.joins import kept, sized
-from hourlake.llm.min_hashes import EXACT_HASHES, most_differences, shingles, sign
+from hourlake.llm.min_hashes import most_differences, shingles, sign
 from hourlake.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -170,7 +170,7 @@ def similar_documents(blocks: DataFrame, docs: DataFrame, threshold: float, tole
         for batch in batches:
             *columns, texts = batch.columns
             for hub, block, held, doc, hubs, bits, copies, text in zip(*[c.to_pylist() for c in columns], texts):
-                if last != (last := (hub, block, doc)) and len(found := shingles(text.as_py(), EXACT_HASHES)):
+                if last != (last := (hub, block, doc)) and len(found := shingles(text.as_py())):
                     yield Document(hub, block, held, doc, hubs, np.array(bits).view(np.uint32), copies, found)
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, list[int]]]:

@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.llm.joins import kept
-from hourlake.llm.line_tokens import WordHashes, hash_words
+from hourlake.llm.line_tokens import hash_words
 from hourlake.llm.seating import CONTEXTS, House, seat
 from hourlake.sources.tables import read_table
 
 END = -1
-HASHES = WordHashes(63)
 #: A block is closed at so many tokens; a longer text is a block of its own.
 BLOCK_TOKENS = 4_000_000
 SWEEPS = 3
@@ -56,7 +55,7 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, held, texts, size = [], [], [], 0
     for batch in batches:
         for doc, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            found = hash_words((text.as_py() or "").encode().lower().split(), HASHES)
+            found = hash_words((text.as_py() or "").encode().lower().split())
             ids.append(doc)
             held.append(bool(out))
             texts.append(np.append(found, END))

@@ -15,30 +15,31 @@ import xxhash
 
 BUCKETS = 1 << 18
 REST_BITS = 22
-#: Word hashes that a process remembers.
-REMEMBERED = 1_000_000
+WORD_BITS = 18 + REST_BITS
+#: Word hashes that a process remembers, some 40 MB.
+REMEMBERED = 250_000
 
 
 class WordHashes(dict):
-    """Hashes of words, of so many bits."""
-
-    def __init__(self, bits: int):
-        super().__init__()
-        self.drop = 64 - bits
+    """Hashes of words, of 63 bits."""
 
     def __missing__(self, word: bytes) -> int:
-        found = xxhash.xxh3_64_intdigest(word) >> self.drop
+        found = xxhash.xxh3_64_intdigest(word) >> 1
         if len(self) < REMEMBERED:
             self[word] = found
         return found
 
 
-#: The upper 18 bits of these are the word's bucket.
-HASHES = WordHashes(40)
+HASHES = WordHashes()
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(HASHES.__getitem__, words), np.int64, len(words))
 
 
-def hash_words(words: list[bytes], hashes: WordHashes = HASHES) -> np.ndarray:
-    return np.fromiter(map(hashes.__getitem__, words), np.int64, len(words))
+def short_hashes(words: list[bytes]) -> np.ndarray:
+    """Hashes whose upper 18 bits are the word's bucket."""
+    return hash_words(words) >> (63 - WORD_BITS)
 
 
 def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +49,7 @@ def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = [np.zeros(0, np.int64)]
         for text in batch.column(0):
             if words := (text.as_py() or "").lower().encode().split():
-                found.append(hash_words(words) >> REST_BITS)
+                found.append(short_hashes(words) >> REST_BITS)
         counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
     full = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(counts[full])], names=["bucket", "n"])
@@ -67,7 +68,7 @@ class LineRanks:
         and two numbers of 64 bits in which every word of a line sets one."""
         split = [line.split() for line in text.lower().encode().split(b"\n")]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        words = hash_words([word for line in split for word in line])
+        words = short_hashes([word for line in split for word in line])
         order = self.rank[words >> REST_BITS] << REST_BITS | words & ((1 << REST_BITS) - 1)
         of_line = np.repeat(np.arange(len(split)), sizes)
         place = np.lexsort((order, of_line))
