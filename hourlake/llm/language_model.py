@@ -1,10 +1,11 @@
 """Score texts by a hierarchical Pitman-Yor language model of the corpus.
 
-Texts are read once into blocks of numbered words.  Counts of words by
-previous word are dealt out by word, and each part samples the seating of its
-words given the totals of all, which are summed after every sweep.  The
-predictive probabilities are averaged over sweeps.  To score, a block asks for
-the words it contains, so neither a task nor the driver holds the model.
+Texts are read once into blocks of numbered words.  Every word seen in training
+is a context with a restaurant of its own.  Pairs of a context and a word are
+rows, as are the totals of each word; a sweep joins the totals to the pairs,
+samples their seating and sums it up anew.  The seating is averaged over
+sweeps.  To score, a block asks for the words and pairs it contains, so neither
+a task nor the driver holds the model.
 
 Defined results for odd input: a null or empty text is scored as its end
 alone; rows without an id count as training text; repeated rows are scored
@@ -20,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm.joins import kept
+from hourlake.llm.joins import kept, sized
 from hourlake.llm.line_tokens import hash_words
-from hourlake.llm.seating import CONTEXTS, House, seat
+from hourlake.llm.seating import House, draw_tables
 from hourlake.sources.tables import read_table
 
 END = -1
@@ -77,16 +78,10 @@ class Block:
         self.sizes = np.diff(self.ends, prepend=0)
         self.training = ~np.repeat(self.held, self.sizes)
 
-    def contexts(self, frequent: np.ndarray) -> np.ndarray:
-        """The context of each token: the place of the word before it among
-        the frequent ones, or 0.  Before a text stands an end."""
-        place = np.searchsorted(frequent, self.words)
-        known = frequent[np.minimum(place, len(frequent) - 1)] == self.words
-        numbers = np.where(known, place + 1, 0)
-        before = np.empty(len(self.tokens), np.int64)
-        before[1:] = numbers[self.tokens[:-1]]
-        before[self.ends - self.sizes] = np.searchsorted(frequent, END) + 1
-        return before
+    def pairs(self) -> np.ndarray:
+        """A number for each token and the word before it.  Before a text stands
+        an end, which is also the last token of the text before and word 0."""
+        return np.append(0, self.tokens[:-1]).astype(np.int64) * len(self.words) + self.tokens
 
 
 def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -95,135 +90,111 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield Block({name: batch.column(name)[k].as_py() for name in ("ids", "held", "ends", "words", "tokens")})
 
 
-def frequent_words(blocks: DataFrame) -> np.ndarray:
-    """The words with a context of their own, the end of a text among them."""
+def count_pairs(blocks: DataFrame) -> DataFrame:
+    """Training counts of every word by the word before it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_in(batches):
-            found = np.bincount(block.tokens[block.training], minlength=len(block.words))
-            often = np.flatnonzero(found * 8 * CONTEXTS >= max(1, found.sum()))
-            yield pa.RecordBatch.from_arrays([pa.array(block.words[often]), pa.array(found[often])], names=["word", "n"])
+            pairs, n = np.unique(block.pairs()[block.training], return_counts=True)
+            context, word = np.divmod(pairs, len(block.words))
+            yield from slices(context=block.words[context], word=block.words[word], n=n.astype(np.int64))
 
-    counts = blocks.mapInArrow(count, "word bigint, n bigint").filter(F.col("word") != END).groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS - 2).collect()
-    return np.sort(np.array([END, *(row["word"] for row in top)], np.int64))
+    return blocks.mapInArrow(count, "context bigint, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
-def count_contexts(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Training counts by word and context, all rows of a word in one packed part."""
+def slices(rows: int = 100_000, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns in batches of so many rows."""
+    whole = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+    for at in range(0, whole.num_rows, rows):
+        yield whole.slice(at, rows)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            code = block.tokens[block.training].astype(np.int64) * CONTEXTS + block.contexts(frequent)[block.training]
-            code, n = np.unique(code, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block.words[code // CONTEXTS]), pa.array((code % CONTEXTS).astype(np.int16)), pa.array(n.astype(np.int64))],
-                names=["word", "context", "n"],
-            )
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("word", pa.int64()), ("context", pa.int16()), ("n", pa.int64())]))
-        if table.num_rows:
-            table = table.group_by(["word", "context"]).aggregate([("n", "sum")])
-            columns = [table[name].to_numpy() for name in ("word", "context", "n_sum")]
-            order = np.lexsort((columns[1], columns[0]))
-            blobs = [pa.array([packed(column[order])], pa.binary()) for column in columns]
-            yield pa.RecordBatch.from_arrays([pa.array([table.num_rows]), *blobs], names=["size", "word", "context", "n"])
-
-    pairs = blocks.mapInArrow(count, "word bigint, context smallint, n bigint")
-    return kept(pairs.repartition("word").mapInArrow(pack, "size bigint, word binary, context binary, n binary"))
-
-
-def parts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Words, the number of each row's word, its context and its count."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            word, context, n = (unpacked(row[k], row["size"], t) for k, t in (("word", np.int64), ("context", np.int16), ("n", np.int64)))
-            words, number = np.unique(word, return_inverse=True)
-            yield words, number, context.astype(np.int64), n
-
-
-def summed(parts: DataFrame, measure) -> dict[int, float]:
-    """Sums over all parts of what ``measure`` gives for each: values by small numbers."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts_in(batches):
-            values = np.asarray(measure(*part), float)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["k", "v"])
-
-    return {row["k"]: row["v"] for row in parts.mapInArrow(run, "k bigint, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()}
 
+def by_word(pairs: DataFrame, **values: Column) -> DataFrame:
+    """Sums of the values over all pairs of each word: ``<name>_after`` where
+    the word is the context, ``<name>_before`` where it follows one."""
+    named = [value.cast("double").alias(name) for name, value in values.items()]
+    sides = pairs.select(
+        F.explode(F.array(F.struct(F.col("context").alias("word"), F.lit(True).alias("first")), F.struct("word", F.lit(False).alias("first")))).alias("side"),
+        *named,
+    )
+    first = F.col("side.first")
+    sums = [F.sum(F.when(side, F.col(name)).otherwise(0.0)).alias(f"{name}_{end}") for name in values for side, end in ((first, "after"), (~first, "before"))]
+    return sides.groupBy(F.col("side.word").alias("word")).agg(*sums)
 
-def first_house(parts: DataFrame) -> tuple[House, int]:
-    """The totals with a table for each word of a context, and the number of
-    training tokens.  Discounts follow from how many counts are one or two."""
-
-    def measure(words, number, context, n):
-        spread = np.bincount(number)
-        ones = [np.count_nonzero(x == k) for x in (n, spread) for k in (1, 2)]
-        return [*np.bincount(context, n, CONTEXTS), *np.bincount(context, minlength=CONTEXTS), *ones, len(words)]
 
-    found = summed(parts, measure)
-    values = np.array([found.get(k, 0.0) for k in range(2 * CONTEXTS + 5)])
-    customers, tables, (one, two, root_one, root_two, words) = values[:CONTEXTS], values[CONTEXTS : 2 * CONTEXTS], values[2 * CONTEXTS :]
-    discounts = [min(0.95, max(0.05, a / (a + 2 * b))) if a else 0.5 for a, b in ((one, two), (root_one, root_two))]
-    return House(customers, tables, tables.sum(), words, *discounts, int(words)), int(customers.sum())
+def seated(discount: float, seed: int):
+    """A function of columns (customers, weight of a new table, word) that draws tables."""
 
+    @F.arrow_udf("double")
+    def draw(customers: pa.Array, opens: pa.Array, word: pa.Array) -> pa.Array:
+        start = [seed, len(word), *(word.to_numpy(zero_copy_only=False)[:4] + 1)]
+        random = np.random.default_rng([int(k) for k in start])
+        n, weight = (c.to_numpy(zero_copy_only=False).astype(float) for c in (customers, opens))
+        return pa.array(draw_tables(n, weight, discount, random), pa.float64())
 
-def sweep(parts: DataFrame, house: House, seed: int) -> House:
-    """The totals after all words have been seated anew."""
+    return draw
 
-    def measure(words, number, context, n):
-        tables, at_root, root_tables = seat(number, context, n, house, seed)
-        return [*np.bincount(context, tables, CONTEXTS), at_root.sum(), root_tables.sum()]
 
-    found = summed(parts, measure)
-    values = np.array([found.get(k, 0.0) for k in range(CONTEXTS + 2)])
-    return House(house.customers, values[:-2], values[-2], values[-1], house.discount, house.root_discount, house.words)
+def share_of_one(one: int, two: int) -> float:
+    """The discount that follows from how many counts are one and two."""
+    return min(0.95, max(0.05, one / (one + 2 * two))) if one else 0.5
 
 
-#: An answer is a head and a place for each context in which the word occurred in training.
-HEAD = np.dtype([("n", "<i8"), ("root", "<f4")])
-PLACE = np.dtype([("context", "u1"), ("there", "<f4")])
+def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, House]:
+    """From counted pairs: pairs with the customers of each that have no
+    discount taken (``own``), words with their counts and mean seating, and
+    the house.
 
+    A pair seen once has one table in every seating, so only the others take
+    part in the sweeps.
+    """
+    lone = F.col("n") == 1
+    words = kept(by_word(pairs, n=F.col("n"), tables=F.lit(1), lone=lone.cast("int")).withColumns({"at_root": F.lit(1.0), "sum_at_root": F.lit(0.0)}))
+    one, two = pairs.agg(F.count_if(lone), F.count_if(F.col("n") == 2)).first()
+    root_one, root_two, size = words.agg(*[F.count_if(F.col("tables_before") == k) for k in (1, 2)], F.count_if(F.col("n_before") > 0)).first()
+    discount, root_discount = share_of_one(one, two), share_of_one(root_one, root_two)
 
-def join_answers(number, n, root, context, there) -> pa.Array:
-    """One binary value per word: its training count, its probability at the
-    root, and the contexts it occurred in with its probabilities there."""
-    heads, places = np.empty(len(n), HEAD), np.empty(len(number), PLACE)
-    heads["n"], heads["root"], places["context"], places["there"] = n, root, context, there
-    ends = np.append(0, np.cumsum(HEAD.itemsize + PLACE.itemsize * np.bincount(number, minlength=len(n)))).astype(np.int32)
-    data = np.empty(ends[-1], np.uint8)
-    data[ends[:-1, None] + np.arange(HEAD.itemsize)] = heads.view(np.uint8).reshape(-1, HEAD.itemsize)
-    at = HEAD.itemsize * (number + 1) + PLACE.itemsize * np.arange(len(number))
-    data[at[:, None] + np.arange(PLACE.itemsize)] = places.view(np.uint8).reshape(-1, PLACE.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    def house_of(words: DataFrame) -> House:
+        customers, tables = words.agg(F.sum("tables_before"), F.sum("at_root")).first()
+        return House(customers or 0.0, tables or 0.0, discount, root_discount, size)
 
+    def recounted(words: DataFrame, rows: DataFrame, tables: Column) -> DataFrame:
+        sums = by_word(rows, tables=tables)
+        ends = {f"tables_{end}": F.col(f"lone_{end}") + F.coalesce(f"tables_{end}", F.lit(0.0)) for end in ("after", "before")}
+        return words.drop("tables_after", "tables_before").join(sums, "word", "left").withColumns(ends)
 
-def split_answers(answers: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The heads, how many places each has, and all places."""
-    heads = np.frombuffer(b"".join([a[: HEAD.itemsize] for a in answers]), HEAD)
-    places = np.frombuffer(b"".join([a[HEAD.itemsize :] for a in answers]), PLACE)
-    return heads, np.array([(len(a) - HEAD.itemsize) // PLACE.itemsize for a in answers], np.int64), places
+    rows = pairs.filter(~lone).withColumn("sum_tables", F.lit(0.0))
+    for seed in range(SWEEPS):
+        house, counts = house_of(words), seed >= BURN_IN
+        contexts = sized(words.select(F.col("word").alias("context"), (house.strength + discount * F.col("tables_after")).alias("opens")))
+        likely = sized(words.select("word", house.root_probability(F.col("tables_before"), F.col("at_root")).alias("likely")))
+        weight = F.col("opens") * F.col("likely")
+        rows = kept(
+            rows.join(contexts, "context").join(likely, "word")
+            .select("context", "word", "n", "sum_tables", seated(discount, seed)("n", weight, "word").alias("tables"))
+            .withColumn("sum_tables", F.col("sum_tables") + F.col("tables") * int(counts))
+        )
+        at_root = seated(root_discount, seed)("tables_before", F.lit(house.new_root_table) + 0 * F.col("tables_before"), "word")
+        words = recounted(words, rows, F.col("tables")).withColumn("at_root", at_root)
+        words = kept(words.withColumn("sum_at_root", F.col("sum_at_root") + F.col("at_root") * int(counts)))
+    mean = F.col("sum_tables") / (SWEEPS - BURN_IN)
+    words = kept(recounted(words, rows, mean).withColumn("at_root", F.col("sum_at_root") / (SWEEPS - BURN_IN)))
+    own = rows.select("context", "word", (F.col("n") - discount * mean).alias("own"))
+    return own.unionByName(pairs.filter(lone).select("context", "word", F.lit(1 - discount).alias("own"))), words, house_of(words)
 
 
-def predictions(parts: DataFrame, houses: list[House]) -> DataFrame:
-    """By word, its answer to those who ask for it (``join_answers``)."""
+def asked_pairs(blocks: DataFrame) -> DataFrame:
+    """The different pairs of each block, with their places in ascending order."""
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, number, context, n in parts_in(batches):
-            root, there = np.zeros(len(words)), np.zeros(len(n))
-            for seed, house in enumerate(houses):
-                tables, at_root, root_tables = seat(number, context, n, house, seed)
-                likely = house.root_probability(at_root, root_tables)
-                own = np.maximum(n - house.discount * tables, 0) / (house.strength + house.customers[context])
-                root += likely / len(houses)
-                there += (own + house.fallback[context] * likely[number]) / len(houses)
-            answers = join_answers(number, np.bincount(number, n), root, context, there)
-            for at in range(0, len(words), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(words[at : at + 50_000]), answers.slice(at, 50_000)], names=["word", "answer"])
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asking, block in zip(batch.column("block").to_pylist(), blocks_in([batch]), strict=True):
+                pairs = np.unique(block.pairs())
+                context, word = np.divmod(pairs, len(block.words))
+                at = np.arange(len(pairs), dtype=np.int32)
+                yield from slices(asking=np.full(len(pairs), asking), at=at, context=block.words[context], word=block.words[word])
 
-    return parts.mapInArrow(predict, "word bigint, answer binary")
+    return blocks.mapInArrow(ask, "asking bigint, at int, context bigint, word bigint")
 
 
 def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> DataFrame:
@@ -234,33 +205,25 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         read_blocks, "ids array<bigint>, held array<boolean>, ends array<bigint>, words array<bigint>, tokens binary"
     )
     blocks = kept(blocks.withColumn("block", F.monotonically_increasing_id()))
-    frequent = frequent_words(blocks)
-    parts = count_contexts(blocks, frequent)
-    house, total = first_house(parts)
-    houses = []
-    for seed in range(SWEEPS):
-        house = sweep(parts, house, seed)
-        houses.append(house)
-    houses = houses[BURN_IN:]
-    fallback = np.mean([h.fallback for h in houses], axis=0)
-    unseen = float(np.mean([h.root_probability(np.zeros(1), np.zeros(1))[0] for h in houses]))
+    own, words, house = train(kept(count_pairs(blocks)))
+    total = int(words.agg(F.sum("n_before")).first()[0] or 0)
+    unseen = house.root_probability(0.0, 0.0)
     least = total + house.words + 1
 
     def score(asked: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block({name: asked[name][0].as_py() for name in ("ids", "held", "ends", "words", "tokens")})
         size = len(block.words)
+        of_pair = answers["own"].is_valid().to_numpy()
         at = answers["at"].to_numpy()
-        n, root = np.zeros(size), np.full(size, unseen)
-        heads, known, places = split_answers(answers["answer"].to_pylist())
-        n[at], root[at] = heads["n"], heads["root"]
-        code = np.repeat(at.astype(np.int64), known) * CONTEXTS + places["context"]
-        there = places["there"]
-        order = np.argsort(code)
-        code, there = np.append(code[order], np.iinfo(np.int64).max), np.append(there[order], 0).astype(float)
-        context = block.contexts(frequent)
-        wanted = block.tokens.astype(np.int64) * CONTEXTS + context
-        place = np.searchsorted(code, wanted)
-        likely = np.where(code[place] == wanted, there[place], fallback[context] * root[block.tokens])
+        n, root, fallback = np.zeros(size), np.full(size, unseen), np.ones(size)
+        for values, name in ((n, "n"), (root, "root"), (fallback, "fallback")):
+            values[at[~of_pair]] = answers[name].to_numpy()[~of_pair]
+        pairs, place = np.unique(block.pairs(), return_inverse=True)
+        context, word = np.divmod(pairs, size)
+        likely = fallback[context] * root[word]
+        at = at[of_pair]
+        likely[at] += answers["own"].to_numpy()[of_pair] / (house.strength + n[context[at]])
+        likely = likely[place]
         starts = block.ends - block.sizes
         sums = [np.add.reduceat(x, starts) for x in ((n[block.tokens] > 0).astype(float), np.log10((n[block.tokens] + 1) / least), np.log10(likely))]
         return pa.table(
@@ -272,7 +235,15 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         )
 
     wanted = blocks.select(F.col("block").alias("asking"), F.posexplode("words").alias("at", "word"))
-    answers = wanted.join(predictions(parts, houses), "word").select("asking", "at", "answer")
+    known = words.select(
+        "word",
+        F.col("n_before").alias("n"),
+        house.root_probability(F.col("tables_before"), F.col("at_root")).alias("root"),
+        house.fallback(F.col("n_after"), F.col("tables_after")).alias("fallback"),
+    )
+    answers = wanted.join(known, "word").drop("word").unionByName(
+        asked_pairs(blocks).join(own, ["context", "word"]).select("asking", "at", "own"), allowMissingColumns=True
+    )
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asking"))

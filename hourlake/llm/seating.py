@@ -1,7 +1,6 @@
 """Seating in a hierarchy of Pitman-Yor restaurants, for many words at once.
 
-Every frequent previous word has a restaurant of its own, all other previous
-words share one.  Customers are tokens, dishes are words.  Whoever opens a
+Every previous word has a restaurant of its own.  Customers are tokens, dishes are words.  Whoever opens a
 table sends a customer to the root restaurant, from which all others order;
 behind the root every word is equally likely.
 """
@@ -12,19 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Restaurants of one level: a context is a number below this.
-CONTEXTS = 256
 #: Customers that are seated one by one; later ones open tables rarely, in number by Poisson's law.
 ONE_BY_ONE = 48
 
 
 @dataclass(frozen=True)
 class House:
-    """What all words share: customers and tables of each context, those of
-    the root, the discounts of both levels and the number of words."""
+    """What all words share: customers and tables of the root, the discounts
+    of both levels and the number of words.  The methods take arrays or columns."""
 
-    customers: np.ndarray
-    tables: np.ndarray
     root_customers: float
     root_tables: float
     discount: float
@@ -33,13 +28,17 @@ class House:
     strength: float = 1.0
 
     @property
-    def fallback(self) -> np.ndarray:
-        """By context, the probability that a new customer orders from the root."""
-        return (self.strength + self.discount * self.tables) / (self.strength + self.customers)
+    def new_root_table(self) -> float:
+        """The weight of a new table at the root, for each word."""
+        return (self.strength + self.root_discount * self.root_tables) / (self.words + 1)
 
-    def root_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        new = (self.strength + self.root_discount * self.root_tables) / (self.words + 1)
-        return (np.maximum(customers - self.root_discount * tables, 0) + new) / (self.strength + self.root_customers)
+    def fallback(self, customers, tables):
+        """The probability that a new customer of a restaurant orders from the root."""
+        return (self.strength + self.discount * tables) / (self.strength + customers)
+
+    def root_probability(self, customers, tables):
+        """The probability of a word at the root, by its customers and tables there."""
+        return (customers - self.root_discount * tables + self.new_root_table) / (self.strength + self.root_customers)
 
 
 def draw_tables(customers: np.ndarray, opens: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -57,24 +56,3 @@ def draw_tables(customers: np.ndarray, opens: np.ndarray, discount: float, draw:
     more = opens[left] * np.log((opens[left] + customers[left] - taken) / (opens[left] + ONE_BY_ONE - taken))
     tables[left] = np.minimum(customers[left], tables[left] + draw.poisson(more))
     return tables
-
-
-def seat(
-    word: np.ndarray, context: np.ndarray, count: np.ndarray, house: House, seed: int, rounds: int = 2
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gibbs sampling of the seating of some words, given the house.
-
-    ``word`` numbers the words from 0 in ascending order; a row is a word in a
-    context.  Returns the tables of each row, and customers and tables of each
-    word at the root.
-    """
-    draw = np.random.default_rng(seed)
-    tables = np.ones(len(word))
-    for _ in range(rounds):
-        at_root = np.bincount(word, tables)
-        new = (house.strength + house.root_discount * house.root_tables) / (house.words + 1)
-        root_tables = draw_tables(at_root, np.full(len(at_root), new), house.root_discount, draw)
-        likely = house.root_probability(at_root, root_tables)
-        opens = (house.strength + house.discount * house.tables[context]) * likely[word]
-        tables = draw_tables(count, opens, house.discount, draw)
-    return tables, np.bincount(word, tables), root_tables

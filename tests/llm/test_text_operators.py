@@ -181,6 +181,27 @@ def test_language_model_counts_its_training_tokens(docs):
     assert all(r["n_tokens"] == len((corpus()[r["doc_id"]] or "").split()) + 1 for r in scores)
 
 
+def test_every_previous_word_is_a_context_of_its_own(spark):
+    # 600 rare words, each always followed by the same one of 600 others
+    draw = random.Random(8)
+    texts = [" ".join(f"a{k} b{k}" for k in draw.sample(range(600), 100)) for _ in range(60)]
+    swapped = " ".join(f"a{k} b{k + 1}" for k in range(100))
+    rows = spark.createDataFrame([*enumerate([*texts, " ".join(f"a{k} b{k}" for k in range(100)), swapped])], "doc_id bigint, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(rows, "doc_id", "text", F.col("doc_id") >= 60).collect()}
+    assert scores[60] - scores[61] > 200  # two digits for each of the hundred pairs
+
+
+def test_seen_and_unseen_words_share_a_probability_of_one(spark):
+    pairs = spark.createDataFrame([(-1, 1, 3), (1, 2, 2), (1, -1, 1), (2, -1, 2)], "context bigint, word bigint, n bigint")
+    own, words, house = language_model.train(pairs)
+    root = {r["word"]: house.root_probability(r["tables_before"], r["at_root"]) for r in words.collect()}
+    assert sum(root.values()) + house.root_probability(0.0, 0.0) == pytest.approx(1)
+    taken = {r["context"]: r["own"] for r in own.groupBy("context").agg(F.sum("own").alias("own")).collect()}
+    for r in words.collect():
+        left = house.fallback(r["n_after"], r["tables_after"])
+        assert taken[r["word"]] / (house.strength + r["n_after"]) + left == pytest.approx(1)
+
+
 def test_language_model_beats_add_one_counts_on_held_out_text(spark, sf001):
     held = language_model.document_scores(spark, sf001).filter("held_out")
     score, base = held.agg(F.sum("score"), F.sum("base_score")).first()
