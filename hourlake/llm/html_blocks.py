@@ -52,6 +52,11 @@ ASIDE_NAMES = re.compile(
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these, what may as well wrap a whole page; text in it is judged by its length, links and neighbours.
+WRAPPER_TAGS = frozenset(["form"])
+WRAPPER_NAMES = re.compile(r"(?:^|[\s_-])(?:menu|nav|navbar|sidebar|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that say what an element has, not what it is: "with-sidebar", "has_nav".
+HAVING = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
 MAIN_TAGS = frozenset(["article", "main"])
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
 
@@ -65,20 +70,44 @@ TELLING = re.compile(r"class|id|role|hidden", re.IGNORECASE)
 #: Elements whose content holds no markup.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 
+ASIDE, WRAPPER, NONE, ARTICLE = range(4)
 #: Labelled blocks: words and link density of the previous block, of the block and of the next one, whether the block
-#: stands in an area beside the article (1) or in the article's (2), and whether it is main text.
+#: stands in an area beside the article (0), in one that may wrap a page (1), in none (2) or in the article's (3), and
+#: whether it is main text.
 LABELLED = (
-    (0, 0.0, 9, 0.0, 60, 0.0, 2, 1), (9, 0.0, 60, 0.0, 45, 0.0, 2, 1), (60, 0.0, 1, 0.0, 80, 0.1, 2, 1),
-    (80, 0.1, 2, 0.0, 0, 0.0, 2, 1), (2, 0.0, 3, 1.0, 40, 0.0, 2, 1), (5, 0.0, 12, 0.6, 8, 0.0, 2, 1),
-    (3, 1.0, 300, 0.0, 6, 0.0, 2, 1), (1, 1.0, 4, 0.0, 90, 0.0, 2, 1), (40, 0.0, 25, 0.0, 3, 1.0, 2, 1),
-    (0, 0.0, 1, 1.0, 1, 1.0, 1, 0), (1, 1.0, 2, 1.0, 1, 1.0, 1, 0), (2, 1.0, 14, 0.0, 9, 0.0, 1, 0),
-    (40, 0.0, 12, 0.1, 0, 0.0, 1, 0), (25, 0.0, 90, 0.0, 60, 0.0, 1, 0), (90, 0.0, 45, 0.0, 70, 0.0, 1, 0),
-    (7, 0.0, 3, 0.0, 5, 0.0, 1, 0), (3, 0.0, 150, 0.2, 4, 1.0, 1, 0), (12, 0.0, 6, 0.5, 2, 1.0, 1, 0),
-    (0, 0.0, 8, 0.0, 70, 0.0, 0, 1), (8, 0.0, 70, 0.0, 55, 0.1, 0, 1), (70, 0.0, 55, 0.1, 30, 0.0, 0, 1),
-    (55, 0.1, 30, 0.0, 2, 1.0, 0, 1), (30, 0.0, 4, 0.0, 65, 0.0, 0, 1), (2, 1.0, 40, 0.0, 35, 0.0, 0, 1),
-    (0, 0.0, 120, 0.0, 0, 0.0, 0, 1), (0, 0.0, 5, 0.0, 0, 0.0, 0, 1), (65, 0.0, 18, 0.2, 22, 0.0, 0, 1),
-    (1, 1.0, 1, 1.0, 2, 1.0, 0, 0), (2, 1.0, 3, 0.9, 2, 1.0, 0, 0), (30, 0.0, 5, 1.0, 3, 1.0, 0, 0),
-    (3, 1.0, 12, 0.8, 10, 0.7, 0, 0), (2, 1.0, 2, 0.5, 1, 1.0, 0, 0), (4, 1.0, 6, 0.7, 40, 0.0, 0, 0),
+    (0, 0.0, 9, 0.0, 60, 0.0, 3, 1), (9, 0.0, 60, 0.0, 45, 0.0, 3, 1), (60, 0.0, 1, 0.0, 80, 0.1, 3, 1),
+    (80, 0.1, 2, 0.0, 0, 0.0, 3, 1), (2, 0.0, 3, 1.0, 40, 0.0, 3, 1), (5, 0.0, 12, 0.6, 8, 0.0, 3, 1),
+    (3, 1.0, 300, 0.0, 6, 0.0, 3, 1), (1, 1.0, 4, 0.0, 90, 0.0, 3, 1), (40, 0.0, 25, 0.0, 3, 1.0, 3, 1),
+    (0, 0.0, 1, 1.0, 1, 1.0, 0, 0), (1, 1.0, 2, 1.0, 1, 1.0, 0, 0), (2, 1.0, 14, 0.0, 9, 0.0, 0, 0),
+    (40, 0.0, 12, 0.1, 0, 0.0, 0, 0), (25, 0.0, 90, 0.0, 60, 0.0, 0, 0), (90, 0.0, 45, 0.0, 70, 0.0, 0, 0),
+    (7, 0.0, 3, 0.0, 5, 0.0, 0, 0), (3, 0.0, 150, 0.2, 4, 1.0, 0, 0), (12, 0.0, 6, 0.5, 2, 1.0, 0, 0),
+    (0, 0.0, 8, 0.0, 70, 0.0, 2, 1), (8, 0.0, 70, 0.0, 55, 0.1, 2, 1), (70, 0.0, 55, 0.1, 30, 0.0, 2, 1),
+    (55, 0.1, 30, 0.0, 2, 1.0, 2, 1), (30, 0.0, 4, 0.0, 65, 0.0, 2, 1), (2, 1.0, 40, 0.0, 35, 0.0, 2, 1),
+    (0, 0.0, 120, 0.0, 0, 0.0, 2, 1), (0, 0.0, 5, 0.0, 0, 0.0, 2, 1), (65, 0.0, 18, 0.2, 22, 0.0, 2, 1),
+    (1, 1.0, 1, 1.0, 2, 1.0, 2, 0), (2, 1.0, 3, 0.9, 2, 1.0, 2, 0), (30, 0.0, 5, 1.0, 3, 1.0, 2, 0),
+    (3, 1.0, 12, 0.8, 10, 0.7, 2, 0), (2, 1.0, 2, 0.5, 1, 1.0, 2, 0), (4, 1.0, 6, 0.7, 40, 0.0, 2, 0),
+    # lists of links within the article's area
+    (40, 0.0, 2, 1.0, 3, 1.0, 3, 0), (2, 1.0, 3, 1.0, 2, 1.0, 3, 0), (3, 1.0, 2, 1.0, 40, 0.0, 3, 0),
+    (60, 0.0, 5, 1.0, 4, 1.0, 3, 0), (5, 1.0, 8, 0.9, 6, 1.0, 3, 0), (4, 1.0, 6, 1.0, 0, 0.0, 3, 0),
+    # notices among links, without an area of their own, and headings that follow links
+    (3, 1.0, 12, 0.0, 2, 1.0, 2, 0), (1, 1.0, 9, 0.1, 1, 1.0, 2, 0), (0, 0.0, 10, 0.0, 2, 1.0, 2, 0),
+    (2, 1.0, 14, 0.0, 1, 1.0, 2, 0), (1, 1.0, 7, 0.0, 60, 0.0, 2, 1), (2, 1.0, 60, 0.0, 2, 1.0, 2, 1),
+    # a page in a wrapper, and what is really a form or a side column
+    (0, 0.0, 6, 0.0, 70, 0.0, 1, 1), (6, 0.0, 70, 0.0, 50, 0.0, 1, 1), (70, 0.0, 50, 0.1, 45, 0.0, 1, 1),
+    (50, 0.1, 45, 0.0, 2, 1.0, 1, 1), (1, 1.0, 8, 0.0, 55, 0.0, 1, 1), (2, 1.0, 90, 0.0, 1, 1.0, 1, 1),
+    (60, 0.0, 40, 0.0, 0, 0.0, 1, 1), (0, 0.0, 2, 0.0, 3, 0.0, 1, 0), (2, 0.0, 3, 0.0, 1, 0.0, 1, 0),
+    (3, 0.0, 10, 0.0, 2, 0.0, 1, 0), (1, 1.0, 2, 1.0, 1, 1.0, 1, 0), (5, 0.0, 12, 0.0, 4, 1.0, 1, 0),
+    (2, 1.0, 45, 0.8, 3, 1.0, 1, 0), (60, 0.0, 2, 1.0, 3, 1.0, 1, 0), (40, 0.0, 3, 0.0, 1, 0.0, 1, 0),
+    (0, 0.0, 1, 0.0, 0, 0.0, 1, 0), (0, 0.0, 8, 0.0, 0, 0.0, 1, 0), (3, 0.0, 2, 0.0, 0, 0.0, 1, 0),
+    # articles' headings, long paragraphs and short ones
+    (0, 0.0, 12, 0.0, 250, 0.0, 3, 1), (12, 0.0, 250, 0.0, 180, 0.0, 3, 1), (250, 0.0, 180, 0.0, 2, 0.0, 3, 1),
+    (10, 0.0, 14, 0.0, 220, 0.0, 3, 1), (4, 0.0, 16, 0.0, 9, 0.0, 3, 1), (150, 0.0, 130, 0.0, 140, 0.0, 3, 1),
+    (15, 0.0, 6, 0.0, 12, 0.0, 3, 1), (90, 0.0, 8, 0.0, 1, 1.0, 3, 1), (2, 1.0, 7, 0.0, 2, 1.0, 3, 1),
+    (2, 1.0, 11, 0.0, 200, 0.0, 2, 1), (11, 0.0, 200, 0.0, 160, 0.0, 2, 1), (200, 0.0, 9, 0.0, 120, 0.0, 2, 1),
+    (160, 0.0, 3, 0.0, 0, 0.0, 2, 1), (9, 0.0, 14, 0.0, 11, 0.0, 2, 1), (5, 0.0, 3, 0.0, 8, 0.0, 2, 1),
+    # comments, notices and promotion of any length
+    (200, 0.0, 30, 0.0, 40, 0.0, 0, 0), (30, 0.0, 220, 0.0, 15, 0.0, 0, 0), (2, 1.0, 80, 0.0, 120, 0.0, 0, 0),
+    (120, 0.0, 10, 0.0, 180, 0.0, 0, 0), (180, 0.0, 4, 0.0, 2, 1.0, 0, 0), (1, 1.0, 20, 0.0, 12, 0.0, 0, 0),
 )
 
 
@@ -98,7 +127,7 @@ class BlockReader:
     """Cuts a page into flat blocks of text."""
 
     def __init__(self):
-        self.blocks = [Block(0)]
+        self.blocks = [Block(NONE)]
         self.open: list[tuple[str, int]] = []  # elements and the area in them; -1: silent
         self.links = 0
 
@@ -125,7 +154,7 @@ class BlockReader:
 
     @property
     def area(self) -> int:
-        return self.open[-1][1] if self.open else 0
+        return self.open[-1][1] if self.open else NONE
 
     def open_element(self, tag: str, rest: str) -> None:
         if self.open and tag in OPTIONAL_END.get(self.open[-1][0], ()):
@@ -144,12 +173,17 @@ class BlockReader:
         attrs = {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(rest)} if TELLING.search(rest) else {}
         if self.area == -1 or tag in SILENT or "hidden" in attrs:
             return -1
-        names = f"{attrs.get('class', '')} {attrs.get('id', '')}"
-        if self.area == 1 or tag in ASIDE_TAGS or attrs.get("role", "").lower() in ASIDE_ROLES:
-            return 1
-        if tag == "header" and self.area != 2 or tag not in ("html", "body", *MAIN_TAGS) and ASIDE_NAMES.search(names):
-            return 1
-        return 2 if self.area == 2 or tag in MAIN_TAGS or MAIN_NAMES.search(names) else 0
+        names = HAVING.sub("", f"{attrs.get('class', '')} {attrs.get('id', '')}")
+        role = attrs.get("role", "").lower()
+        aside = tag in ASIDE_TAGS or role in ASIDE_ROLES or tag not in ("html", "body") and bool(ASIDE_NAMES.search(names))
+        if tag in MAIN_TAGS and not (aside and self.area in (ASIDE, WRAPPER)):
+            return ARTICLE
+        if self.area == ASIDE:
+            return ASIDE
+        if aside or tag == "header" and self.area != ARTICLE:
+            firm = tag in ASIDE_TAGS - WRAPPER_TAGS or tag == "header" or role in ASIDE_ROLES - WRAPPER_TAGS
+            return ASIDE if firm or self.area == ARTICLE or ASIDE_NAMES.search(WRAPPER_NAMES.sub(" ", names)) else WRAPPER
+        return ARTICLE if self.area == ARTICLE or MAIN_NAMES.search(names) else self.area
 
     def close_element(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -187,10 +221,17 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """A row for each block, laid out as the labelled table without its label."""
+    """A row for each block, laid out as the labelled table without its label.
+    To a block in a wrapper only neighbours in a wrapper count, so that a form
+    beside the article isn't taken for a part of it."""
     own = np.array([(b.words, b.density) for b in blocks], float).reshape(-1, 2)
-    padded = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    return np.hstack([padded[:-2], own, padded[2:], np.array([[b.area] for b in blocks], float).reshape(-1, 1)])
+    area = np.array([b.area for b in blocks], float)
+    outside = np.zeros((1, 2))
+    apart = (area[1:] == WRAPPER) != (area[:-1] == WRAPPER)
+    before, after = np.vstack([outside, own[:-1]]), np.vstack([own[1:], outside])
+    before[1:][apart & (area[1:] == WRAPPER)] = 0
+    after[:-1][apart & (area[:-1] == WRAPPER)] = 0
+    return np.hstack([before, own, after, area[:, None]])
 
 
 def grow(rows: np.ndarray, labels: np.ndarray) -> tuple | float:

@@ -120,6 +120,24 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [html_blocks.main_text(x) for x in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("opening", ["<form>", '<div class="with-sidebar">', '<div class="sidebar">', "<form><article>", '<div class="widget"><main>'])
+def test_an_article_survives_what_wraps_the_page(opening):
+    draw = random.Random(9)
+    title, one, two = words(draw, 5), words(draw, 70), words(draw, 50)
+    page = f"<nav><a href=/>Home</a></nav>{opening}<h1>{title}</h1><p>{one}</p><p>{two}</p>"
+    assert html_blocks.main_text(page) == f"{title} {one} {two}"
+
+
+def test_length_and_neighbours_decide_within_an_area():
+    draw = random.Random(10)
+    one, two = words(draw, 60), words(draw, 45)
+    links = "".join(f"<li><a href={k}>{words(draw, 3)}</a></li>" for k in range(4))
+    assert html_blocks.main_text(f"<main><p>{one}</p><ul>{links}</ul><p>{two}</p></main>") == f"{one} {two}"
+    notice = f"<ul>{links}</ul><div>{words(draw, 11)}</div><ul>{links}</ul>"
+    assert html_blocks.main_text(f"{notice}<div><p>{one}</p><p>{two}</p></div>") == f"{one} {two}"
+    assert html_blocks.main_text(f"<form><p>{words(draw, 3)}</p><p>{words(draw, 2)}</p></form><p>{one}</p>") == one
+
+
 def test_quality_rules_keep_clean_rows_and_all_columns(docs):
     left = quality_rules.keep_good_documents(docs)
     assert left.columns == docs.columns
