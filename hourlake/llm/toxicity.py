@@ -130,12 +130,13 @@ def word_sets(texts: pa.Array) -> pa.Array:
 
 
 def fit_on(labelled: DataFrame, how: Training = Training()) -> ToxicityModel:
-    """A model from rows of (text, toxic).
+    """A model from rows of (doc_id, text, toxic).
 
     Words are counted over all rows by Spark.  The classifiers are fitted on
     about ``max_examples`` rows, of which only the telling words are collected.
+    Rows are drawn by their id, so copies of a text are thinned like all others.
     """
-    rows = labelled.select(word_sets("text").alias("words"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("draw"))
+    rows = labelled.select(word_sets("text").alias("words"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw"))
     n_all, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == n_all:
         return ToxicityModel({}, np.zeros((1, 1)))

@@ -191,6 +191,16 @@ def test_toxic_words_are_learnt_from_positives_alone():
     assert toxicity.fit(clean, [False] * 400).score("x") == 0
 
 
+def test_copies_are_thinned_like_other_training_texts(spark, monkeypatch):
+    draw = random.Random(11)
+    texts = [None if k % 3 == 0 else words(draw, 20) + " vilify" * (k % 3 == 1) for k in range(3000)]
+    rows = spark.createDataFrame([(k, text, int(k % 3 == 1)) for k, text in enumerate(texts)], "doc_id bigint, text string, toxic int")
+    drawn, fit_sets = [], toxicity.fit_sets
+    monkeypatch.setattr(toxicity, "fit_sets", lambda sets, *rest: drawn.extend(sets) or fit_sets(sets, *rest))
+    model = toxicity.fit_on(rows, toxicity.Training(max_examples=300))
+    assert 200 < len(drawn) < 400 and model.score("vilify") > model.score("")
+
+
 def test_language_model_counts_its_training_tokens(docs):
     scores = language_model.score_texts(docs, "doc_id", "text", F.col("doc_id") % 5 == 2).collect()
     assert len(scores) == docs.count()
