@@ -16,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: One hash in so many is retained.
-SCALE = 16
+#: One hash in so many is retained: enough that near copies of a few dozen words share some.
+SCALE = 4
 LOWEST = -(1 << 63)
 
 

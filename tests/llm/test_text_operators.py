@@ -174,6 +174,14 @@ def test_fingerprints_merge_and_estimate(spark):
     assert found[0] > 0.99 and abs(found[1] - 0.25) < 0.08 and found[2] > 0.98 and found[3] == 0
 
 
+def test_short_near_copies_look_alike(spark):
+    draw = random.Random(12)
+    starts = [words(draw, 30) for _ in range(200)]
+    rows = spark.createDataFrame([(f"{start} {words(draw, 10)}", f"{start} {words(draw, 10)}") for start in starts], "a string, b string")
+    alike = rows.select(fingerprints.resemblance(*[fingerprints.fingerprint(F.col(c)) for c in "ab"]).alias("alike"))
+    assert alike.filter("alike = 0").count() <= 3
+
+
 def test_mix_keeps_every_document_within_the_repeat_limit(docs):
     mixed = source_mix.mix_sources(docs, block_tokens=500, max_repeats=2.0)
     counts = mixed.groupBy("doc.doc_id").count().collect()
