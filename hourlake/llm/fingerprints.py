@@ -21,13 +21,13 @@ SCALE = 4
 LOWEST = -(1 << 63)
 
 
-def shingle_hashes(text: Column, separators: str = r"[\x20\t-\r]+") -> Column:
-    """Hashes of all runs of five words of the lower-cased text, in order."""
+def shingle_hashes(text: Column, separators: str = r"[\x20\t-\r]+", length: int = SHINGLE_WORDS) -> Column:
+    """Hashes of all runs of so many words of the lower-cased text, in order."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), separators), lambda w: w != "")
 
     def hashed(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1)))
-        return F.when(F.size(w) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))).otherwise(
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - length + 1, F.lit(1)))
+        return F.when(F.size(w) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, length)))).otherwise(
             F.expr("cast(array() as array<bigint>)")
         )
 

@@ -18,11 +18,13 @@ table gives an empty result.
 from __future__ import annotations
 
 import math
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm.fingerprints import shingle_hashes
+from hourlake.llm.fingerprints import SHINGLE_WORDS, shingle_hashes
 from hourlake.llm.license_texts import LICENSE_TEXTS
 from hourlake.sources.tables import read_table
 
@@ -52,12 +54,22 @@ def find_licenses(
 ) -> DataFrame:
     """One row per document and licence wording found in it: the number of
     the word where the first window with it starts, and the largest share of
-    its shingles found in one window.  ``wordings`` is a short table."""
+    its shingles found in one window.  ``wordings`` is a short table; those of
+    fewer than five words are looked for by shorter shingles."""
+    by_length: dict[int, dict[str, str]] = {}
+    for name, wording in wordings.items():
+        length = min(SHINGLE_WORDS, len(re.findall(r"[^\W_]+", wording)))
+        by_length.setdefault(length, {})[name] = wording
+    return reduce(DataFrame.unionByName, [find_wordings(docs, some, length, doc_id, text, threshold) for length, some in by_length.items()])
+
+
+def find_wordings(docs: DataFrame, wordings: dict[str, str], length: int, doc_id: str, text: str, threshold: float) -> DataFrame:
+    """``find_licenses`` by shingles of so many words."""
     spark = docs.sparkSession
     bands = bands_needed(threshold)
     templates = (
         spark.createDataFrame(sorted(wordings.items()), "license string, wording string")
-        .select("license", F.array_distinct(shingle_hashes(F.col("wording"), BETWEEN_WORDS)).alias("wanted"))
+        .select("license", F.array_distinct(shingle_hashes(F.col("wording"), BETWEEN_WORDS, length)).alias("wanted"))
         .select("license", "wanted", F.size("wanted").alias("m"), minima(F.col("wanted"), bands).alias("lowest"))
     )
     telling = sorted({low["s"] for row in templates.select("lowest").collect() for low in row["lowest"]})
@@ -67,7 +79,7 @@ def find_licenses(
         lambda place: place["shingle"].isin(telling),
     )
     found = (
-        docs.select(F.col(f"`{doc_id}`").alias("doc_id"), shingle_hashes(F.col(f"`{text}`"), BETWEEN_WORDS).alias("shingles"))
+        docs.select(F.col(f"`{doc_id}`").alias("doc_id"), shingle_hashes(F.col(f"`{text}`"), BETWEEN_WORDS, length).alias("shingles"))
         .filter(F.exists("shingles", lambda s: s.isin(telling)))
         .select("doc_id", "shingles", F.explode(places).alias("place"))
         .join(F.broadcast(keys), F.col("place.shingle") == F.col("shingle"))

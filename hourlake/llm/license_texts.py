@@ -30,4 +30,80 @@ LICENSE_TEXTS = {
         " conditions: The above copyright notice and this permission notice shall be included in all copies or"
         " substantial portions of the Software."
     ),
+    "AGPL header": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "LGPL header": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "GPL-2.0 header": (
+        "General Public License as published by the Free Software Foundation; either version 2 of the License"
+    ),
+    "GPL-3.0 text": "GNU General Public License Version 3, 29 June 2007",
+    "GPL-2.0 text": "GNU General Public License Version 2, June 1991",
+    "Apache-2.0 text": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,"
+        " REPRODUCTION, AND DISTRIBUTION"
+    ),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was"
+        " not distributed with this file, You can obtain one at"
+    ),
+    "EPL-2.0 header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"
+    ),
+    "ISC permission": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "Unlicense text": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,"
+        " publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,"
+        " for any purpose, commercial or non-commercial, and by any means."
+    ),
+    "BSL-1.0 permission": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"
+        " and accompanying documentation covered by this license"
+    ),
+    "Zlib permission": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions"
+    ),
+    "BSD licence file": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+}
+
+#: What follows "under the" or "under a" in usual short statements.
+SHORT_NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License", "AGPL-3.0", "AGPLv3 license"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 license"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSD": ["BSD License"],
+    "BSL-1.0": ["Boost Software License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL version 2", "GPLv2 license", "GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL version 3", "GPLv3 license", "GPL-3.0"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
+    "MIT": ["MIT License", "terms of the MIT License", "Expat License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense license", "terms of the Unlicense"],
+    "Zlib": ["zlib License"],
 }
+LICENSE_TEXTS |= {f"{name} statement {k}": f"under the {short}" for name, some in SHORT_NAMES.items() for k, short in enumerate(some, 1)}
+
+#: Creative Commons licences by the words of their names.
+COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for terms, words in COMMONS.items():
+    for version in ("3.0", "4.0"):
+        LICENSE_TEXTS[f"CC-{terms}-{version} name"] = f"Creative Commons {words} {version}"
+        LICENSE_TEXTS[f"CC-{terms}-{version} statement"] = f"under CC {terms} {version}"
+        LICENSE_TEXTS[f"CC-{terms}-{version} address"] = f"creativecommons.org/licenses/{terms.lower()}/{version}"
+LICENSE_TEXTS["CC0-1.0 name"] = "CC0 1.0 Universal Public Domain Dedication"
+LICENSE_TEXTS["CC0-1.0 address"] = "creativecommons.org/publicdomain/zero/1.0"
+
+SPDX = (
+    "0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC"
+    " LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib"
+).split()
+LICENSE_TEXTS |= {f"{name} SPDX": f"SPDX-License-Identifier: {name}" for name in SPDX}

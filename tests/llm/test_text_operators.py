@@ -161,6 +161,20 @@ def test_licences_are_found_in_place(spark):
     assert found >= set(enumerate(LICENSE_TEXTS)) and max(k for k, _ in found) < len(texts)
 
 
+def test_usual_licence_statements_are_known(spark):
+    stated = {
+        "Licensed under the MIT License": "MIT", "SPDX-License-Identifier: ISC": "ISC", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "It is available under the Mozilla Public License 2.0": "MPL-2.0", "shared under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,"
+        " compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,"
+        " commercial or non-commercial, and by any means.": "Unlicense",
+    }
+    draw = random.Random(13)
+    rows = [(k, f"{words(draw, 30)}. {text}. {words(draw, 20)}") for k, text in enumerate(stated)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), LICENSE_TEXTS).collect()
+    assert {(r["doc_id"], r["license"].split()[0]) for r in found} == set(enumerate(stated.values()))
+
+
 def test_fingerprints_merge_and_estimate(spark):
     draw = random.Random(6)
     part, rest = words(draw, 3000), words(draw, 9000)
