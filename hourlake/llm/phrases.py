@@ -15,6 +15,7 @@ gives an empty result.  Texts are read whole, however long.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -36,8 +37,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 TO_LINES = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
 LONGEST = 4
 #: Words that a task summarises at once, and different phrases that it counts before it passes them on.
-CHUNK_WORDS = 2_000_000
-COUNTED = 300_000
+CHUNK_WORDS = 1_000_000
+COUNTED = 500_000
 #: Bytes of text for which one partition of the hashes is made; a summary then takes some tens of MB.
 PART_BYTES = 128 << 20
 FEWEST_PARTS = 64
@@ -60,13 +61,13 @@ def words_of(text: bytes) -> tuple[list[bytes], list[int]]:
     return list(chain.from_iterable(pieces)), list(map(len, pieces))
 
 
-def run_hashes(words: np.ndarray, pieces: np.ndarray, seeds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to the longest: where runs of so many words start
+def run_hashes(words: np.ndarray, pieces: np.ndarray, seeds: np.ndarray, longest: int = LONGEST) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``longest``: where runs of so many words start
     within a piece, and their hashes.  Seeds keep languages apart."""
     left = np.repeat(np.cumsum(pieces), pieces) - np.arange(len(words))  # words to the end of the piece
     at, hashes = np.arange(len(words)), seeds
     found = []
-    for length in range(1, LONGEST + 1):
+    for length in range(1, longest + 1):
         longer = left[at] >= length
         at = at[longer]
         hashes = (hashes[longer] ^ words[at + length - 1]) * np.uint64(0x9E3779B97F4A7C15)
@@ -80,7 +81,7 @@ def readable(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+def chunks(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
     """Hashes of the runs in so many words of a task."""
     words, pieces, seeds, size = [], [], [], 0
     for batch in batches:
@@ -91,10 +92,10 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray,
             seeds.append(np.full(len(found), xxhash.xxh3_64_intdigest(lang), np.uint64))
             size += len(found)
             if size >= CHUNK_WORDS:
-                yield run_hashes(*map(np.concatenate, (words, pieces, seeds)))
+                yield run_hashes(*map(np.concatenate, (words, pieces, seeds)), longest)
                 words, pieces, seeds, size = [], [], [], 0
     if size:
-        yield run_hashes(*map(np.concatenate, (words, pieces, seeds)))
+        yield run_hashes(*map(np.concatenate, (words, pieces, seeds)), longest)
 
 
 class Summary:
@@ -143,7 +144,7 @@ def frequent_runs(texts: DataFrame, lengths: range, threshold: int, parts: int,
     part_bits = np.uint64(parts.bit_length() - 1)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in chunks(batches):
+        for runs in chunks(batches, lengths[-1]):
             if known.value:
                 linked = np.zeros(len(runs[0][0]) + LONGEST, bool)
                 linked[runs[1][0][known.value.has(runs[1][1])]] = True
@@ -179,18 +180,27 @@ def frequent_runs(texts: DataFrame, lengths: range, threshold: int, parts: int,
     return BitTable.of(summaries.mapInArrow(merge, "hash bigint"), F.col("hash"))
 
 
-def count_runs(texts: DataFrame, known: BitTable) -> DataFrame:
+def count_runs(texts: DataFrame, known: BitTable, parts: int) -> DataFrame:
     """Rows (lang, phrase, size, n): occurrences of all runs in the table, and
-    those of all words of a language under a null phrase."""
+    those of all words of a language under an empty phrase.
+
+    Tasks pass on their counts in sorted lists, one for each language and
+    partition, which take far less room than a row for each phrase.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
-    def rows(counts: dict[str, Counter]) -> pa.RecordBatch:
-        langs = [lang for lang, found in counts.items() for _ in found]
-        phrases = pa.array([phrase for found in counts.values() for phrase in found], pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), phrases, pa.array([n for found in counts.values() for n in found.values()], pa.int64())],
-            names=["lang", "phrase", "n"],
-        )
+    def lists(counts: dict[str, Counter]) -> pa.RecordBatch:
+        rows = []
+        for lang, found in counts.items():
+            of_part: dict[int, list[bytes]] = defaultdict(list)
+            for phrase in found:
+                of_part[zlib.crc32(phrase) % parts].append(phrase)
+            for part, phrases in of_part.items():
+                phrases.sort()
+                rows.append((part, lang, b"\n".join(phrases), np.fromiter(map(found.__getitem__, phrases), np.int64).tobytes()))
+        kinds = {"part": pa.int64(), "lang": pa.string(), "phrases": pa.binary(), "counts": pa.binary()}
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], names=list(kinds))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
@@ -202,17 +212,28 @@ def count_runs(texts: DataFrame, known: BitTable) -> DataFrame:
                 seeds = np.full(len(words), xxhash.xxh3_64_intdigest(lang), np.uint64)
                 runs = run_hashes(hash_words(words).view(np.uint64), np.array(pieces), seeds)
                 found = counts[lang]
-                found[None] += len(words)
+                found[b""] += len(words)
                 for length, (at, hashes) in enumerate(runs, 1):
                     starts = at[shared.value.has(hashes)].tolist()
                     found.update([b" ".join(words[k : k + length]) for k in starts] if length > 1 else [words[k] for k in starts])
                 if sum(map(len, counts.values())) > COUNTED:
-                    yield rows(counts)
+                    yield lists(counts)
                     counts.clear()
-        yield rows(counts)
+        yield lists(counts)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for batch in batches:
+            for lang, phrases, n in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                found = counts[lang]
+                for phrase, more in zip(phrases.as_py().split(b"\n"), np.frombuffer(n.as_py(), np.int64).tolist()):
+                    found[phrase] += more
+        for lang, found in counts.items():
+            phrases = pa.array(list(found), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), phrases, pa.array(list(found.values()))], names=["lang", "phrase", "n"])
 
-    found = texts.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return found.withColumn("size", F.size(F.split("phrase", " ")))
+    packed = texts.mapInArrow(count, "part bigint, lang string, phrases binary, counts binary").repartition(parts, "part")
+    return packed.mapInArrow(add, "lang string, phrase string, n bigint").withColumn("size", F.size(F.split("phrase", " ")))
 
 
 def without_covered(phrases: DataFrame, percent: int) -> DataFrame:
@@ -259,14 +280,14 @@ def find_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFra
     parts = 1 << (max(FEWEST_PARTS, size // PART_BYTES) - 1).bit_length()
     short = frequent_runs(texts, range(1, 3), rules.min_count, parts)
     known = short | frequent_runs(texts, range(3, LONGEST + 1), rules.min_count, parts, short)
-    counts = kept(count_runs(texts, known).filter((F.col("n") >= rules.min_count) | F.col("phrase").isNull()))
+    counts = kept(count_runs(texts, known, parts).filter((F.col("n") >= rules.min_count) | (F.col("phrase") == "")))
     found = scored(without_covered(counts.filter("size > 1"), rules.covered_percent), counts)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # A language's best are among the best of its slices, so no task sorts a whole language.
     slices = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
     best = found.withColumn("rank", F.row_number().over(slices)).filter(F.col("rank") <= rules.top)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).filter(F.col("rank") <= rules.top)
-    totals = counts.filter("phrase is null").select("lang", "n")
+    totals = counts.filter("phrase = ''").select("lang", "n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
