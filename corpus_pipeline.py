@@ -2,6 +2,12 @@
 
 Each stage takes the documents that the one before it left, and its result is
 written and read again, so a lost executor costs part of one stage at most.
+
+Defined results for odd input: documents whose text is null, empty or blank go
+in the first stage; repeated rows are near copies of each other, so one stays;
+a null source is a source of its own; texts are worked on whole, however long;
+further columns, whatever their names, are passed on; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations

@@ -23,8 +23,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Cuts a text only where the split pattern cuts too, at the edges of white space.
 CHUNKS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
-#: Encoded chunks that a process remembers before it starts anew, and the length up to which they are worth it.
+#: What a process remembers: encoded chunks, last tokens of prefixes, and pairs of tokens that were compared.
 REMEMBERED = 500_000
+KNOWN_PREFIXES = 50_000
+KNOWN_PAIRS = 200_000
+#: The length up to which a chunk is worth remembering.
 SHORT = 48
 ENDLESS = 1 << 62
 
@@ -87,6 +90,8 @@ class Vocabulary:
                 pair = last[start - 1] << 32 | token
                 fits = apart.get(pair)
                 if fits is None:
+                    if len(apart) >= KNOWN_PAIRS:
+                        apart.clear()
                     fits = apart[pair] = self._stay_apart(last[start - 1], token, ENDLESS)
                 if fits:
                     return token
@@ -164,7 +169,7 @@ class _Prefixes(dict):
         return self.get(self.piece[: k + 1])
 
     def encode(self, vocabulary: Vocabulary, piece: bytes) -> list[int]:
-        if len(self) >= 2 * REMEMBERED:
+        if len(self) >= KNOWN_PREFIXES:
             self.clear()
         self.piece, known = piece, len(piece)
         while known and piece[:known] not in self:

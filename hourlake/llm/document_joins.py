@@ -229,7 +229,8 @@ def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """The documents without those that are similar to one of a lower id's class."""
     found = classes_and_links(*join_documents(docs, doc_id, text))
     copies = sized(found.filter("id <> class_id").select(F.col("id").alias("copy_id")))
-    return docs.join(copies, F.col(f"`{doc_id}`") == F.col("copy_id"), "left_anti")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return whole.join(copies, F.col("doc")[doc_id] == F.col("copy_id"), "left_anti").select("doc.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

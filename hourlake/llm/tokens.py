@@ -53,9 +53,13 @@ def decoded(spark: SparkSession, ids: Column, ranks: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
-    """The documents with their ids in place of the text column."""
-    ids = encoded(docs.sparkSession, F.col(f"`{text}`"), ranks).alias("ids")
-    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, "ids")], ids)
+    """The documents with their ids in place of the text column: as ``ids``, or
+    with underscores behind it if the documents have such a column already."""
+    others = [c for c in docs.columns if c != text]
+    name = "ids"
+    while name in others:
+        name += "_"
+    return docs.select(*[F.col(f"`{c}`") for c in others], encoded(docs.sparkSession, F.col(f"`{text}`"), ranks).alias(name))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
