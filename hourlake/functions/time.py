@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # offset (a date alone, such as 2024-01-15, carries no zone).
 _HAS_OFFSET = r"(?i)[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?\s*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
+# Text without a date would be read as a time of the current day.
+_HAS_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+
 # Offset appended to zone-less text read as UTC, and as study-area wall time.
 UTC_NAIVE_OFFSET = "Z"
 LOCAL_NAIVE_OFFSET = "+07:00"
@@ -28,11 +31,11 @@ def parse_instant(text: Column, naive_offset: str = "Z") -> Column:
 
     Text with ``Z`` or an offset keeps its instant.  Text without one is read
     as wall-clock time at ``naive_offset`` (``"Z"`` for UTC, ``"+07:00"``
-    for local time in the study area).
+    for local time in the study area).  A time of day alone is no instant.
     """
     trimmed = F.trim(text)
     with_zone = F.when(trimmed.rlike(_HAS_OFFSET), trimmed).otherwise(F.concat(trimmed, F.lit(naive_offset)))
-    return with_zone.try_cast("timestamp")
+    return F.when(trimmed.rlike(_HAS_DATE), with_zone.try_cast("timestamp"))
 
 
 def offset_micros(hours: int) -> int:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourlake.functions.time import plus_days, utc_midnight
+from hourlake.operators.planning import range_plan
 from hourlake.plans.serving import serving_copy
+from hourlake.schemas import AIR_VARIABLES, WEATHER_MEASURES
 from hourlake.session import fresh_path
+from hourlake.sources import feeds
 from hourlake.sources import pages as pg
 from hourlake.sources import payloads as pl
 from hourlake.sources.tables import read_table
@@ -14,6 +19,9 @@ from hourlake.streaming import realtime as rt
 # Look-back of the last-write-wins loader, in days before the fetch day.
 UPSERT_LOOK_BACK_DAYS = 5
 
+# Days before today that a poll asks for.
+POLL_PAST_DAYS = 7
+
 
 def _payloads(spark, data_dir):
     return read_table(spark, data_dir, "hourly_payloads")
@@ -34,6 +42,23 @@ def payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.payload_errors(_payloads(spark, data_dir))
 
 
+def poll_feeds_fetch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ask both feeds again for every catalogued station of each landed poll,
+    answered from the landed payloads; land the answers in the folder ``out``
+    and return the log of requests.
+
+    For live feeds give :func:`hourlake.sources.feeds.fetch` an
+    ``HttpTransport`` and the requests of ``planning.poll_plan``.
+    """
+    landed = _payloads(spark, data_dir)
+    polled = landed.groupBy("batch_seq", "location_id").agg(F.min("fetched_at").alias("asked_at"))
+    stations = read_table(spark, data_dir, "stations").select("location_id", "lat", "lon").join(polled, "location_id")
+    today = utc_midnight(F.col("asked_at"))
+    requests = range_plan(stations, plus_days(today, -POLL_PAST_DAYS), plus_days(today, 1))
+    fetched = feeds.fetch(feeds.with_stored_answers(requests, landed), feeds.stored_answer, pause_s=0)
+    return feeds.request_log(feeds.land(fetched, out or fresh_path(spark, "poll")))
+
+
 def merge_partial_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds of each poll and station joined on the hour."""
     unique = pl.distinct_payloads(_payloads(spark, data_dir))
@@ -92,12 +117,6 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Result SQL (DuckDB dialect, tables as views) stating what the jobs return.
 
-_WEATHER_VARIABLES = [
-    "temperature_2m", "relative_humidity_2m", "precipitation", "rain", "wind_speed_10m", "wind_direction_10m",
-    "pressure_msl", "boundary_layer_height",
-]
-_AIR_VARIABLES = ["pm10", "pm2_5", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"]
-
 _DISTINCT_PAYLOADS_SQL = """
 SELECT *, CASE WHEN time_end > time_start AND interval_s > 0
                THEN ceil((time_end - time_start) / interval_s)::BIGINT ELSE 0 END AS g
@@ -117,13 +136,23 @@ FROM (SELECT *, unnest(range(g)) AS i FROM ({_DISTINCT_PAYLOADS_SQL}) WHERE feed
 """
 
 
-WEATHER_PAYLOAD_UNPACK_SQL = _unpack_sql("weather", _WEATHER_VARIABLES, "")
-AIR_QUALITY_PAYLOAD_UNPACK_SQL = _unpack_sql("air_quality", _AIR_VARIABLES, "_cams")
+WEATHER_PAYLOAD_UNPACK_SQL = _unpack_sql("weather", WEATHER_MEASURES, "")
+AIR_QUALITY_PAYLOAD_UNPACK_SQL = _unpack_sql("air_quality", AIR_VARIABLES, "_cams")
+
+POLL_FEEDS_FETCH_SQL = f"""
+WITH answers AS ({_DISTINCT_PAYLOADS_SQL}),
+requests AS (SELECT DISTINCT p.batch_seq, s.location_id, f.feed, s.lat, s.lon
+             FROM stations s JOIN hourly_payloads p USING (location_id), (VALUES ('weather'), ('air_quality')) f(feed))
+SELECT r.batch_seq, r.location_id, r.feed, r.lat, r.lon, a.status, CASE WHEN a.status = 200 THEN a.g ELSE 0 END AS hours,
+       CASE WHEN a.status = 200 THEN coalesce(list_sum(list_transform(a.series, lambda s:
+         len(list_filter(s[1:a.g], lambda x: x IS NOT NULL AND NOT isnan(x))))), 0)::BIGINT ELSE 0 END AS value_count
+FROM requests r LEFT JOIN answers a USING (batch_seq, location_id, feed)
+"""
 
 MERGE_PARTIAL_FEEDS_SQL = f"""
 SELECT coalesce(w.batch_seq, a.batch_seq) AS batch_seq, coalesce(w.location_id, a.location_id) AS location_id,
        coalesce(w.datetime, a.datetime) AS datetime, coalesce(w.lat, a.lat) AS lat, coalesce(w.lon, a.lon) AS lon,
-       {", ".join("w." + v for v in _WEATHER_VARIABLES)}, {", ".join("a." + v + "_cams" for v in _AIR_VARIABLES)}
+       {", ".join("w." + v for v in WEATHER_MEASURES)}, {", ".join("a." + v + "_cams" for v in AIR_VARIABLES)}
 FROM ({WEATHER_PAYLOAD_UNPACK_SQL}) w FULL JOIN ({AIR_QUALITY_PAYLOAD_UNPACK_SQL}) a
   ON w.batch_seq = a.batch_seq AND w.location_id = a.location_id AND w.datetime = a.datetime
 """
@@ -148,14 +177,14 @@ WHERE issue IS NOT NULL
 
 def _stream_merge_sql(hour_window: str, last: bool) -> str:
     order = "r.arrival DESC, u.batch_seq DESC" if last else "r.arrival, u.batch_seq"
-    measures = _WEATHER_VARIABLES + [v + "_cams" for v in _AIR_VARIABLES]
+    measures = WEATHER_MEASURES + [v + "_cams" for v in AIR_VARIABLES]
     as_float = ", ".join(f"{m}::FLOAT AS {m}" for m in measures)
     units = f"""
 SELECT coalesce(w.batch_seq, a.batch_seq) AS batch_seq, coalesce(w.location_id, a.location_id) AS location_id,
        coalesce(w.datetime, a.datetime) AS datetime, coalesce(w.lat, a.lat) AS lat, coalesce(w.lon, a.lon) AS lon,
-       {", ".join("w." + v for v in _WEATHER_VARIABLES)}, {", ".join("a." + v + "_cams" for v in _AIR_VARIABLES)}
-FROM (SELECT * FROM ({_unpack_sql("weather", _WEATHER_VARIABLES, "", ", fetched_at")}) WHERE {hour_window}) w
-FULL JOIN (SELECT * FROM ({_unpack_sql("air_quality", _AIR_VARIABLES, "_cams", ", fetched_at")}) WHERE {hour_window}) a
+       {", ".join("w." + v for v in WEATHER_MEASURES)}, {", ".join("a." + v + "_cams" for v in AIR_VARIABLES)}
+FROM (SELECT * FROM ({_unpack_sql("weather", WEATHER_MEASURES, "", ", fetched_at")}) WHERE {hour_window}) w
+FULL JOIN (SELECT * FROM ({_unpack_sql("air_quality", AIR_VARIABLES, "_cams", ", fetched_at")}) WHERE {hour_window}) a
   ON w.batch_seq = a.batch_seq AND w.location_id = a.location_id AND w.datetime = a.datetime
 """
     chosen = f"""

@@ -85,3 +85,9 @@ def test_parsing_does_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
     assert results[0][0] == results[0][1]
+
+
+def test_text_without_a_date_is_no_instant(spark):
+    texts = ["10:00:00", "12:00:00+07:00", "T10:00:00Z", "2024-01-15T10:00:00Z", "2024-01-15 10:00:00"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant(F.col("t"))).collect()]
+    assert found[:3] == [None] * 3 and None not in found[3:]
