@@ -1,26 +1,26 @@
 """Nearest weather stations for catalogued stations.
 
 Distance is the haversine great-circle distance.  Instead of comparing every
-station with every candidate, both sides are placed on a latitude/longitude
-grid whose cells are as tall as the search radius; each station looks only
-at the cells its radius can reach, so the work is an equi-join on cell ids
-and grows with the number of true neighbours, not with the product of the
-two tables.  Searches without a distance limit widen the radius in rounds
-for the stations still unmatched.
+station with every candidate, both sides are placed on latitude/longitude
+grids, so the work is an equi-join on cell ids.
+
+For all neighbours within a radius the cells are as tall as the radius, and
+the work grows with the number of neighbours found.  For the nearest one, each
+station uses cells as small as the candidates around it allow: where many lie
+close together it looks only at the few next to it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km
-from hourlake.session import work_root
+from hourlake.functions.geo import KM_PER_DEGREE, haversine_km
 
-# Half the Earth's circumference: no two points are farther apart.
-MAX_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
+# The finest grid of the search for the nearest: its cells are some 40 metres wide.
+FINEST_LEVEL = 20
 
 
 def _cells(radius_km: float) -> tuple[float, int, int]:
@@ -65,44 +65,61 @@ def pairs_within(points: DataFrame, candidates: DataFrame, radius_km: float) ->
     )
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    best = F.min(F.struct("distance_km", "cid")).alias("b")
-    return pairs.groupBy("pid").agg(best).select("pid", F.col("b.cid").alias("cid"), F.col("b.distance_km").alias("distance_km"))
+def _cells_at(lat: str, lon: str, level: Column) -> dict[str, Column]:
+    """The cell of a place on the grid whose cells are 360 / 2**level degrees wide."""
+    size = F.lit(360.0) / F.pow(F.lit(2.0), level)
+    around = F.pow(F.lit(2.0), level).cast("long")
+    return {
+        "lat_cell": F.floor((F.col(lat) + 90.0) / size),
+        "lon_cell": F.pmod(F.floor((F.col(lon) + 180.0) / size), around),
+    }
 
 
-def nearest_within(points: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:
-    """Closest candidate per point if one lies within ``radius_km`` (ties:
-    smaller candidate id); points without one get no row."""
-    return _closest(pairs_within(points, candidates, radius_km))
+def nearby_pairs(points: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs (pid, cid, distance_km) among which each point has its nearest candidate.
 
+    One candidate from each cell that a point lies in, on grids from coarse to
+    fine, gives a distance within which the nearest must be.  The point then
+    meets the candidates in the cells around it, on the finest grid whose
+    cells are as wide as that distance.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))).alias("level")
+    places = candidates.groupBy("clat", "clon").agg(F.min("cid").alias("cid"))  # of equal places the smallest id counts
+    placed = places.select("*", levels).withColumns(_cells_at("clat", "clon", F.col("level")))
+    cell = ["level", "lat_cell", "lon_cell"]
+    one_each = placed.groupBy(*cell).agg(F.min(F.struct("clat", "clon")).alias("one"))
+    distance = haversine_km(F.col("plat"), F.col("plon"), F.col("one.clat"), F.col("one.clon"))
+    bound = (
+        points.select("pid", "plat", "plon", levels).withColumns(_cells_at("plat", "plon", F.col("level")))
+        .join(one_each, cell)
+        .groupBy("pid", "plat", "plon")
+        .agg((F.min(distance) * 1.000001 + 0.000001).alias("within_km"))
+    )
+    # Towards the poles a distance spans more degrees of longitude.
+    widest = F.abs("plat") + F.col("within_km") / KM_PER_DEGREE
+    cells_round = F.lit(360.0 * KM_PER_DEGREE) * F.cos(F.radians(widest)) / F.col("within_km")
+    level = F.when((widest >= 90.0) | (cells_round < 1), 0).otherwise(F.least(F.floor(F.log2(cells_round)), F.lit(FINEST_LEVEL)))
+    around = F.pow(F.lit(2.0), F.col("level")).cast("long")
+    near = F.array(*map(F.lit, (-1, 0, 1)))
+    probe = (
+        bound.withColumn("level", level.cast("int")).withColumns(_cells_at("plat", "plon", F.col("level")))
+        .withColumn("lon_cell", F.explode(F.array_distinct(F.transform(near, lambda d: F.pmod(F.col("lon_cell") + d, around)))))
+        .withColumn("lat_cell", F.explode(F.transform(near, lambda d: F.col("lat_cell") + d)))
+    )
+    return probe.join(placed, cell).select(
+        "pid", "cid", haversine_km(F.col("plat"), F.col("plon"), F.col("clat"), F.col("clon")).alias("distance_km")
+    )
 
-def nearest_any(points: DataFrame, candidates: DataFrame, first_radius_km: float = 50.0, growth: float = 4.0) -> DataFrame:
-    """Closest candidate per point with no distance limit.
 
-    Round r searches radius ``first_radius_km * growth**r`` for the points
-    not yet matched; a match found within the searched radius is the true
-    nearest, because every candidate inside it was compared.  The last round
-    covers the whole sphere.  The small set of unmatched points is
-    checkpointed between rounds so lineage stays short.
-    """
-    work_root(points.sparkSession)  # names the checkpoint folder where none is set
-    results = []
-    remaining = points
-    radius = first_radius_km
-    while True:
-        last = radius >= MAX_DISTANCE_KM
-        found = nearest_within(remaining, candidates, min(radius, MAX_DISTANCE_KM + 1.0))
-        results.append(found)
-        if last:
-            break
-        remaining = remaining.join(found.select("pid"), "pid", "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-        radius *= growth
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return out
+def nearest_any(points: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Closest candidate per point with no distance limit (ties: smaller candidate id)."""
+    best = nearby_pairs(points, candidates).groupBy("pid").agg(F.min(F.struct("distance_km", "cid")).alias("b"))
+    return best.select("pid", F.col("b.cid").alias("cid"), F.col("b.distance_km").alias("distance_km"))
+
+
+def nearest_within(points: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:
+    """Closest candidate per point if it lies within ``radius_km``; points without one get no row."""
+    return nearest_any(points, candidates).where(F.col("distance_km") <= radius_km)
 
 
 def ranked_within(points: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:

@@ -92,3 +92,16 @@ def quality_report(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
         "last_time",
         (F.col("row_count") - F.col("_keys")).alias("duplicate_keys"),
     )
+
+
+def print_report(name: str, df: DataFrame) -> None:
+    """Print the quality report of a table, as the jobs do around each load."""
+    rows = quality_report(df).collect()  # one row per column
+    if rows:
+        head = rows[0]
+        print(
+            f"{name}: {head['row_count']} rows, {head['column_count']} columns, {head['station_count']} stations, "
+            f"{head['first_time']} to {head['last_time']}, {head['duplicate_keys']} surplus duplicate keys"
+        )
+    missing = {r["column_name"]: r["missing_pct"] for r in rows if r["missing_pct"]}
+    print(f"{name}: missing percent {missing}")

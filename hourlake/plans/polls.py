@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.time import plus_days, utc_midnight
 from hourlake.operators.planning import range_plan
+from hourlake.operators.quality import print_report
 from hourlake.plans.serving import serving_copy
 from hourlake.schemas import AIR_VARIABLES, WEATHER_MEASURES
 from hourlake.session import fresh_path
@@ -85,7 +86,9 @@ def realtime_insert_stream(spark: SparkSession, data_dir: str, table_name: str =
     """Stream landed payloads into the serving table, first write wins."""
     table = serving_copy(spark, data_dir, table_name)
     run = fresh_path(spark, "insert-stream")
+    print_report("before insert stream", table.read())
     rt.run_insert_stream(_payload_source(spark, data_dir), table, f"{run}/checkpoint", f"{run}/errors")
+    print_report("after insert stream", table.read())
     return table.read()
 
 
@@ -93,9 +96,11 @@ def realtime_upsert_stream(spark: SparkSession, data_dir: str, table_name: str =
     """Stream landed payloads into the serving table, last write wins."""
     table = serving_copy(spark, data_dir, table_name)
     run = fresh_path(spark, "upsert-stream")
+    print_report("before upsert stream", table.read())
     rt.run_upsert_stream(
         _payload_source(spark, data_dir), table, f"{run}/checkpoint", f"{run}/errors", UPSERT_LOOK_BACK_DAYS
     )
+    print_report("after upsert stream", table.read())
     return table.read()
 
 

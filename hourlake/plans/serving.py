@@ -16,7 +16,7 @@ from hourlake.operators import serving as sv
 from hourlake.operators.forecast import forecast_day_ahead, forecast_errors
 from hourlake.operators.gaps import feed_gaps
 from hourlake.operators.quality import duplicate_count as count_duplicates
-from hourlake.operators.quality import quality_report
+from hourlake.operators.quality import print_report, quality_report
 from hourlake.schemas import SERVING_COLUMNS
 from hourlake.session import fresh_path
 from hourlake.sinks.files import export_csv, read_export_lines
@@ -130,31 +130,25 @@ def serving_copy(spark: SparkSession, data_dir: str, name: str) -> ServingTable:
     return table
 
 
-def _report(label: str, df: DataFrame) -> None:
-    head = quality_report(df).first()
-    if head:
-        print(f"{label}: {head['row_count']} rows, {head['station_count']} stations, {head['duplicate_keys']} surplus keys")
-
-
 def insert_if_absent(spark: SparkSession, data_dir: str, table_name: str = "serving_first_wins") -> DataFrame:
     """Merge the staged batches with first write wins; return the table."""
     table = serving_copy(spark, data_dir, table_name)
-    _report("before insert", table.read())
+    print_report("before insert", table.read())
     inserted = table.insert_if_absent(_batches(spark, data_dir))
     print(f"insert_if_absent: {inserted} rows inserted")
     after = table.read()
-    _report("after insert", after)
+    print_report("after insert", after)
     return after
 
 
 def upsert_keep_last(spark: SparkSession, data_dir: str, table_name: str = "serving_last_wins") -> DataFrame:
     """Merge the staged batches with last write wins; return the table."""
     table = serving_copy(spark, data_dir, table_name)
-    _report("before upsert", table.read())
+    print_report("before upsert", table.read())
     added = table.upsert_keep_last(_batches(spark, data_dir))
     print(f"upsert_keep_last: {added} net rows added")
     after = table.read()
-    _report("after upsert", after)
+    print_report("after upsert", after)
     return after
 
 

@@ -67,6 +67,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in files.listStatus(place)] if files.exists(place) else []
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made itself in this run."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

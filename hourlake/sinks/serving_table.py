@@ -1,14 +1,14 @@
 """The keyed serving table: one row per station and hour.
 
-Stored as Parquet partitioned by UTC month (``yyyy-MM``) and registered in
-the session catalog.  Spark does not enforce keys on file tables, so the
-table's promises (non-NULL keys, a unique KEY) are declared in its
-properties and enforced here on every write.
+Readers see a view in the session catalog.  Behind it stands a Parquet table
+partitioned by UTC month (``yyyy-MM``).  Spark does not enforce keys on file
+tables, so the table's promises (non-NULL keys, a unique KEY) are declared in
+its properties and enforced here on every write.
 
-Every write goes to a folder of its own, ``write=<id>/month=<yyyy-MM>``.  Its
-keys are checked there, and one change of a table property then points the
-touched months at it.  A run that stops anywhere leaves the old table or the
-new one, never a part of both.
+Every write makes a new table: the months it wrote, plus the others as
+partitions at the places where they already lie.  Replacing the view then
+switches readers in one step, so a run that stops anywhere leaves the old
+table or the new one, never a part of both.
 
 * ``load`` (backfill) replaces all months.
 * ``insert_if_absent`` (first write wins) adds only KEYs not yet stored;
@@ -34,7 +34,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourlake.functions.time import utc_month_text
 from hourlake.operators.batches import drop_future, pick_by_arrival
@@ -42,17 +41,12 @@ from hourlake.schemas import KEY, SERVING_SCHEMA
 from hourlake.session import remove_folder
 
 MONTH = "month"
-WRITE = "write"
 
 #: When the poll of a streamed row landed; NULL for all other rows.
 ARRIVAL = "arrival"
 
-#: Table property that says which write holds each month.
-MONTH_WRITES = "month_writes"
-
-STORED_SCHEMA = T.StructType(
-    [*SERVING_SCHEMA.fields, T.StructField(ARRIVAL, T.TimestampType()), T.StructField(MONTH, T.StringType()), T.StructField(WRITE, T.StringType())]
-)
+#: Property of the view that names the table behind it.
+ROWS_IN = "rows_in"
 
 # Table comment of the serving table.
 SERVING_COMMENT = "Hourly weather and modelled air quality per station; key (location_id, datetime)"
@@ -87,37 +81,34 @@ def _sql_type(dtype) -> str:
 
 @dataclass
 class ServingTable:
-    """Handle on the serving table: a catalog name and a storage folder."""
+    """Handle on the serving table: the view's name and a storage folder."""
 
     spark: SparkSession
     name: str
     root: str
+    column_order: list[str] = field(default_factory=lambda: list(SERVING_SCHEMA.names))
     _made: set[str] = field(default_factory=set, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str, column_order: list[str] | None = None) -> "ServingTable":
         """Drop any previous table of that name and create it empty."""
-        fields = {f.name: f for f in SERVING_SCHEMA.fields}
-        order = column_order or list(fields)
-        cols = ", ".join(
-            f"{c} {_sql_type(fields[c].dataType)}{'' if fields[c].nullable else ' NOT NULL'}" for c in order
-        )
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({cols}, {MONTH} STRING) USING parquet PARTITIONED BY ({MONTH}) "
-            f"LOCATION '{root}' COMMENT '{SERVING_COMMENT}' "
-            f"TBLPROPERTIES ('key' = 'location_id,datetime', 'not_null' = 'location_id,datetime')"
-        )
-        return cls(spark, name, root)
+        table = cls(spark, name, root, column_order or list(SERVING_SCHEMA.names))
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE IF EXISTS {table._behind()}")
+            spark.sql(f"DROP VIEW {name}")
+        table._publish(uuid.uuid4().hex[:12], {})
+        return table
+
+    def _behind(self) -> str:
+        """The table that holds the rows now."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())[ROWS_IN]
 
     def describe(self) -> DataFrame:
         """One row per column in table order: position, name, type, nullable."""
-        props = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        not_null = set(props.get("not_null", "").split(","))
-        schema = self.spark.table(self.name).schema
+        props = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._behind()}").collect())
         rows = [
-            (i + 1, f.name, f.dataType.simpleString(), f.name not in not_null)
-            for i, f in enumerate(f for f in schema.fields if f.name != MONTH)
+            (at, f.name, f.dataType.simpleString(), f.name not in props["not_null"].split(","))
+            for at, f in enumerate(self.spark.table(self.name).schema.fields, 1)
         ]
         return self.spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
 
@@ -126,75 +117,80 @@ class ServingTable:
         return rows[0]["data_type"] if rows else ""
 
     def month_folders(self) -> dict[str, str]:
-        """The folder that holds each stored month."""
-        props = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        writes = dict(entry.split(":") for entry in props.get(MONTH_WRITES, "").split())
-        return {month: self._folder(write, month) for month, write in writes.items()}
+        """The folder that holds each stored month; local ones as plain paths."""
+        return {month: place.removeprefix("file:") for month, place in self._places().items()}
 
-    def _folder(self, write: str, month: str) -> str:
-        return f"{self.root}/{WRITE}={write}/{MONTH}={month}"
+    def _places(self) -> dict[str, str]:
+        table = self._behind()
+        months = [r[0].split("=")[1] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+        about = {month: self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({MONTH} = '{month}')") for month in months}
+        return {month: rows.where("col_name = 'Location'").first()["data_type"] for month, rows in about.items()}
 
-    def _stored(self, months: list[str] | None = None) -> DataFrame:
-        folders = self.month_folders()
-        paths = [path for month, path in folders.items() if months is None or month in months]
-        if not paths:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.root).parquet(*paths)
+    def _stored(self, months: list[str]) -> DataFrame:
+        return self.spark.table(self._behind()).where(F.col(MONTH).isin(months))
 
     def read(self) -> DataFrame:
         """The stored rows in serving-table column order."""
-        return self._stored().select(*[f.name for f in SERVING_SCHEMA.fields])
+        return self.spark.table(self.name).select(*SERVING_SCHEMA.names)
 
-    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write rows to a new folder; return its id and months.
+    def _stage(self, rows: DataFrame) -> str:
+        """Write rows to a new folder and return its id.
 
         A NULL key or a repeated KEY raises :class:`KeyViolation`, and the
         folder is removed.
         """
         write = uuid.uuid4().hex[:12]
-        path = f"{self.root}/{WRITE}={write}"
+        path = self._folder(write)
         self._made.add(write)
         rows.sortWithinPartitions(MONTH, *KEY).write.partitionBy(MONTH).parquet(path)
-        staged = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.root).parquet(path)
-        problems = key_problems(staged).first()
+        problems = key_problems(self.spark.read.schema(SERVING_SCHEMA).parquet(path)).first()
         if problems["null_keys"] or problems["repeated_keys"]:
             remove_folder(self.spark, path)
             raise KeyViolation(
                 f"write to {self.name} rejected: {problems['null_keys']} rows with NULL keys, "
                 f"{problems['repeated_keys']} repeated keys; the table was left unchanged"
             )
-        return write, sorted(r[MONTH] for r in staged.select(MONTH).distinct().collect())
-
-    def _switch(self, write: str, months: list[str], keep_others: bool) -> None:
-        """Point months at a write in one step, then drop what it replaced."""
-        before = self.month_folders()
-        after = {month: path for month, path in before.items() if keep_others} | {m: self._folder(write, m) for m in months}
-        entries = " ".join(f"{m}:{path.rsplit('/', 2)[1].split('=')[1]}" for m, path in sorted(after.items()))
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{MONTH_WRITES}' = '{entries}')")
-        self._show_in_catalog(before, after)
-        for path in set(before.values()) - set(after.values()):
-            if path.rsplit("/", 2)[1].split("=")[1] in self._made:
-                remove_folder(self.spark, path)
-
-    def _show_in_catalog(self, before: dict[str, str], after: dict[str, str]) -> None:
-        """Let readers of the table's name see the months where they now are."""
-        new = [f"PARTITION ({MONTH} = '{m}') LOCATION '{path}'" for m, path in after.items() if m not in before]
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(new)}")
-        for month, path in before.items():
-            if month not in after:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({MONTH} = '{month}')")
-            elif after[month] != path:
-                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({MONTH} = '{month}') SET LOCATION '{after[month]}'")
-        self.spark.catalog.refreshTable(self.name)
+        return write
+
+    def _folder(self, write: str) -> str:
+        return f"{self.root}/write={write}"
+
+    def _publish(self, write: str, others: dict[str, str]) -> None:
+        """Show readers the months in a write's folder and ``others``, months by their folders."""
+        fields = {f.name: f for f in SERVING_SCHEMA.fields}
+        columns = ", ".join(f"{c} {_sql_type(fields[c].dataType)}{'' if fields[c].nullable else ' NOT NULL'}" for c in self.column_order)
+        table = f"{self.name}_{write}"
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}, {ARRIVAL} TIMESTAMP, {MONTH} STRING) USING parquet PARTITIONED BY ({MONTH}) "
+            f"LOCATION '{self._folder(write)}' TBLPROPERTIES ('key' = 'location_id,datetime', 'not_null' = 'location_id,datetime')"
+        )
+        if write in self._made:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        if others:
+            places = " ".join(f"PARTITION ({MONTH} = '{month}') LOCATION '{path}'" for month, path in others.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD {places}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{SERVING_COMMENT}' TBLPROPERTIES ('{ROWS_IN}' = '{table}') "
+            f"AS SELECT {', '.join(self.column_order)} FROM {table}"
+        )
+
+    def _switch(self, write: str, keep_others: bool) -> None:
+        """Put a write in place of the months it holds, or of all, and drop what it replaced."""
+        old, before = self._behind(), self._places()
+        written = self.spark.read.schema(f"{MONTH} string").parquet(self._folder(write)).distinct()
+        touched = {r[MONTH] for r in written.collect()} if keep_others else set(before)
+        self._publish(write, {month: path for month, path in before.items() if month not in touched})
+        self.spark.sql(f"DROP TABLE {old}")
+        for month in touched & set(before):
+            if before[month].rsplit("/", 2)[1].removeprefix("write=") in self._made:
+                remove_folder(self.spark, before[month])
 
     def load(self, rows: DataFrame) -> int:
         """Backfill: store every row exactly once in place of the table's
         rows, or nothing.  Returns the number of rows loaded."""
         counted = Observation("staged")
         spread = conform(rows).repartitionByRange(MONTH, "location_id")
-        write, months = self._stage(spread.observe(counted, F.count(F.lit(1)).alias("rows")))
-        self._switch(write, months, keep_others=False)
+        self._switch(self._stage(spread.observe(counted, F.count(F.lit(1)).alias("rows"))), keep_others=False)
         return int(counted.get["rows"])
 
     def insert_if_absent(self, batches: DataFrame) -> int:
@@ -237,11 +233,11 @@ class ServingTable:
                 .select("row.*")
                 .repartition(MONTH, "location_id")
             )
-            write, touched = self._stage(merged)
+            write = self._stage(merged)
             if counted.get["taken"]:
-                self._switch(write, touched, keep_others=True)
+                self._switch(write, keep_others=True)
             else:
-                remove_folder(self.spark, f"{self.root}/{WRITE}={write}")
+                remove_folder(self.spark, self._folder(write))
             return int(counted.get["added"])
         finally:
             incoming.unpersist()

@@ -12,9 +12,10 @@ times, sometimes revised.  Two loaders keep the serving table current:
 Both read the landing folder with the file stream source and run each
 micro-batch through ``foreachBatch``.  The two feeds of a poll may land in
 different micro-batches, and polls may land out of order.  Landed payloads are
-therefore kept beside the stream's checkpoint, and each micro-batch works out
-anew the station-hours that its payloads cover, from everything landed for
-them so far.  The final table depends on what landed, not on how it was split.
+therefore kept beside the stream's checkpoint, by day, and each micro-batch
+works out anew the station-hours that its payloads cover, from everything
+landed for them so far.  Days that polls no longer reach are never read again
+and may be removed.  The final table depends on what landed, not on how it was split.
 For first write wins this means that a row which the stream itself inserted is
 completed when the other feed of its poll lands; rows that were in the table
 before never change.
@@ -34,10 +35,12 @@ from pyspark.sql import types as T
 
 from hourlake.functions.time import plus_days, utc_midnight
 from hourlake.schemas import KEY
+from hourlake.session import path_exists, subfolders
 from hourlake.sinks.serving_table import ARRIVAL, ServingTable
 from hourlake.sources.payloads import FEED_VARIABLES, combine_feeds, decode_hours, distinct_payloads, payload_errors
 
 UNIT = ["batch_seq", "location_id"]
+DAY_S = 86_400
 
 
 def payload_stream(
@@ -89,25 +92,46 @@ def one_per_key(units: DataFrame, last: bool) -> DataFrame:
     return chosen.select(*[F.col("_r." + c).alias(c) for c in cols])
 
 
+def keep_payloads(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Copy a micro-batch's answers to ``folder``, by the number of UTC days
+    they cover and the first of them; a repeated micro-batch overwrites itself."""
+    first = F.floor(F.col("time_start") / DAY_S)
+    days = F.floor((F.col("time_end") - 1) / DAY_S) - first + 1
+    placed = batch.where("status = 200 and time_end > time_start").withColumns({"days": days, "first_day": first, "stream_batch": F.lit(batch_id)})
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("days", "first_day", "stream_batch").parquet(folder)
+
+
+def kept_payloads(spark: SparkSession, schema: T.StructType, folder: str, start: int, end: int) -> DataFrame:
+    """The copied answers that cover a time between two instants in epoch
+    seconds.  Only the folders of those days are listed and read."""
+    paths = [
+        f"{folder}/{length}/first_day={first}"
+        for length in subfolders(spark, folder)
+        if length.startswith("days=")
+        for first in range(start // DAY_S - int(length.split("=")[1]) + 1, (end - 1) // DAY_S + 1)
+    ]
+    paths = [path for path in paths if path_exists(spark, path)]
+    found = spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names) if paths else spark.createDataFrame([], schema)
+    return found.where((F.col("time_end") > start) & (F.col("time_start") < end))
+
+
 def landed_rows(batch: DataFrame, batch_id: int, folder: str, hour_filter: Callable[[DataFrame], DataFrame], last: bool) -> DataFrame | None:
     """One row per station-hour that a micro-batch covers, chosen among all
     payloads landed so far; None if none of its payloads holds data.
 
-    The micro-batch is added to the payloads in ``folder`` first; a repeated
-    one overwrites itself.  Only payloads of its stations and of the same days
-    are read again.  Both feeds of a poll ask for the same hours.
+    The micro-batch is added to the payloads in ``folder`` first.  Of those,
+    only the ones of its stations and days are read again, and of the day
+    before and after: the feeds of a poll may be asked on both sides of
+    midnight, and a poll's arrival is that of the later one.
     """
-    spark, own_folder = batch.sparkSession, f"{folder}/stream_batch={batch_id}"
-    batch.write.mode("overwrite").parquet(own_folder)
-    own = spark.read.schema(batch.schema).parquet(own_folder).where("status = 200")
+    keep_payloads(batch, batch_id, folder)
+    own = batch.where("status = 200 and time_end > time_start")
     span = own.agg(F.min("time_start").alias("start"), F.max("time_end").alias("end")).first()
     if span["start"] is None:
         return None
-    landed = (
-        spark.read.schema(batch.schema).parquet(folder)
-        .where((F.col("time_end") > span["start"]) & (F.col("time_start") < span["end"]))
-        .join(own.select("location_id").distinct(), "location_id", "left_semi")
-    )
+    landed = kept_payloads(batch.sparkSession, batch.schema, folder, span["start"] - DAY_S, span["end"] + DAY_S)
+    landed = landed.join(own.select("location_id").distinct(), "location_id", "left_semi")
     hour = F.unix_seconds("datetime")
     units = poll_units(landed, hour_filter).where((hour >= span["start"]) & (hour < span["end"]))
     return one_per_key(units, last)

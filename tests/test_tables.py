@@ -211,3 +211,20 @@ def test_deduplicated_stream_takes_late_hours_inside_the_horizon_only(spark):
         hours.writeStream.format("parquet").option("path", run + "/out").option("checkpointLocation", run + "/ck").trigger(availableNow=True).start().awaitTermination()
     found = spark.read.parquet(run + "/out").groupBy(F.dayofmonth("datetime").alias("day")).count().collect()
     assert {r["day"]: r["count"] for r in found} == {20: 4, 15: 2}
+
+
+def test_micro_batches_read_the_days_they_cover_only(spark, sf001):
+    payloads = read_table(spark, sf001, "hourly_payloads").where("status = 200").drop("series")
+    folder, day = _scratch() + "/payloads", rt.DAY_S
+    first = payloads.agg(F.min("time_start")).first()[0]
+    for n, shift in enumerate((0, 30, 60)):
+        moved = {name: F.col(name) + shift * day for name in ("time_start", "time_end")}
+        for _ in range(2):  # a repeated micro-batch overwrites itself
+            rt.keep_payloads(payloads.withColumns(moved), n, folder)
+    start = first + 30 * day
+    found = rt.kept_payloads(spark, payloads.schema, folder, start, start + day)
+    covering = payloads.where((F.col("time_end") > first) & (F.col("time_start") < first + day)).count()
+    assert found.count() == covering > 0
+    days = {int(path.split("first_day=")[1].split("/")[0]) for path in found.inputFiles()}
+    assert days == {start // day}
+    assert rt.kept_payloads(spark, payloads.schema, folder, 0, day).count() == 0
