@@ -21,7 +21,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ from hourlake.llm.line_tokens import BUCKETS, LineRanks, count_buckets
 from hourlake.sources.tables import read_table
 
 THRESHOLD = 0.8
+#: Bits of a word's number that lines needn't share to meet; those left take less room.
+SPARED_BITS = 15
 
 
 def word_ranks(docs: DataFrame) -> LineRanks:
@@ -47,37 +48,33 @@ def line_sets(docs: DataFrame, ranks: LineRanks, threshold: float) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs_, lines, digests, sizes, ends, words = [], [], [], [], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
-            bits = [np.zeros((2, 0), np.int64)]
+            docs_, lines, sizes, ends, words = [], [], [], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+            numbers_of = [np.zeros((4, 0), np.int64)]  # digests and bits
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                numbers, found, order, *halves = shared.value.lines(text.as_py() or "")
-                stops = np.cumsum(found)
-                starts = stops - found
-                raw = memoryview(order).cast("B")
-                digests += [xxhash.xxh3_128_digest(raw[8 * a : 8 * b]) for a, b in zip(starts.tolist(), stops.tolist())]
+                numbers, found, order, *four = shared.value.lines(text.as_py() or "")
+                starts = np.cumsum(found) - found
                 prefix = found - np.ceil(threshold * found - 1e-9).astype(np.int64) + 1
                 place = np.arange(len(order)) - np.repeat(starts, found)
-                words.append(order[place < np.repeat(prefix, found)])
+                words.append(order[place < np.repeat(prefix, found)] >> SPARED_BITS)
                 ends.append(ends[-1][-1] + np.cumsum(prefix)) if len(prefix) else None
                 docs_ += [doc] * len(numbers)
                 lines.append(numbers)
                 sizes.append(found)
-                bits.append(np.array(halves, np.int64).reshape(2, -1))
+                numbers_of.append(np.array(four, np.int64).reshape(4, -1))
             empty = np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs_, pa.int64()),
                     pa.array(np.concatenate([empty, *lines]).astype(np.int32)),
-                    pa.array(digests, pa.binary()),
                     pa.array(np.concatenate([empty, *sizes]).astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(words))),
-                    *map(pa.array, np.concatenate(bits, axis=1)),
+                    *map(pa.array, np.concatenate(numbers_of, axis=1)),
                 ],
-                names=["doc", "line", "digest", "size", "rarest", "low", "high"],
+                names=["doc", "line", "size", "rarest", "digest", "digest_2", "low", "high"],
             )
 
     return docs.select("doc", "text").mapInArrow(
-        read, "doc bigint, line int, digest binary, size int, rarest array<bigint>, low bigint, high bigint"
+        read, "doc bigint, line int, size int, rarest array<bigint>, digest bigint, digest_2 bigint, low bigint, high bigint"
     )
 
 
@@ -102,7 +99,8 @@ def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
             (F.col("a.word") == F.col("b.word"))
             & (size_b >= threshold * size_a - 1e-9)
             & ((size_b < size_a) | (size_b == size_a) & (F.col("b.first") < F.col("a.first")))
-            & (at_b <= size_b - F.ceil(share * size_b - 1e-9))
+            # The shorter size is that of b; naming both keeps this out of the scan of b, so that one exchange serves both sides.
+            & (at_b <= size_b - F.ceil(share * F.least(size_a, size_b) - 1e-9))
             & (most >= needed)
             & (size_a - lacking("a", "b") >= needed)
             & (size_b - lacking("b", "a") >= needed),
@@ -145,9 +143,9 @@ def remove_repeated_lines(
     ranks = word_ranks(narrow)
     classes = kept(
         line_sets(narrow, ranks, threshold)
-        .groupBy("digest")
+        .groupBy("digest", "digest_2")
         .agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"), *[F.first(c).alias(c) for c in ("rarest", "low", "high")])
-        .drop("digest")
+        .drop("digest", "digest_2")
     )
     similar = similar_pairs(kept(candidate_pairs(classes, threshold)), narrow, threshold)
     later = sized(similar.select(F.greatest("a", "b").alias("first")).distinct())

@@ -14,8 +14,8 @@ import pyarrow as pa
 import xxhash
 
 BUCKETS = 1 << 18
-REST_BITS = 22
-WORD_BITS = 18 + REST_BITS
+#: The part of a word's hash that doesn't tell its bucket.
+LOWER_BITS = 63 - 18
 #: Word hashes that a process remembers, some 40 MB.
 REMEMBERED = 250_000
 
@@ -37,11 +37,6 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(HASHES.__getitem__, words), np.int64, len(words))
 
 
-def short_hashes(words: list[bytes]) -> np.ndarray:
-    """Hashes whose upper 18 bits are the word's bucket."""
-    return hash_words(words) >> (63 - WORD_BITS)
-
-
 def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words per bucket in the texts of a task, as pieces of the whole table."""
     counts = np.zeros(BUCKETS, np.int64)
@@ -49,7 +44,7 @@ def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = [np.zeros(0, np.int64)]
         for text in batch.column(0):
             if words := (text.as_py() or "").lower().encode().split():
-                found.append(short_hashes(words) >> REST_BITS)
+                found.append(hash_words(words) >> LOWER_BITS)
         counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
     full = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(counts[full])], names=["bucket", "n"])
@@ -64,20 +59,23 @@ class LineRanks:
 
     def lines(self, text: str) -> tuple[np.ndarray, ...]:
         """Of the lines with a word: their numbers, the number of different
-        words of each, the words of all, each line's from rare to frequent,
-        and two numbers of 64 bits in which every word of a line sets one."""
+        words of each, the words of all, each line's from rare to frequent, a
+        digest of each line's set of words in two numbers, and two more in
+        which every word of a line sets a bit."""
         split = [line.split() for line in text.lower().encode().split(b"\n")]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        words = short_hashes([word for line in split for word in line])
-        order = self.rank[words >> REST_BITS] << REST_BITS | words & ((1 << REST_BITS) - 1)
+        hashes = hash_words([word for line in split for word in line])
+        order = self.rank[hashes >> LOWER_BITS] << LOWER_BITS | hashes & ((1 << LOWER_BITS) - 1)
         of_line = np.repeat(np.arange(len(split)), sizes)
         place = np.lexsort((order, of_line))
         order, of_line = order[place], of_line[place]
         first = np.ones(len(order), bool)
         first[1:] = (order[1:] != order[:-1]) | (of_line[1:] != of_line[:-1])
-        numbers, found = np.unique(of_line[first], return_counts=True)
-        order = order[first]
+        order, of_line = order[first], of_line[first]
+        starts = np.flatnonzero(np.diff(of_line, prepend=-1))
+        found = np.diff(starts, append=len(order))
+        hashes = hashes[place][first]
+        mixed = (hashes ^ hashes >> 31) * np.int64(0x1B873593CC9E2D51)
         bit = np.left_shift(np.int64(1), order & 63)
-        starts = np.cumsum(found) - found
-        low, high = (np.bitwise_or.reduceat(np.where(order & 64 == half, bit, 0), starts) if len(order) else order for half in (0, 64))
-        return numbers, found, order, low, high
+        columns = [(np.add, hashes), (np.add, mixed ^ mixed >> 29), *[(np.bitwise_or, np.where(order & 64 == half, bit, 0)) for half in (0, 64)]]
+        return of_line[starts], found, order, *[how.reduceat(column, starts) if len(order) else order for how, column in columns]
