@@ -55,6 +55,10 @@ def text_counts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(TextCounts._fields))
 
 
+# Else Spark would count each text once more for a filter on its counts.
+text_counts = text_counts.asNondeterministic()
+
+
 def fails_base(counts: Column, rules: HostRules) -> Column:
     return (counts["n_words"] < rules.min_words) | (
         100 * counts["n_repeat_words"] > rules.repeat_percent * counts["n_words"]

@@ -33,10 +33,11 @@ def encoded(spark: SparkSession, text: Column, ranks: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [codec(shared.value).encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        ids, ends = bytearray(), [0]  # one buffer for the whole batch, which Arrow takes as it is
+        for text in texts:
+            ids += codec(shared.value).encode(text.as_py()).data
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return encode(text)
 
