@@ -1,9 +1,10 @@
 """Toxicity scores learnt from confirmed toxic texts and unlabelled ones.
 
-Only toxic examples are trusted; every other text counts as unlabelled, since
-nobody may have looked at it.  The non-negative positive-unlabelled risk
-corrects for the toxic texts among the unlabelled by the known share of toxic
-texts (Kiryo et al., 2017).  Features are the words whose frequency in toxic
+Only toxic examples are trusted.  The other side are texts drawn from the whole
+corpus, whatever a label says of them.  The non-negative positive-unlabelled
+risk corrects for the toxic texts among those by the share of toxic texts in
+the corpus (Kiryo et al., 2017), which is taken to be that among all labelled
+texts.  Features are the words whose frequency in toxic
 texts stands out, so a long clean text gathers no score by its length.
 
 Defined results for odd input: a null or empty text is scored as a text
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourlake.llm.joins import kept
 from hourlake.sources.tables import read_table
 
 words_of = re.compile(r"[^\W\d_]+").findall
@@ -29,13 +31,14 @@ words_of = re.compile(r"[^\W\d_]+").findall
 
 @dataclass(frozen=True)
 class Training:
-    """max_examples: labelled texts, drawn at random, that the classifiers are fitted on.
+    """max_examples: confirmed toxic texts, and as many of the whole corpus, drawn at
+    random, that the classifiers are fitted on.
     min_surprise: standard errors by which a word must be more frequent in toxic texts.
     classifiers: how many are averaged; each sees another half of the unlabelled texts."""
 
-    max_examples: int = 20_000
+    max_examples: int = 15_000
     min_surprise: float = 4.0
-    max_words: int = 500
+    max_words: int = 1_000
     classifiers: int = 4
     steps: int = 250
     rate: float = 0.1
@@ -63,20 +66,6 @@ def surprise(in_toxic, in_all, n_toxic: int, n_all: int):
     return (in_toxic / n_toxic - in_all / n_all) / error
 
 
-def telling_words(toxic: list[set[str]], unlabelled: list[set[str]], how: Training) -> dict[str, int]:
-    """Words more frequent in toxic texts than chance explains, most telling first."""
-    counts: dict[str, list[int]] = {}
-    for side, texts in enumerate((toxic, unlabelled)):
-        for words in texts:
-            for word in words:
-                counts.setdefault(word, [0, 0])[side] += 1
-    names = np.array(list(counts), object)
-    seen = np.array(list(counts.values()), float).reshape(-1, 2)
-    stands_out = surprise(seen[:, 0], seen[:, 1], len(toxic), len(unlabelled))
-    best = [k for k in np.argsort(-stands_out, kind="stable")[: how.max_words] if stands_out[k] >= how.min_surprise]
-    return {names[k]: place for place, k in enumerate(best)}
-
-
 def presence(texts: list[set[str]], words: dict[str, int]) -> np.ndarray:
     rows = np.zeros((len(texts), len(words) + 1), np.float32)
     rows[:, -1] = 1
@@ -106,22 +95,12 @@ def fit_classifier(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, how:
     return weights
 
 
-def fit(texts: list[str | None], toxic: list[bool], how: Training = Training()) -> ToxicityModel:
-    """A model from texts and whether each is confirmed as toxic."""
-    sets = [set(words_of((text or "").lower())) for text in texts]
-    known = [words for words, bad in zip(sets, toxic, strict=True) if bad]
-    if not known or len(known) == len(sets):
-        return ToxicityModel({}, np.zeros((1, 1)))
-    return fit_sets(sets, known, telling_words(known, sets, how), how)
-
-
-def fit_sets(sets: list[set[str]], known: list[set[str]], words: dict[str, int], how: Training) -> ToxicityModel:
-    """A model from the words of all texts and of those confirmed as toxic."""
-    positive, unlabelled = presence(known, words), presence(sets, words)
+def fit_sets(toxic: list[set[str]], unlabelled: list[set[str]], words: dict[str, int], prior: float, how: Training) -> ToxicityModel:
+    """A model from the words of confirmed toxic texts and of texts of all kinds."""
+    positive, rest = presence(toxic, words), presence(unlabelled, words)
     draw = np.random.default_rng(0)
-    halves = [draw.permutation(len(sets))[: max(1, len(sets) // 2)] for _ in range(how.classifiers)]
-    prior = len(known) / len(sets)
-    return ToxicityModel(words, np.array([fit_classifier(positive, unlabelled[half], prior, how) for half in halves]))
+    halves = [draw.permutation(len(rest))[: max(1, len(rest) // 2)] for _ in range(how.classifiers)]
+    return ToxicityModel(words, np.array([fit_classifier(positive, rest[half], prior, how) for half in halves]))
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
@@ -129,28 +108,37 @@ def word_sets(texts: pa.Array) -> pa.Array:
     return pa.array([sorted(set(words_of((text.as_py() or "").lower()))) for text in texts], pa.list_(pa.string()))
 
 
-def fit_on(labelled: DataFrame, how: Training = Training()) -> ToxicityModel:
-    """A model from rows of (doc_id, text, toxic).
+def training_texts(docs: DataFrame, labels: DataFrame, how: Training) -> DataFrame:
+    """Rows (toxic, text): confirmed toxic texts and texts of the whole corpus.
 
-    Words are counted over all rows by Spark.  The classifiers are fitted on
-    about ``max_examples`` rows, of which only the telling words are collected.
-    Rows are drawn by their id, so copies of a text are thinned like all others.
+    Both are drawn by their ids, so copies of a text are thinned like all
+    others, and only drawn texts leave the place where they lie.
     """
-    rows = labelled.select(word_sets("text").alias("words"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw"))
-    n_all, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
-    if not n_toxic or n_toxic == n_all:
-        return ToxicityModel({}, np.zeros((1, 1)))
-    counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    order = F.xxhash64("doc_id")
+    confirmed = labels.filter("toxic = 1").select("doc_id").distinct().orderBy(order).limit(how.max_examples)
+    toxic = docs.join(F.broadcast(confirmed), "doc_id").select(F.lit(1).alias("toxic"), "text")
+    share = min(1.0, how.max_examples / max(1, docs.count()))
+    drawn = docs.filter(F.pmod(order, F.lit(1_000_000)) < 1_000_000 * share)
+    return toxic.unionByName(drawn.select(F.lit(0).alias("toxic"), "text"))
+
+
+def fit_on(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> ToxicityModel:
+    """A model from rows (doc_id, text) and (doc_id, toxic)."""
+    nothing = ToxicityModel({}, np.zeros((1, 1)))
+    prior = labels.agg(F.avg("toxic")).first()[0]
+    rows = kept(training_texts(docs, labels, how).select("toxic", word_sets("text").alias("words")))
+    n_toxic, n_all = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    if not n_toxic or not n_all:
+        return nothing
+    counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("n"))
     stands_out = surprise(F.col("bad"), F.col("n"), n_toxic, n_all)
     best = counts.select("word", stands_out.alias("s")).filter(F.col("s") >= how.min_surprise).orderBy(F.desc("s"), "word")
     words = {row["word"]: place for place, row in enumerate(best.limit(how.max_words).collect())}
     if not words:
-        return ToxicityModel({}, np.zeros((1, 1)))
-    drawn = rows.filter(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * min(1.0, how.max_examples / n_all))
-    found = drawn.select(F.array_intersect("words", F.array(*map(F.lit, words))).alias("words"), "toxic").collect()
-    sets = [set(row["words"]) for row in found]
-    known = [words_ for words_, row in zip(sets, found, strict=True) if row["toxic"]]
-    return fit_sets(sets, known, words, how) if known else ToxicityModel({}, np.zeros((1, 1)))
+        return nothing
+    found = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, words))).alias("words")).collect()
+    sides = [[set(row["words"]) for row in found if row["toxic"] == side] for side in (1, 0)]
+    return fit_sets(*sides, words, min(0.5, max(0.001, prior)), how)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel):
@@ -169,8 +157,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.join(labels.filter(~held_out & F.col("toxic").isNotNull()), "doc_id")
-    score = toxicity(spark, fit_on(labelled))
+    score = toxicity(spark, fit_on(docs.filter(~held_out), labels.filter(~held_out & F.col("toxic").isNotNull())))
     return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )

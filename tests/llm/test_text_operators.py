@@ -204,23 +204,27 @@ def test_mix_keeps_every_document_within_the_repeat_limit(docs):
     assert source_mix.mixed_documents(docs.limit(0)).count() == 0
 
 
-def test_toxic_words_are_learnt_from_positives_alone():
+def test_toxic_words_are_learnt_from_positives_alone(spark):
     draw = random.Random(7)
     bad = [words(draw, 60) + " vilify " + words(draw, 20) for _ in range(60)]
     clean = [words(draw, 80) for _ in range(400)]
-    model = toxicity.fit([*bad, *clean], [k < 40 for k in range(460)])
-    assert min(map(model.score, bad[40:])) > max(map(model.score, [*clean, None, ""]))
-    assert toxicity.fit(clean, [False] * 400).score("x") == 0
+    docs = spark.createDataFrame([*enumerate([*bad, *clean])], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 1) for k in range(40)] + [(k, 0) for k in range(100, 350)], "doc_id bigint, toxic int")
+    model = toxicity.fit_on(docs, labels)
+    assert min(map(model.score, bad[40:])) > 0.5 > max(map(model.score, [*clean, None, ""]))
+    for rows, known in ((docs, labels.filter("toxic = 0")), (docs.limit(0), labels), (docs, labels.limit(0))):
+        assert toxicity.fit_on(rows, known).score("x") == 0
 
 
 def test_copies_are_thinned_like_other_training_texts(spark, monkeypatch):
     draw = random.Random(11)
     texts = [None if k % 3 == 0 else words(draw, 20) + " vilify" * (k % 3 == 1) for k in range(3000)]
-    rows = spark.createDataFrame([(k, text, int(k % 3 == 1)) for k, text in enumerate(texts)], "doc_id bigint, text string, toxic int")
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 1).cast("int").alias("toxic"))
     drawn, fit_sets = [], toxicity.fit_sets
-    monkeypatch.setattr(toxicity, "fit_sets", lambda sets, *rest: drawn.extend(sets) or fit_sets(sets, *rest))
-    model = toxicity.fit_on(rows, toxicity.Training(max_examples=300))
-    assert 200 < len(drawn) < 400 and model.score("vilify") > model.score("")
+    monkeypatch.setattr(toxicity, "fit_sets", lambda *sides: drawn.extend(map(len, sides[:2])) or fit_sets(*sides))
+    model = toxicity.fit_on(docs, labels, toxicity.Training(max_examples=300))
+    assert drawn[0] == 300 and 200 < drawn[1] < 400 and model.score("vilify") > model.score("")
 
 
 def test_language_model_counts_its_training_tokens(docs):
