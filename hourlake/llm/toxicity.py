@@ -34,11 +34,12 @@ class Training:
     """max_examples: confirmed toxic texts, and as many of the whole corpus, drawn at
     random, that the classifiers are fitted on.
     min_surprise: standard errors by which a word must be more frequent in toxic texts.
+    max_words: the most telling words, which are looked at; further ones make clean texts look worse.
     classifiers: how many are averaged; each sees another half of the unlabelled texts."""
 
     max_examples: int = 15_000
     min_surprise: float = 4.0
-    max_words: int = 1_000
+    max_words: int = 500
     classifiers: int = 4
     steps: int = 250
     rate: float = 0.1
