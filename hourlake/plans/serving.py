@@ -62,6 +62,11 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.latest_readings(_obs(spark, data_dir), SERVING_STATION, LATEST_N)
 
 
+def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather, pollutants and the PM2.5 peak of every station and local day."""
+    return sv.daily_summary(_obs(spark, data_dir))
+
+
 def latest_readings_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest ten hours with PM2.5."""
     return sv.latest_per_station(_obs(spark, data_dir), LATEST_N)
@@ -278,3 +283,16 @@ missing AS (
 SELECT location_id, feed, min(hour) AS gap_from, max(hour) AS gap_to, count(*) AS hours
 FROM missing GROUP BY location_id, feed, run
 """
+
+_SUMMED = ("precipitation", "rain")
+DAILY_STATION_SUMMARY_SQL = f"""
+WITH v AS (SELECT location_id, (datetime AT TIME ZONE 'UTC' + INTERVAL 7 HOUR)::DATE AS day,
+                  {", ".join(f"CASE WHEN NOT isnan({m}) THEN {m}::DOUBLE END AS {m}" for m in _MEASURES)} FROM observations),
+w AS (SELECT *, cos(radians(wind_direction_10m)) AS north, sin(radians(wind_direction_10m)) AS east FROM v)
+SELECT location_id, day, count(*) AS hours, count(pm2_5_cams) AS pm2_5_hours, max(pm2_5_cams) AS pm2_5_max,
+       {", ".join(
+           "CASE WHEN sqrt(sum(north) ** 2 + sum(east) ** 2) >= 0.001 THEN "
+           "round((degrees(atan2(sum(east), sum(north))) + 360) % 360, 1) % 360 END AS wind_direction_10m" if m == "wind_direction_10m"
+           else f"{'sum' if m in _SUMMED else 'avg'}({m}) AS {m}" for m in _MEASURES)}
+FROM w GROUP BY location_id, day
+"""
