@@ -31,6 +31,8 @@ from hourlake.sources.tables import read_table
 THRESHOLD = 0.8
 #: Bits of a word's number that lines needn't share to meet; those left take less room.
 SPARED_BITS = 15
+#: So many words lead a line to the first line that has them too.
+MEETING_WORDS = 3
 
 
 def word_ranks(docs: DataFrame) -> LineRanks:
@@ -78,32 +80,62 @@ def line_sets(docs: DataFrame, ranks: LineRanks, threshold: float) -> DataFrame:
     )
 
 
-def candidate_pairs(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of classes that may be similar, from rows (first, size,
-    rarest); b is no longer than a."""
-    words = classes.select("first", "size", "low", "high", F.posexplode("rarest").alias("at", "word"))
-    a, b = words.alias("a"), words.alias("b")
+def may_share(x: str, y: str, threshold: float) -> Column:
+    """Whether sizes and bits of two lines leave it open that they are similar."""
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+
+    def lacking(one: str, other: str) -> Column:
+        """So many words of one line at least are not in the other, by the bits that it lacks."""
+        halves = [F.bit_count(F.col(f"{one}.{h}").bitwiseAND(F.bitwise_not(F.col(f"{other}.{h}")))) for h in ("low", "high")]
+        return halves[0] + halves[1]
+
+    needed = common_words(*sizes, threshold)
+    return (
+        (F.least(*sizes) >= threshold * F.greatest(*sizes) - 1e-9)
+        & (sizes[0] - lacking(x, y) >= needed)
+        & (sizes[1] - lacking(y, x) >= needed)
+    )
+
+
+def common_words(size: Column, other: Column, threshold: float) -> Column:
+    """Words that similar lines of these sizes have in common at least."""
+    return F.ceil(threshold / (1 + threshold) * (size + other) - 1e-9)
+
+
+def first_meetings(classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a line and the first of all lines that share one of a few
+    words with it.  They settle most lines of a large group of near copies,
+    which would else all meet each other.  The words are the most frequent of
+    the line's rarest ones: the very rarest are often what sets copies apart."""
+    last = F.slice("rarest", F.greatest(F.size("rarest") - MEETING_WORDS + 1, F.lit(1)), MEETING_WORDS)
+    few = classes.select("first", "size", "low", "high", F.explode(last).alias("word"))
+    earliest = few.groupBy("word").agg(F.min(F.struct("first", "size", "low", "high")).alias("b"))
+    met = few.select("word", F.struct("first", "size", "low", "high").alias("a")).join(earliest, "word")
+    return met.filter((F.col("b.first") < F.col("a.first")) & may_share("a", "b", threshold)).select(F.col("a.first").alias("a"), F.col("b.first").alias("b")).distinct()
+
+
+def candidate_pairs(later: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a class of ``later`` and an earlier one of ``classes``
+    that may be similar, from rows (first, size, rarest, low, high)."""
+    a, b = (
+        rows.select("first", "size", "low", "high", F.posexplode("rarest").alias("at", "word")).alias(name)
+        for name, rows in (("a", later), ("b", classes))
+    )
     size_a, size_b, at_a, at_b = F.col("a.size"), F.col("b.size"), F.col("a.at"), F.col("b.at")
-    share = 2 * threshold / (1 + threshold)  # of the mean size that similar sets have in common
-    needed = F.ceil(share / 2 * (size_a + size_b) - 1e-9)
     most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
 
-    def lacking(x: str, y: str) -> Column:
-        """So many words of x at least are not in y, by the bits that y lacks."""
-        halves = [F.bit_count(F.col(f"{x}.{h}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{h}")))) for h in ("low", "high")]
-        return halves[0] + halves[1]
+    def among_rarest(at: Column, size: Column) -> Column:
+        """The shorter line has the shared word among even fewer."""
+        return at <= size - common_words(size, size, threshold)
 
     return (
         a.join(
             b,
             (F.col("a.word") == F.col("b.word"))
-            & (size_b >= threshold * size_a - 1e-9)
-            & ((size_b < size_a) | (size_b == size_a) & (F.col("b.first") < F.col("a.first")))
-            # The shorter size is that of b; naming both keeps this out of the scan of b, so that one exchange serves both sides.
-            & (at_b <= size_b - F.ceil(share * F.least(size_a, size_b) - 1e-9))
-            & (most >= needed)
-            & (size_a - lacking("a", "b") >= needed)
-            & (size_b - lacking("b", "a") >= needed),
+            & (F.col("b.first") < F.col("a.first"))
+            & F.when(size_a < size_b, among_rarest(at_a, size_a)).otherwise(among_rarest(at_b, size_b))
+            & (most >= common_words(size_a, size_b, threshold))
+            & may_share("a", "b", threshold),
         )
         .select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
         .distinct()
@@ -147,8 +179,10 @@ def remove_repeated_lines(
         .agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"), *[F.first(c).alias(c) for c in ("rarest", "low", "high")])
         .drop("digest", "digest_2")
     )
-    similar = similar_pairs(kept(candidate_pairs(classes, threshold)), narrow, threshold)
-    later = sized(similar.select(F.greatest("a", "b").alias("first")).distinct())
+    repeats = kept(similar_pairs(kept(first_meetings(classes, threshold)), narrow, threshold).select(F.col("a").alias("first")).distinct())
+    open_ = classes.join(repeats, "first", "left_anti")
+    similar = similar_pairs(kept(candidate_pairs(open_, classes, threshold)), narrow, threshold)
+    later = sized(repeats.unionByName(similar.select(F.col("a").alias("first")).distinct()))
     stay = (
         classes.select("first").join(later, "first", "left_anti")
         .groupBy(F.col("first.doc").alias("of"))

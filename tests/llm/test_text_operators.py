@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from hourlake.llm import fingerprints, html_blocks, language_model, license_scan, quality_rules, source_mix, tokens, toxicity
+from hourlake.llm import fingerprints, html_blocks, language_model, license_scan, line_joins, quality_rules, source_mix, tokens, toxicity
 from hourlake.llm.byte_pairs import SPLIT_PATTERN, PrefixEncoder, codec
 from hourlake.llm.components import components
 from hourlake.llm import document_joins
@@ -62,6 +62,19 @@ def test_line_dedup_matches_brute_force(docs):
         assert got[k] == "\n".join(left), k
 
 
+def test_near_copies_of_a_line_meet_the_first_one_only(spark):
+    draw = random.Random(14)
+    base = words(draw, 40).split()
+    copies = [" ".join(base[:k] + [f"edit{n}"] + base[k + 1 :]) for n, k in enumerate(draw.choices(range(40), k=600))]
+    rows = spark.createDataFrame([*enumerate(copies)], "doc bigint, text string")
+    sets = line_joins.line_sets(rows, line_joins.word_ranks(rows), 0.8).withColumn("first", F.struct("doc", "line"))
+    met = line_joins.first_meetings(sets, 0.8)
+    assert met.count() < 3 * 600
+    left = sets.join(met.select(F.col("a").alias("first")).distinct(), "first", "left_anti")
+    assert line_joins.candidate_pairs(left, sets, 0.8).count() < 3 * 600
+    assert remove_repeated_lines(rows, "doc").filter("text <> ''").count() == 1
+
+
 @pytest.mark.parametrize("shingles_at_once", [300, 1_000_000])
 def test_document_join_matches_brute_force(docs, monkeypatch, shingles_at_once):
     monkeypatch.setattr(document_joins, "BLOCK_SHINGLES", shingles_at_once)
