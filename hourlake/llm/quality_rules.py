@@ -3,7 +3,8 @@
 Every text is counted once (``quality_counts``).  Failures of the rules are
 summed by host, and each host's failure rate is shrunk towards the rate of all
 hosts by a beta prior fitted to the hosts themselves, so that a host with two
-bad pages isn't judged like one with two thousand.  The verdict on the host is
+bad pages isn't judged like one with two thousand.  A host is poor if it then
+still fails far more often than all hosts together.  The verdict on the host is
 joined back to its documents: on a poor host the strict limits hold, elsewhere
 the ordinary ones.  A document without any symptom is kept on every host.
 
@@ -39,13 +40,14 @@ class Limits:
 @dataclass(frozen=True)
 class HostRules:
     """min_words, repeat_percent: the rules that hold on every host.
-    poor_rate: a host whose shrunk failure rate is higher is poor."""
+    poor_odds: a host is poor if the odds of a failure there, by its shrunk rate,
+    are more than so many times those of all hosts."""
 
     min_words: int = 10
     repeat_percent: int = 20
     ordinary: Limits = Limits(symbols_per_word=0.3, duplicate_lines=0.5)
     poor: Limits = Limits(symbols_per_word=0.1, duplicate_lines=0.4)
-    poor_rate: float = 0.3
+    poor_odds: float = 2.0
 
 
 @F.arrow_udf(COUNT_TYPE)
@@ -89,7 +91,8 @@ def host_verdicts(judged: DataFrame, rules: HostRules = HostRules()) -> DataFram
     ).first()
     mean, strength = beta_prior(total["failed"] or 0, total["docs"] or 0, total["hosts"], total["squares"] or 0.0)
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
-    return hosts.withColumn("failure_rate", shrunk).withColumn("poor", F.col("failure_rate") > rules.poor_rate)
+    poor = F.col("failure_rate") * (1 - mean) > rules.poor_odds * mean * (1 - F.col("failure_rate"))
+    return hosts.withColumn("failure_rate", shrunk).withColumn("poor", poor)
 
 
 def beta_prior(failed: int, docs: int, hosts: int, squares: float) -> tuple[float, float]:
