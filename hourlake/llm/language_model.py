@@ -3,9 +3,9 @@
 Texts are read once into blocks of numbered words.  Every word seen in training
 is a context with a restaurant of its own.  Pairs of a context and a word are
 rows, as are the totals of each word; a sweep joins the totals to the pairs,
-samples their seating and sums it up anew.  The seating is averaged over
-sweeps.  To score, a block asks for the words and pairs it contains, so neither
-a task nor the driver holds the model.
+samples their seating and sums it up anew.  What the sweeps after the first
+predict is averaged.  To score, a block asks for the words and pairs it
+contains, so neither a task nor the driver holds the model.
 
 Defined results for odd input: a null or empty text is scored as its end
 alone; rows without an id count as training text; repeated rows are scored
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm.joins import kept, sized
+from hourlake.llm.joins import BROADCAST_ROWS, kept
 from hourlake.llm.line_tokens import hash_words
 from hourlake.llm.seating import House, draw_tables
 from hourlake.sources.tables import read_table
@@ -140,18 +140,22 @@ def share_of_one(one: int, two: int) -> float:
     return min(0.95, max(0.05, one / (one + 2 * two))) if one else 0.5
 
 
-def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, House]:
-    """From counted pairs: pairs with the customers of each that have no
-    discount taken (``own``), words with their counts and mean seating, and
-    the house.
+def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[House]]:
+    """From counted pairs: pairs with the mean number of customers that are left
+    to each after discounts (``own``), words with their counts and, for each
+    sweep that counts, their probability at the root (``root_0``, ...) and that of
+    ordering from there (``fallback_0``, ...), and the houses of these sweeps.
 
-    A pair seen once has one table in every seating, so only the others take
-    part in the sweeps.
+    A prediction is linear in the tables of its pair, so their mean will do; the
+    two others are multiplied, so they are handed over for every sweep.  A pair
+    seen once has one table in every seating and takes no part in the sweeps.
     """
     lone = F.col("n") == 1
-    words = kept(by_word(pairs, n=F.col("n"), tables=F.lit(1), lone=lone.cast("int")).withColumns({"at_root": F.lit(1.0), "sum_at_root": F.lit(0.0)}))
+    words = kept(by_word(pairs, n=F.col("n"), tables=F.lit(1), lone=lone.cast("int")).withColumn("at_root", F.lit(1.0)))
     one, two = pairs.agg(F.count_if(lone), F.count_if(F.col("n") == 2)).first()
-    root_one, root_two, size = words.agg(*[F.count_if(F.col("tables_before") == k) for k in (1, 2)], F.count_if(F.col("n_before") > 0)).first()
+    root_one, root_two, size, n_words = words.agg(
+        *[F.count_if(F.col("tables_before") == k) for k in (1, 2)], F.count_if(F.col("n_before") > 0), F.count("*")
+    ).first()
     discount, root_discount = share_of_one(one, two), share_of_one(root_one, root_two)
 
     def house_of(words: DataFrame) -> House:
@@ -163,24 +167,31 @@ def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, House]:
         ends = {f"tables_{end}": F.col(f"lone_{end}") + F.coalesce(f"tables_{end}", F.lit(0.0)) for end in ("after", "before")}
         return words.drop("tables_after", "tables_before").join(sums, "word", "left").withColumns(ends)
 
-    rows = pairs.filter(~lone).withColumn("sum_tables", F.lit(0.0))
+    def beside_pairs(values: DataFrame) -> DataFrame:
+        return F.broadcast(values) if n_words <= BROADCAST_ROWS else values
+
+    rows, house, houses = pairs.filter(~lone).withColumn("sum_tables", F.lit(0.0)), house_of(words), []
     for seed in range(SWEEPS):
-        house, counts = house_of(words), seed >= BURN_IN
-        contexts = sized(words.select(F.col("word").alias("context"), (house.strength + discount * F.col("tables_after")).alias("opens")))
-        likely = sized(words.select("word", house.root_probability(F.col("tables_before"), F.col("at_root")).alias("likely")))
+        contexts = beside_pairs(words.select(F.col("word").alias("context"), (house.strength + discount * F.col("tables_after")).alias("opens")))
+        likely = beside_pairs(words.select("word", house.root_probability(F.col("tables_before"), F.col("at_root")).alias("likely")))
         weight = F.col("opens") * F.col("likely")
         rows = kept(
             rows.join(contexts, "context").join(likely, "word")
             .select("context", "word", "n", "sum_tables", seated(discount, seed)("n", weight, "word").alias("tables"))
-            .withColumn("sum_tables", F.col("sum_tables") + F.col("tables") * int(counts))
+            .withColumn("sum_tables", F.col("sum_tables") + F.col("tables") * int(seed >= BURN_IN))
         )
         at_root = seated(root_discount, seed)("tables_before", F.lit(house.new_root_table) + 0 * F.col("tables_before"), "word")
-        words = recounted(words, rows, F.col("tables")).withColumn("at_root", at_root)
-        words = kept(words.withColumn("sum_at_root", F.col("sum_at_root") + F.col("at_root") * int(counts)))
-    mean = F.col("sum_tables") / (SWEEPS - BURN_IN)
-    words = kept(recounted(words, rows, mean).withColumn("at_root", F.col("sum_at_root") / (SWEEPS - BURN_IN)))
+        words = kept(recounted(words, rows, F.col("tables")).withColumn("at_root", at_root))
+        house = house_of(words)
+        if seed >= BURN_IN:
+            words = words.withColumns({
+                f"root_{len(houses)}": house.root_probability(F.col("tables_before"), F.col("at_root")),
+                f"fallback_{len(houses)}": house.fallback(F.col("n_after"), F.col("tables_after")),
+            })
+            houses.append(house)
+    mean = F.col("sum_tables") / len(houses)
     own = rows.select("context", "word", (F.col("n") - discount * mean).alias("own"))
-    return own.unionByName(pairs.filter(lone).select("context", "word", F.lit(1 - discount).alias("own"))), words, house_of(words)
+    return own.unionByName(pairs.filter(lone).select("context", "word", F.lit(1 - discount).alias("own"))), words, houses
 
 
 def asked_pairs(blocks: DataFrame) -> DataFrame:
@@ -205,24 +216,31 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         read_blocks, "ids array<bigint>, held array<boolean>, ends array<bigint>, words array<bigint>, tokens binary"
     )
     blocks = kept(blocks.withColumn("block", F.monotonically_increasing_id()))
-    own, words, house = train(kept(count_pairs(blocks)))
+    own, words, houses = train(kept(count_pairs(blocks)))
     total = int(words.agg(F.sum("n_before")).first()[0] or 0)
-    unseen = house.root_probability(0.0, 0.0)
-    least = total + house.words + 1
+    strength, least = houses[0].strength, total + houses[0].words + 1
+    predicted = [f"{part}_{k}" for k in range(len(houses)) for part in ("root", "fallback")]
 
     def score(asked: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block({name: asked[name][0].as_py() for name in ("ids", "held", "ends", "words", "tokens")})
         size = len(block.words)
         of_pair = answers["own"].is_valid().to_numpy()
         at = answers["at"].to_numpy()
-        n, root, fallback = np.zeros(size), np.full(size, unseen), np.ones(size)
-        for values, name in ((n, "n"), (root, "root"), (fallback, "fallback")):
+
+        def of_words(name: str, unseen: float) -> np.ndarray:
+            values = np.full(size, unseen)
             values[at[~of_pair]] = answers[name].to_numpy()[~of_pair]
+            return values
+
+        n = of_words("n", 0.0)
         pairs, place = np.unique(block.pairs(), return_inverse=True)
         context, word = np.divmod(pairs, size)
-        likely = fallback[context] * root[word]
+        likely = np.zeros(len(pairs))
+        for k, house in enumerate(houses):
+            root, fallback = of_words(f"root_{k}", house.root_probability(0.0, 0.0)), of_words(f"fallback_{k}", 1.0)
+            likely += fallback[context] * root[word] / len(houses)
         at = at[of_pair]
-        likely[at] += answers["own"].to_numpy()[of_pair] / (house.strength + n[context[at]])
+        likely[at] += answers["own"].to_numpy()[of_pair] / (strength + n[context[at]])
         likely = likely[place]
         starts = block.ends - block.sizes
         sums = [np.add.reduceat(x, starts) for x in ((n[block.tokens] > 0).astype(float), np.log10((n[block.tokens] + 1) / least), np.log10(likely))]
@@ -235,12 +253,7 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         )
 
     wanted = blocks.select(F.col("block").alias("asking"), F.posexplode("words").alias("at", "word"))
-    known = words.select(
-        "word",
-        F.col("n_before").alias("n"),
-        house.root_probability(F.col("tables_before"), F.col("at_root")).alias("root"),
-        house.fallback(F.col("n_after"), F.col("tables_after")).alias("fallback"),
-    )
+    known = words.select("word", F.col("n_before").alias("n"), *predicted)
     answers = wanted.join(known, "word").drop("word").unionByName(
         asked_pairs(blocks).join(own, ["context", "word"]).select("asking", "at", "own"), allowMissingColumns=True
     )

@@ -1,8 +1,8 @@
 """Seating in a hierarchy of Pitman-Yor restaurants, for many words at once.
 
-Every previous word has a restaurant of its own.  Customers are tokens, dishes are words.  Whoever opens a
-table sends a customer to the root restaurant, from which all others order;
-behind the root every word is equally likely.
+Every previous word has a restaurant of its own.  Customers are tokens, dishes
+are words.  Whoever opens a table sends a customer to the root restaurant, from
+which all others order; behind the root every word is equally likely.
 """
 
 from __future__ import annotations
@@ -11,9 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Customers that are seated one by one; later ones open tables rarely, in number by Poisson's law.
-ONE_BY_ONE = 48
-
 
 @dataclass(frozen=True)
 class House:
@@ -42,17 +39,22 @@ class House:
 
 
 def draw_tables(customers: np.ndarray, opens: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables that so many customers of a dish take; ``opens`` weighs a new table."""
+    """Tables that so many customers of a dish take; ``opens`` weighs a new table.
+
+    While no table is opened, each customer is less likely to open one than the
+    last.  So the next who might is found by the chance of now, all before are
+    passed over, and the chance at that seat, as a share of the first, decides.
+    That is exact, and takes steps in proportion to tables, not to customers.
+    """
     tables = np.minimum(customers, 1).astype(float)
     left = np.flatnonzero(customers > 1)
-    for seated in range(1, ONE_BY_ONE):
-        left = left[customers[left] > seated]
-        if not len(left):
-            return tables
-        weight = opens[left]
-        tables[left] += draw.random(len(left)) * (weight + seated - discount * tables[left]) < weight
-    left = left[customers[left] > ONE_BY_ONE]
-    taken = discount * tables[left]
-    more = opens[left] * np.log((opens[left] + customers[left] - taken) / (opens[left] + ONE_BY_ONE - taken))
-    tables[left] = np.minimum(customers[left], tables[left] + draw.poisson(more))
+    seated = np.ones(len(left))
+    while len(left):
+        weight, taken = opens[left], discount * tables[left]
+        chance = weight / (weight + seated - taken)
+        seated = seated + draw.geometric(chance) - 1
+        there = seated < customers[left]
+        left, seated, weight, taken, chance = (x[there] for x in (left, seated, weight, taken, chance))
+        tables[left] += draw.random(len(left)) * chance < weight / (weight + seated - taken)
+        seated += 1
     return tables

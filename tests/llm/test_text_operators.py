@@ -260,13 +260,13 @@ def test_every_previous_word_is_a_context_of_its_own(spark):
 
 def test_seen_and_unseen_words_share_a_probability_of_one(spark):
     pairs = spark.createDataFrame([(-1, 1, 3), (1, 2, 2), (1, -1, 1), (2, -1, 2)], "context bigint, word bigint, n bigint")
-    own, words, house = language_model.train(pairs)
-    root = {r["word"]: house.root_probability(r["tables_before"], r["at_root"]) for r in words.collect()}
-    assert sum(root.values()) + house.root_probability(0.0, 0.0) == pytest.approx(1)
-    taken = {r["context"]: r["own"] for r in own.groupBy("context").agg(F.sum("own").alias("own")).collect()}
-    for r in words.collect():
-        left = house.fallback(r["n_after"], r["tables_after"])
-        assert taken[r["word"]] / (house.strength + r["n_after"]) + left == pytest.approx(1)
+    own, words, houses = language_model.train(pairs)
+    found, taken = words.collect(), {r["context"]: r["own"] for r in own.groupBy("context").agg(F.sum("own").alias("own")).collect()}
+    for k, house in enumerate(houses):
+        assert sum(r[f"root_{k}"] for r in found) + house.root_probability(0.0, 0.0) == pytest.approx(1)
+    for r in found:
+        left = sum(r[f"fallback_{k}"] for k in range(len(houses))) / len(houses)
+        assert taken[r["word"]] / (houses[0].strength + r["n_after"]) + left == pytest.approx(1)
 
 
 def test_language_model_beats_add_one_counts_on_held_out_text(spark, sf001):
