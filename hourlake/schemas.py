@@ -84,3 +84,8 @@ STUDY_BOX = {"lon_min": 105.7, "lat_min": 20.9, "lon_max": 106.0, "lat_max": 21.
 # Local wall-clock zone of the study area (no daylight saving).
 LOCAL_OFFSET = "+07:00"
 LOCAL_OFFSET_HOURS = 7
+
+
+def hourly_schema(measures: list[str]) -> T.StructType:
+    """Columns of a station's hourly file: its time, then the measures."""
+    return T.StructType([T.StructField("datetime", T.TimestampType()), *[T.StructField(m, T.DoubleType()) for m in measures]])
