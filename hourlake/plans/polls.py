@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hourlake.functions.time import plus_days, utc_midnight
 from hourlake.operators.planning import range_plan
 from hourlake.operators.quality import print_report
+from hourlake.operators.revisions import revision_report, revisions
 from hourlake.plans.serving import serving_copy
-from hourlake.schemas import AIR_VARIABLES, WEATHER_MEASURES
+from hourlake.schemas import AIR_MEASURES, AIR_VARIABLES, WEATHER_MEASURES
 from hourlake.session import fresh_path
 from hourlake.sources import feeds
 from hourlake.sources import pages as pg
@@ -66,6 +67,15 @@ def merge_partial_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.combine_feeds(pl.decode_hours(unique, "weather"), pl.decode_hours(unique, "air_quality"))
 
 
+def poll_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far polled values and forecasts were from the settled ones, by
+    measure and age of the hour: what the look-back of the loaders should cover."""
+    unique = pl.distinct_payloads(_payloads(spark, data_dir))
+    weather = revisions(pl.decode_hours(unique, "weather", ["fetched_at"]), WEATHER_MEASURES)
+    air = revisions(pl.decode_hours(unique, "air_quality", ["fetched_at"]), AIR_MEASURES)
+    return revision_report(weather.unionByName(air))
+
+
 def paged_measurements_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings decoded from landed measurement pages."""
     return pg.decode_pages(read_table(spark, data_dir, "measurement_pages"))
@@ -162,6 +172,22 @@ FROM ({WEATHER_PAYLOAD_UNPACK_SQL}) w FULL JOIN ({AIR_QUALITY_PAYLOAD_UNPACK_SQL
   ON w.batch_seq = a.batch_seq AND w.location_id = a.location_id AND w.datetime = a.datetime
 """
 
+POLL_REVISION_REPORT_SQL = f"""
+WITH polled AS (
+  FROM (UNPIVOT ({_unpack_sql("weather", WEATHER_MEASURES, "", ", fetched_at")})
+        ON {", ".join(WEATHER_MEASURES)} INTO NAME measure VALUE v)
+  UNION ALL
+  FROM (UNPIVOT ({_unpack_sql("air_quality", AIR_VARIABLES, "_cams", ", fetched_at")})
+        ON {", ".join(AIR_MEASURES)} INTO NAME measure VALUE v)),
+settled AS (SELECT location_id, datetime, measure, max(batch_seq) AS newest, max_by(v, batch_seq) AS final
+            FROM polled WHERE fetched_at >= datetime GROUP BY ALL),
+compared AS (SELECT measure, floor((epoch_us(fetched_at) - epoch_us(datetime)) / 3600000000)::INTEGER AS age_hours, abs(v - final) AS d
+             FROM polled JOIN settled USING (location_id, datetime, measure) WHERE batch_seq < newest)
+SELECT measure, age_hours, count(*) AS comparisons, avg(e) AS mae, sqrt(avg(e * e)) AS rmse
+FROM (SELECT *, CASE WHEN measure = 'wind_direction_10m' THEN least(d % 360, 360 - d % 360) ELSE d END AS e FROM compared)
+GROUP BY ALL
+"""
+
 PAYLOAD_ERRORS_SQL = f"""
 SELECT batch_seq, location_id, feed, status, issue, missing_values, surplus_values FROM (
   SELECT batch_seq, location_id, feed, status,
