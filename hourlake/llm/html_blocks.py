@@ -55,8 +55,12 @@ ASIDE_NAMES = re.compile(
 #: Of these, what may as well wrap a whole page; text in it is judged by its length, links and neighbours.
 WRAPPER_TAGS = frozenset(["form"])
 WRAPPER_NAMES = re.compile(r"(?:^|[\s_-])(?:menu|nav|navbar|sidebar|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-#: Names that say what an element has, not what it is: "with-sidebar", "has_nav".
-HAVING = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
+#: Within an article these may as well be its topic ("market-share"), so text decides there too.
+TOPIC_NAMES = re.compile(r"(?:^|[\s_-])(?:share|sharing|social)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that say what an element has, allows or is about, not what it is: "with-sidebar", "comments-open", "tag-cookies".
+HAVING = re.compile(
+    r"(?:^|(?<=\s))(?:(?:has|no|with|without|category|tag|topic)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?=\s|$)", re.IGNORECASE
+)
 MAIN_TAGS = frozenset(["article", "main"])
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
 
@@ -130,6 +134,7 @@ class BlockReader:
         self.blocks = [Block(NONE)]
         self.open: list[tuple[str, int]] = []  # elements and the area in them; -1: silent
         self.links = 0
+        self.marked = False  # whether an element marks the article
 
     def read(self, html: str) -> None:
         at, end = 0, len(html)
@@ -177,12 +182,17 @@ class BlockReader:
         role = attrs.get("role", "").lower()
         aside = tag in ASIDE_TAGS or role in ASIDE_ROLES or tag not in ("html", "body") and bool(ASIDE_NAMES.search(names))
         if tag in MAIN_TAGS and not (aside and self.area in (ASIDE, WRAPPER)):
+            self.marked = True
+            return ARTICLE
+        if tag == "h1" and self.area == NONE and not aside:
             return ARTICLE
         if self.area == ASIDE:
             return ASIDE
         if aside or tag == "header" and self.area != ARTICLE:
-            firm = tag in ASIDE_TAGS - WRAPPER_TAGS or tag == "header" or role in ASIDE_ROLES - WRAPPER_TAGS
-            return ASIDE if firm or self.area == ARTICLE or ASIDE_NAMES.search(WRAPPER_NAMES.sub(" ", names)) else WRAPPER
+            within = self.area == ARTICLE
+            spared = frozenset() if within else WRAPPER_TAGS
+            firm = tag in ASIDE_TAGS - spared or tag == "header" or role in ASIDE_ROLES - spared
+            return ASIDE if firm or ASIDE_NAMES.search((TOPIC_NAMES if within else WRAPPER_NAMES).sub(" ", names)) else WRAPPER
         return ARTICLE if self.area == ARTICLE or MAIN_NAMES.search(names) else self.area
 
     def close_element(self, tag: str) -> None:
@@ -215,9 +225,15 @@ class BlockReader:
 
 
 def read_blocks(html: str) -> list[Block]:
+    """The blocks of a page that hold words.  Where an element marks the article,
+    what stands in no area may belong to it or not, as in a wrapper."""
     reader = BlockReader()
     reader.read(html)
-    return [block for block in reader.blocks if block.words]
+    blocks = [block for block in reader.blocks if block.words]
+    for block in blocks:
+        if reader.marked and block.area == NONE:
+            block.area = WRAPPER
+    return blocks
 
 
 def features(blocks: list[Block]) -> np.ndarray:
