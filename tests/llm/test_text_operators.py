@@ -282,13 +282,13 @@ def test_codec_needs_the_folder_it_is_told(docs):
 
 def test_names_of_what_an_article_is_about_or_allows_lose_nothing():
     long = "The share of the market grew by a tenth last year, as sellers of all sizes said, and it may well grow on. " * 2
-    assert main_text(f"<div class='post comments-open tag-cookies'><p>{long}</p></div>") == long.strip()
+    assert html_blocks.main_text(f"<div class='post comments-open tag-cookies'><p>{long}</p></div>") == long.strip()
     page = f"<article><p>First words.</p><div class='market-share'><p>{long}</p></div><div class='share-buttons'>Tell others</div></article>"
-    assert main_text(page) == f"First words. {long.strip()}"
+    assert html_blocks.main_text(page) == f"First words. {long.strip()}"
 
 
 def test_text_decides_about_blocks_without_names_beside_a_marked_article():
     long = "Words of the article that go on for a while, as articles do, and then some more of them for good measure. " * 3
     page = f"<nav><a href='/'>Home</a></nav><h1>The title</h1><div>Only today: all for less</div><article><p>{long}</p></article>"
-    assert main_text(page) == f"The title {long.strip()}"
-    assert main_text(f"<article><p>A teaser.</p></article><div><p>{long}</p></div>").endswith(long.strip())
+    assert html_blocks.main_text(page) == f"The title {long.strip()}"
+    assert html_blocks.main_text(f"<article><p>A teaser.</p></article><div><p>{long}</p></div>").endswith(long.strip())
