@@ -20,7 +20,7 @@ from hourlake.llm.line_joins import remove_repeated_lines
 from hourlake.llm.quality_rules import keep_good_documents
 from hourlake.llm.source_mix import mixed_documents
 from hourlake.llm.tokens import encode_documents, rank_file
-from hourlake.session import fresh_path
+from hourlake.session import brief_shuffles, fresh_path
 from hourlake.sources.tables import read_table
 
 
@@ -66,6 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = fresh_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
+        result = stage(spark, docs, sf_dir)
+        with brief_shuffles(spark):
+            result.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.session import work_root
+from hourlake.session import brief_shuffles, work_root
 
 #: Rows of ids, counts or short names up to which a side is sent to every executor (some tens of MB).
 BROADCAST_ROWS = 400_000
 
 
 def kept(frame: DataFrame) -> DataFrame:
-    """The frame computed once, its rows in the cluster's checkpoint folder."""
+    """The frame computed once, its rows in the cluster's checkpoint folder.
+
+    What was shuffled for it is removed; only the rows stay."""
     work_root(frame.sparkSession)
-    return frame.checkpoint()
+    with brief_shuffles(frame.sparkSession):
+        return frame.select("*").checkpoint()
 
 
 def sized(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

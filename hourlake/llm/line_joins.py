@@ -30,7 +30,7 @@ from hourlake.sources.tables import read_table
 
 THRESHOLD = 0.8
 #: Bits of a word's number that lines needn't share to meet; those left take less room.
-SPARED_BITS = 15
+SPARED_BITS = 31
 #: So many words lead a line to the first line that has them too.
 MEETING_WORDS = 3
 
@@ -116,12 +116,18 @@ def first_meetings(classes: DataFrame, threshold: float) -> DataFrame:
 
 def candidate_pairs(later: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of a class of ``later`` and an earlier one of ``classes``
-    that may be similar, from rows (first, size, rarest, low, high)."""
-    a, b = (
-        rows.select("first", "size", "low", "high", F.posexplode("rarest").alias("at", "word")).alias(name)
-        for name, rows in (("a", later), ("b", classes))
-    )
-    size_a, size_b, at_a, at_b = F.col("a.size"), F.col("b.size"), F.col("a.at"), F.col("b.at")
+    that may be similar, from rows (first, size, rarest, low, high); ``later``
+    is a part of ``classes``.
+
+    Both sides of the join are the same rows, so they are shuffled once.  For
+    that the other classes are not left out of one side but have the places of
+    their words counted down from -1."""
+    others = classes.select("first").join(later.select("first"), "first", "left_anti")
+    marked = classes.join(sized(others.withColumn("other", F.lit(True))), "first", "left")
+    at = F.when(F.col("other"), -1 - F.col("at")).otherwise(F.col("at")).alias("at")
+    words = marked.select("first", "size", "low", "high", "other", F.posexplode("rarest").alias("at", "word")).select("first", "size", "low", "high", at, "word")
+    a, b = words.alias("a"), words.alias("b")
+    size_a, size_b, at_a, at_b = F.col("a.size"), F.col("b.size"), F.col("a.at"), F.greatest(F.col("b.at"), -1 - F.col("b.at"))
     most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
 
     def among_rarest(at: Column, size: Column) -> Column:
@@ -133,7 +139,7 @@ def candidate_pairs(later: DataFrame, classes: DataFrame, threshold: float) -> D
             b,
             (F.col("a.word") == F.col("b.word"))
             & (F.col("b.first") < F.col("a.first"))
-            & F.when(size_a < size_b, among_rarest(at_a, size_a)).otherwise(among_rarest(at_b, size_b))
+            & F.when(at_a < 0, False).when(size_a < size_b, among_rarest(at_a, size_a)).otherwise(among_rarest(at_b, size_b))
             & (most >= common_words(size_a, size_b, threshold))
             & may_share("a", "b", threshold),
         )
@@ -179,7 +185,7 @@ def remove_repeated_lines(
         .agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"), *[F.first(c).alias(c) for c in ("rarest", "low", "high")])
         .drop("digest", "digest_2")
     )
-    repeats = kept(similar_pairs(kept(first_meetings(classes, threshold)), narrow, threshold).select(F.col("a").alias("first")).distinct())
+    repeats = sized(similar_pairs(kept(first_meetings(classes, threshold)), narrow, threshold).select(F.col("a").alias("first")).distinct())
     open_ = classes.join(repeats, "first", "left_anti")
     similar = similar_pairs(kept(candidate_pairs(open_, classes, threshold)), narrow, threshold)
     later = sized(repeats.unionByName(similar.select(F.col("a").alias("first")).distinct()))
