@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.time import render_wall_clock, semester_label
+from hourlake.operators.partitions import dealt
 from hourlake.operators.readings import archive_folder, with_archive_folder
 from hourlake.schemas import AIR_MEASURES, LOCAL_OFFSET_HOURS, WEATHER_MEASURES
 from hourlake.session import write_small_file
@@ -91,7 +92,7 @@ def write_per_station(df: DataFrame, path: str, key: str = "location_id") -> Non
     """One output folder per station; rewriting replaces those stations'
     folders (dynamic partition overwrite) and leaves the others."""
     (
-        df.repartitionByRange(key, *[c for c in ("datetime",) if c in df.columns])
+        dealt(df, key, *[c for c in ("datetime",) if c in df.columns], in_order=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -111,7 +112,7 @@ def write_per_semester(readings: DataFrame, path: str) -> None:
         .drop("month")
     )
     (
-        foldered.repartitionByRange("locationid", "year", "semester", "file_key")
+        dealt(foldered, "locationid", "year", "semester", "file_key", in_order=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
