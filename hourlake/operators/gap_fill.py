@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourlake.operators.partitions import dealt
+
 HOUR = 3_600_000_000  # microseconds
 HELD_OUT_EVERY = 5
 #: Hours to each side of the two means.
@@ -40,7 +42,7 @@ def complete_hours(means: DataFrame) -> DataFrame:
     """One row per hour from a station's first to its last: each measured hour is followed by the gap after it."""
     order = Window.partitionBy("location_id").orderBy("at")
     last = F.coalesce(F.lead("at").over(order) - HOUR, F.col("at"))
-    spans = means.select("location_id", F.col("at").alias("start"), "measured", last.alias("end"))
+    spans = dealt(means, "location_id").select("location_id", F.col("at").alias("start"), "measured", last.alias("end"))
     return spans.select("location_id", "start", "measured", F.explode(F.sequence("start", "end", F.lit(HOUR))).alias("at")).select(
         "location_id", "at", F.when(F.col("at") == F.col("start"), F.col("measured")).alias("measured")
     )
@@ -51,7 +53,7 @@ def with_neighbours(measured: DataFrame, modelled: DataFrame) -> DataFrame:
     each hour rest on; ``modelled`` holds hourly means of the modelled pollutant."""
     held_out = F.col("measured").isNotNull() & (F.pmod(F.col("at") / HOUR, F.lit(HELD_OUT_EVERY)) == 0)
     series = complete_hours(measured).join(modelled, ["location_id", "at"], "left").withColumn("held_out", held_out)
-    series = series.withColumn("known", F.when(~F.col("held_out"), F.col("measured")))
+    series = dealt(series.withColumn("known", F.when(~F.col("held_out"), F.col("measured"))), "location_id")
     station = Window.partitionBy("location_id")
     forwards, backwards = station.orderBy("at"), station.orderBy(F.col("at").desc())
     neighbour = F.last(F.when(F.col("known").isNotNull(), F.struct("at", "known", "modelled")), ignorenulls=True)
