@@ -254,8 +254,10 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
 
     wanted = blocks.select(F.col("block").alias("asking"), F.posexplode("words").alias("at", "word"))
     known = words.select("word", F.col("n_before").alias("n"), *predicted)
+    # Pairs meet by one hash of both words, which takes half the room when shuffled.
+    pair = F.xxhash64("context", "word").alias("pair")
     answers = wanted.join(known, "word").drop("word").unionByName(
-        asked_pairs(blocks).join(own, ["context", "word"]).select("asking", "at", "own"), allowMissingColumns=True
+        asked_pairs(blocks).select("asking", "at", pair).join(own.select(pair, "own"), "pair").drop("pair"), allowMissingColumns=True
     )
     return (
         blocks.groupBy("block")
