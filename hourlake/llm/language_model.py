@@ -1,11 +1,15 @@
 """Score texts by a hierarchical Pitman-Yor language model of the corpus.
 
 Texts are read once into blocks of numbered words.  Every word seen in training
-is a context with a restaurant of its own.  Pairs of a context and a word are
-rows, as are the totals of each word; a sweep joins the totals to the pairs,
-samples their seating and sums it up anew.  What the sweeps after the first
-predict is averaged.  To score, a block asks for the words and pairs it
-contains, so neither a task nor the driver holds the model.
+is a context with a restaurant of its own.  Blocks hold what they know of pairs
+of a context and a word; to sum it up, each sends sorted lists of keys and
+values to the parts of the keys' range, where equal keys of all blocks meet, and
+gets the sums back in the same order.  So pairs are counted once, and in each
+sweep the tables of every word.  What the sweeps after the first predict is
+averaged.  Neither a task nor the driver holds the model.
+
+Chance depends on the pair and the sweep alone, so blocks that share a pair
+draw the same tables for it, and scores don't depend on how rows are dealt.
 
 Defined results for odd input: a null or empty text is scored as its end
 alone; rows without an id count as training text; repeated rows are scored
@@ -14,16 +18,17 @@ alike; an empty table, or one without training text, gives uniform scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm.joins import BROADCAST_ROWS, kept
+from hourlake.llm.joins import kept
 from hourlake.llm.line_tokens import hash_words
-from hourlake.llm.seating import House, draw_tables
+from hourlake.llm.seating import House, keyed_tables, mixed
 from hourlake.sources.tables import read_table
 
 END = -1
@@ -31,14 +36,38 @@ END = -1
 BLOCK_TOKENS = 4_000_000
 SWEEPS = 3
 BURN_IN = 1
+#: So many keys of all blocks meet in one part.
+PART_KEYS = 2_000_000
+
+LETTERS = "part int, block bigint, size int, keys binary, values array<binary>"
+ANSWERS = "part int, block bigint, size int, values array<binary>, totals array<double>"
+SEATS = "block bigint, words binary, n_words int, pairs binary, n binary, n_pairs int, by_word array<binary>"
 
 
 def packed(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+    """Compressed by the place of bytes in a value, as the upper ones hardly differ."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(blob: bytes, size: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(blob, size * np.dtype(kind).itemsize, codec="zstd"), kind)
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(blob, size * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, size).T).view(kind).reshape(size)
+
+
+def token_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """Hashes of each text's lower-cased words and of its end."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    flat = words.flatten().dictionary_encode()
+    known = flat.dictionary.cast(pa.binary()).to_pylist()
+    hashes = hash_words(known)
+    place = flat.indices.to_numpy()
+    full = np.array([word != b"" for word in known], bool)[place]
+    ends = np.append(0, np.cumsum(full))[words.offsets.to_numpy()[1:]]
+    sizes = np.diff(ends, prepend=0)
+    found = np.full(len(texts) + full.sum(), END, np.int64)
+    found[np.arange(full.sum()) + np.repeat(np.arange(len(texts)), sizes)] = hashes[place[full]]
+    return np.split(found, (ends + np.arange(1, len(texts) + 1))[:-1])
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +84,11 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     ids, held, texts, size = [], [], [], 0
     for batch in batches:
-        for doc, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            found = hash_words((text.as_py() or "").encode().lower().split())
+        for doc, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), token_hashes(batch.column(2))):
             ids.append(doc)
             held.append(bool(out))
-            texts.append(np.append(found, END))
-            size += len(found) + 1
+            texts.append(text)
+            size += len(text)
             if size >= BLOCK_TOKENS:
                 yield block(ids, held, texts)
                 ids, held, texts, size = [], [], [], 0
@@ -83,6 +111,12 @@ class Block:
         an end, which is also the last token of the text before and word 0."""
         return np.append(0, self.tokens[:-1]).astype(np.int64) * len(self.words) + self.tokens
 
+    def counted_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different pairs, ascending, and how often each stands in training texts."""
+        marked = np.sort(self.pairs() * 2 + self.training)
+        first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+        return marked[first] >> 1, np.add.reduceat(marked & 1, first)
+
 
 def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
@@ -90,49 +124,101 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield Block({name: batch.column(name)[k].as_py() for name in ("ids", "held", "ends", "words", "tokens")})
 
 
-def count_pairs(blocks: DataFrame) -> DataFrame:
-    """Training counts of every word by the word before it."""
+def letters(block: int, parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys of a block and values of each, for every part of the keys' range."""
+    cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.int64) * ((2**63 - 1) // parts))
+    edges = [0, *cuts.tolist(), len(keys)]
+    rows = [
+        {
+            "part": part, "block": block, "size": end - start, "keys": packed(np.diff(keys[start:end], prepend=0)),
+            "values": [packed(v[start:end].astype(float)) for v in values],
+        }
+        for part, (start, end) in enumerate(zip(edges, edges[1:])) if end > start
+    ]
+    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.binary())]
+    return pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(("part", "block", "size", "keys", "values"), kinds))))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            pairs, n = np.unique(block.pairs()[block.training], return_counts=True)
-            context, word = np.divmod(pairs, len(block.words))
-            yield from slices(context=block.words[context], word=block.words[word], n=n.astype(np.int64))
 
-    return blocks.mapInArrow(count, "context bigint, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
+def answered(sent: DataFrame, answer: Callable[..., tuple[list[np.ndarray], list[float]]]) -> DataFrame:
+    """What each block gets back for its letters, and totals, which stand on one row of each part.
 
+    ``answer`` gets the different keys of a part, the place of each letter's keys
+    among them and their values; it returns values for the letters' keys and totals."""
 
-def slices(rows: int = 100_000, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The columns in batches of so many rows."""
-    whole = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
-    for at in range(0, whole.num_rows, rows):
-        yield whole.slice(at, rows)
+    def meet(part: pa.Table) -> pa.Table:
+        part = part.sort_by("block")
+        sizes = part["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpacked(k.as_py(), n, np.int64)) for k, n in zip(part["keys"], sizes)])
+        values = [np.concatenate(column) for column in zip(*[[unpacked(v, n, float) for v in row.as_py()] for row, n in zip(part["values"], sizes)])]
+        keys, place = np.unique(keys, return_inverse=True)
+        found, totals = answer(keys, place, *values)
+        ends = np.cumsum(sizes).tolist()
+        back = [[packed(v[end - n : end]) for v in found] for end, n in zip(ends, sizes)]
+        first = [[float(t) for t in totals], *[None] * (len(sizes) - 1)]
+        return pa.table([part["part"], part["block"], part["size"], pa.array(back, pa.list_(pa.binary())), pa.array(first, pa.list_(pa.float64()))], ["part", "block", "size", "values", "totals"])
 
+    return kept(sent.groupBy("part").applyInArrow(meet, ANSWERS))
 
-def by_word(pairs: DataFrame, **values: Column) -> DataFrame:
-    """Sums of the values over all pairs of each word: ``<name>_after`` where
-    the word is the context, ``<name>_before`` where it follows one."""
-    named = [value.cast("double").alias(name) for name, value in values.items()]
-    sides = pairs.select(
-        F.explode(F.array(F.struct(F.col("context").alias("word"), F.lit(True).alias("first")), F.struct("word", F.lit(False).alias("first")))).alias("side"),
-        *named,
-    )
-    first = F.col("side.first")
-    sums = [F.sum(F.when(side, F.col(name)).otherwise(0.0)).alias(f"{name}_{end}") for name in values for side, end in ((first, "after"), (~first, "before"))]
-    return sides.groupBy(F.col("side.word").alias("word")).agg(*sums)
 
+def summed(answers: DataFrame, size: int) -> list[float]:
+    """Totals over all parts."""
+    return [x or 0.0 for x in answers.agg(*[F.sum(F.col("totals")[k]) for k in range(size)]).first()]
 
-def seated(discount: float, seed: int):
-    """A function of columns (customers, weight of a new table, word) that draws tables."""
 
-    @F.arrow_udf("double")
-    def draw(customers: pa.Array, opens: pa.Array, word: pa.Array) -> pa.Array:
-        start = [seed, len(word), *(word.to_numpy(zero_copy_only=False)[:4] + 1)]
-        random = np.random.default_rng([int(k) for k in start])
-        n, weight = (c.to_numpy(zero_copy_only=False).astype(float) for c in (customers, opens))
-        return pa.array(draw_tables(n, weight, discount, random), pa.float64())
+def in_order(answers: pa.Table) -> list[np.ndarray]:
+    """The values that a block got back, in the order of its keys."""
+    rows = answers.select(["part", "size", "values"]).sort_by("part").to_pylist()
+    return [np.concatenate(column) for column in zip(*[[unpacked(v, row["size"], float) for v in row["values"]] for row in rows])]
 
-    return draw
+
+def pair_keys(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """One hash for both words of each pair."""
+    context, word = np.divmod(pairs, len(words))
+    return (mixed(mixed(words.view(np.uint64))[context] + words.view(np.uint64)[word]) >> np.uint64(1)).view(np.int64)
+
+
+def count_pairs(blocks: DataFrame, parts: int) -> DataFrame:
+    """For every block the training counts, over all blocks, of its different
+    pairs by their keys.  They are negative but in the first block that trains on
+    the pair.  The totals are the pairs seen once and twice."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block in zip(batch.column("block").to_pylist(), blocks_in([batch]), strict=True):
+                pairs, n = block.counted_pairs()
+                keys = pair_keys(block.words, pairs)
+                order = np.argsort(keys)
+                yield letters(number, parts, keys[order], n[order])
+
+    def answer(keys: np.ndarray, place: np.ndarray, n: np.ndarray) -> tuple[list[np.ndarray], list[float]]:
+        total = np.bincount(place, n, len(keys))
+        trains = np.flatnonzero(n)[::-1]
+        owner = np.full(len(keys), -1)
+        owner[place[trains]] = trains
+        return [np.where(owner[place] == np.arange(len(place)), 1, -1) * total[place]], [(total == 1).sum(), (total == 2).sum()]
+
+    return answered(blocks.mapInArrow(count, LETTERS), answer)
+
+
+def by_pair(block: Block, pairs: np.ndarray, counts: pa.Table) -> np.ndarray:
+    """The answers of ``count_pairs`` in the order of the block's pairs."""
+    n = np.empty(len(pairs))
+    n[np.argsort(pair_keys(block.words, pairs))] = in_order(counts)[0]
+    return n
+
+
+def seats_of(number: int, words: np.ndarray, pairs: np.ndarray, n: np.ndarray) -> pa.Table:
+    """A block's pairs that are seen more than once, and for each word its tables
+    in pairs seen once, which have one table in every seating, and its customers."""
+    context, word = np.divmod(pairs, len(words))
+    lone, more, mine = n == 1, np.abs(n) > 1, np.maximum(n, 0)
+    by_word = [np.bincount(at, weight, len(words)) for weight in (lone, mine) for at in (context, word)]
+    row = {
+        "block": number, "words": packed(words), "n_words": len(words), "pairs": packed(np.diff(pairs[more], prepend=0)), "n": packed(n[more]),
+        "n_pairs": int(more.sum()), "by_word": [packed(v) for v in by_word],
+    }
+    kinds = (pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.binary()))
+    return pa.table([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
 
 def share_of_one(one: int, two: int) -> float:
@@ -140,72 +226,117 @@ def share_of_one(one: int, two: int) -> float:
     return min(0.95, max(0.05, one / (one + 2 * two))) if one else 0.5
 
 
-def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[House]]:
-    """From counted pairs: pairs with the mean number of customers that are left
-    to each after discounts (``own``), words with their counts and, for each
-    sweep that counts, their probability at the root (``root_0``, ...) and that of
-    ordering from there (``fallback_0``, ...), and the houses of these sweeps.
-
-    A prediction is linear in the tables of its pair, so their mean will do; the
-    two others are multiplied, so they are handed over for every sweep.  A pair
-    seen once has one table in every seating and takes no part in the sweeps.
-    """
-    lone = F.col("n") == 1
-    words = kept(by_word(pairs, n=F.col("n"), tables=F.lit(1), lone=lone.cast("int")).withColumn("at_root", F.lit(1.0)))
-    one, two = pairs.agg(F.count_if(lone), F.count_if(F.col("n") == 2)).first()
-    root_one, root_two, size, n_words = words.agg(
-        *[F.count_if(F.col("tables_before") == k) for k in (1, 2)], F.count_if(F.col("n_before") > 0), F.count("*")
-    ).first()
-    discount, root_discount = share_of_one(one, two), share_of_one(root_one, root_two)
-
-    def house_of(words: DataFrame) -> House:
-        customers, tables = words.agg(F.sum("tables_before"), F.sum("at_root")).first()
-        return House(customers or 0.0, tables or 0.0, discount, root_discount, size)
-
-    def recounted(words: DataFrame, rows: DataFrame, tables: Column) -> DataFrame:
-        sums = by_word(rows, tables=tables)
-        ends = {f"tables_{end}": F.col(f"lone_{end}") + F.coalesce(f"tables_{end}", F.lit(0.0)) for end in ("after", "before")}
-        return words.drop("tables_after", "tables_before").join(sums, "word", "left").withColumns(ends)
-
-    def beside_pairs(values: DataFrame) -> DataFrame:
-        return F.broadcast(values) if n_words <= BROADCAST_ROWS else values
-
-    rows, house, houses = pairs.filter(~lone).withColumn("sum_tables", F.lit(0.0)), house_of(words), []
-    for seed in range(SWEEPS):
-        contexts = beside_pairs(words.select(F.col("word").alias("context"), (house.strength + discount * F.col("tables_after")).alias("opens")))
-        likely = beside_pairs(words.select("word", house.root_probability(F.col("tables_before"), F.col("at_root")).alias("likely")))
-        weight = F.col("opens") * F.col("likely")
-        rows = kept(
-            rows.join(contexts, "context").join(likely, "word")
-            .select("context", "word", "n", "sum_tables", seated(discount, seed)("n", weight, "word").alias("tables"))
-            .withColumn("sum_tables", F.col("sum_tables") + F.col("tables") * int(seed >= BURN_IN))
-        )
-        at_root = seated(root_discount, seed)("tables_before", F.lit(house.new_root_table) + 0 * F.col("tables_before"), "word")
-        words = kept(recounted(words, rows, F.col("tables")).withColumn("at_root", at_root))
-        house = house_of(words)
-        if seed >= BURN_IN:
-            words = words.withColumns({
-                f"root_{len(houses)}": house.root_probability(F.col("tables_before"), F.col("at_root")),
-                f"fallback_{len(houses)}": house.fallback(F.col("n_after"), F.col("tables_after")),
-            })
-            houses.append(house)
-    mean = F.col("sum_tables") / len(houses)
-    own = rows.select("context", "word", (F.col("n") - discount * mean).alias("own"))
-    return own.unionByName(pairs.filter(lone).select("context", "word", F.lit(1 - discount).alias("own"))), words, houses
-
-
-def asked_pairs(blocks: DataFrame) -> DataFrame:
-    """The different pairs of each block, with their places in ascending order."""
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for asking, block in zip(batch.column("block").to_pylist(), blocks_in([batch]), strict=True):
-                pairs = np.unique(block.pairs())
-                context, word = np.divmod(pairs, len(block.words))
-                at = np.arange(len(pairs), dtype=np.int32)
-                yield from slices(asking=np.full(len(pairs), asking), at=at, context=block.words[context], word=block.words[word])
+def tables_of(words: np.ndarray, pairs: np.ndarray, n: np.ndarray, state: list[np.ndarray], house: House, sweep: int) -> np.ndarray:
+    """Tables of pairs that a sweep draws, given the tables of words before it."""
+    context, word = np.divmod(pairs, len(words))
+    after, before, at_root = state[:3]
+    opens = (house.strength + house.discount * after)[context] * house.root_probability(before, at_root)[word]
+    return keyed_tables(np.abs(n), opens, house.discount, pair_keys(words, pairs), sweep)
+
+
+def sample(seats: DataFrame, parts: int, one: float, two: float) -> tuple[DataFrame, list[House], float]:
+    """The tables of words at first, when every pair has one, and after each sweep
+    (column ``sweep``), for every block; the house at each of these times; and the
+    number of training tokens.  The values are tables where the word is the context,
+    tables where it follows one, those at the root and, at first only, customers of the first two kinds."""
+    discount = share_of_one(one, two)
+
+    def sums(seat: pa.Table, draw: Callable[..., np.ndarray], first: bool = False) -> pa.Table:
+        row = seat.to_pylist()[0]
+        size = row["n_words"]
+        words, pairs, n = unpacked(row["words"], size, np.int64), np.cumsum(unpacked(row["pairs"], row["n_pairs"], np.int64)), unpacked(row["n"], row["n_pairs"], float)
+        pairs, n = pairs[n > 0], n[n > 0]  # those of other blocks are summed there
+        tables = draw(words, pairs, n)
+        lone, customers = np.split(np.array([unpacked(v, size, float) for v in row["by_word"]]), 2)
+        tables = [alone + np.bincount(at, tables, size) for alone, at in zip(lone, np.divmod(pairs, size))]
+        return pa.Table.from_batches([letters(row["block"], parts, words, *tables, *(customers if first else ()))])
+
+    def seated(sent: DataFrame, at_root: Callable[..., np.ndarray]) -> DataFrame:
+        def answer(keys: np.ndarray, place: np.ndarray, *values: np.ndarray) -> tuple[list[np.ndarray], list[float]]:
+            after, before, *customers = (np.bincount(place, v, len(keys)) for v in values)
+            root = at_root(before, keys)
+            totals = [before.sum(), root.sum(), (before > 0).sum(), (before == 1).sum(), (before == 2).sum(), *(n.sum() for n in customers)]
+            return [v[place] for v in (after, before, root, *customers)], totals
+
+        return answered(sent, answer)
+
+    def swept(state: DataFrame, house: House, sweep: int) -> DataFrame:
+        def draw(seat: pa.Table, answers: pa.Table) -> pa.Table:
+            now = in_order(answers)
+            return sums(seat, lambda words, pairs, n: tables_of(words, pairs, n, now, house, sweep))
+
+        def at_root(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+            return keyed_tables(before, np.full(len(before), house.new_root_table), house.root_discount, words, sweep)
+
+        return seated(seats.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(draw, LETTERS), at_root)
+
+    first = seats.groupBy("block").applyInArrow(lambda seat: sums(seat, lambda words, pairs, n: np.ones(len(n)), first=True), LETTERS)
+    state = seated(first, lambda before, words: np.minimum(before, 1))
+    customers, tables, size, root_one, root_two, total = summed(state, 6)
+    root_discount = share_of_one(root_one, root_two)
+    houses, states = [House(customers, tables, discount, root_discount, int(size))], state.withColumn("sweep", F.lit(0))
+    for sweep in range(SWEEPS):
+        state = swept(state, houses[-1], sweep)
+        customers, tables = summed(state, 2)
+        houses.append(House(customers, tables, discount, root_discount, int(size)))
+        states = states.unionByName(state.withColumn("sweep", F.lit(sweep + 1)))
+    return states, houses, total
+
+
+def states_in(answers: pa.Table) -> list[list[np.ndarray]]:
+    """The tables of a block's words at first and after each sweep."""
+    sweeps = answers["sweep"].to_numpy()
+    return [in_order(answers.filter(pa.array(sweeps == k))) for k in range(SWEEPS + 1)]
+
+
+def customers_left(words: np.ndarray, pairs: np.ndarray, n: np.ndarray, states: list, houses: list[House]) -> np.ndarray:
+    """The mean number of customers that are left to each pair after discounts."""
+    n, more = np.abs(n), np.abs(n) > 1
+    tables = np.minimum(n, 1)
+    tables[more] = sum(tables_of(words, pairs[more], n[more], states[k], houses[k], k) for k in range(BURN_IN, SWEEPS)) / (SWEEPS - BURN_IN)
+    return n - houses[0].discount * tables
 
-    return blocks.mapInArrow(ask, "asking bigint, at int, context bigint, word bigint")
+
+def train(pairs: DataFrame) -> tuple[DataFrame, DataFrame, list[House]]:
+    """From different pairs (context, word, n) that were counted elsewhere: pairs
+    with the mean number of customers that are left to each after discounts
+    (``own``), words with their customers and, for each sweep that counts, their
+    probability at the root (``root_0``, ...) and that of ordering from there
+    (``fallback_0``, ...), and the houses of these sweeps."""
+
+    def seat(part: pa.Table) -> pa.Table:
+        context, word = part["context"].to_numpy(), part["word"].to_numpy()
+        words, place = np.unique(np.concatenate([context, word]), return_inverse=True)
+        return seats_of(part["block"][0].as_py(), words, place[: len(word)] * len(words) + place[len(word) :], part["n"].to_numpy().astype(float))
+
+    one, two, size = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count("*")).first()
+    parts = 1 + size // PART_KEYS
+    dealt = kept(pairs.select("context", "word", "n", F.pmod(F.xxhash64("context", "word"), F.lit(parts)).alias("block")))
+    states, houses, _ = sample(kept(dealt.groupBy("block").applyInArrow(seat, SEATS)), parts, one, two)
+    counted = houses[BURN_IN + 1 :]
+    predicted = [f"{part}_{k}" for k in range(len(counted)) for part in ("root", "fallback")]
+
+    def own(part: pa.Table, answers: pa.Table) -> pa.Table:
+        context, word = part["context"].to_numpy(), part["word"].to_numpy()
+        words, place = np.unique(np.concatenate([context, word]), return_inverse=True)
+        left = customers_left(words, place[: len(word)] * len(words) + place[len(word) :], part["n"].to_numpy().astype(float), states_in(answers), houses)
+        return pa.table({"context": context, "word": word, "own": left})
+
+    def describe(part: pa.Table, answers: pa.Table) -> pa.Table:
+        words = np.unique(np.concatenate([part["context"].to_numpy(), part["word"].to_numpy()]))
+        found = states_in(answers)
+        columns = {"word": words, "n_after": found[0][3], "n_before": found[0][4]}
+        for k, (house, state) in enumerate(zip(counted, found[BURN_IN + 1 :])):
+            columns |= {f"root_{k}": house.root_probability(state[1], state[2]), f"fallback_{k}": house.fallback(found[0][3], state[0])}
+        return pa.table(columns)
+
+    both = dealt.groupBy("block").cogroup(states.groupBy("block"))
+    kinds = ", ".join(f"{name} double" for name in ("n_after", "n_before", *predicted))
+    return (
+        both.applyInArrow(own, "context bigint, word bigint, own double"),
+        both.applyInArrow(describe, f"word bigint, {kinds}").dropDuplicates(["word"]),
+        counted,
+    )
 
 
 def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> DataFrame:
@@ -216,52 +347,43 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: Column) -> Da
         read_blocks, "ids array<bigint>, held array<boolean>, ends array<bigint>, words array<bigint>, tokens binary"
     )
     blocks = kept(blocks.withColumn("block", F.monotonically_increasing_id()))
-    own, words, houses = train(kept(count_pairs(blocks)))
-    total = int(words.agg(F.sum("n_before")).first()[0] or 0)
-    strength, least = houses[0].strength, total + houses[0].words + 1
-    predicted = [f"{part}_{k}" for k in range(len(houses)) for part in ("root", "fallback")]
+    n_tokens, n_words = blocks.agg(F.sum(F.element_at("ends", -1)), F.sum(F.size("words"))).first()
+    counts = count_pairs(blocks, 1 + (n_tokens or 0) // PART_KEYS)
 
-    def score(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block({name: asked[name][0].as_py() for name in ("ids", "held", "ends", "words", "tokens")})
-        size = len(block.words)
-        of_pair = answers["own"].is_valid().to_numpy()
-        at = answers["at"].to_numpy()
+    def seat(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        block = next(blocks_in(asked.to_batches()))
+        pairs, _ = block.counted_pairs()
+        return seats_of(asked["block"][0].as_py(), block.words, pairs, by_pair(block, pairs, answers))
 
-        def of_words(name: str, unseen: float) -> np.ndarray:
-            values = np.full(size, unseen)
-            values[at[~of_pair]] = answers[name].to_numpy()[~of_pair]
-            return values
+    seats = kept(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(seat, SEATS))
+    states, houses, total = sample(seats, 1 + (n_words or 0) // PART_KEYS, *summed(counts, 2))
 
-        n = of_words("n", 0.0)
+    def score(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        block = next(blocks_in(asked.to_batches()))
         pairs, place = np.unique(block.pairs(), return_inverse=True)
-        context, word = np.divmod(pairs, size)
-        likely = np.zeros(len(pairs))
-        for k, house in enumerate(houses):
-            root, fallback = of_words(f"root_{k}", house.root_probability(0.0, 0.0)), of_words(f"fallback_{k}", 1.0)
-            likely += fallback[context] * root[word] / len(houses)
-        at = at[of_pair]
-        likely[at] += answers["own"].to_numpy()[of_pair] / (strength + n[context[at]])
-        likely = likely[place]
+        context, word = np.divmod(pairs, len(block.words))
+        states = states_in(answers)
+        n = states[0][4]
+        left = customers_left(block.words, pairs, by_pair(block, pairs, answers.filter(pa.array(answers["sweep"].to_numpy() < 0))), states, houses)
+        likely = left / (houses[0].strength + n[context])
+        counted = list(zip(houses, states))[BURN_IN + 1 :]
+        for house, (after, before, at_root) in counted:
+            likely += house.fallback(n, after)[context] * house.root_probability(before, at_root)[word] / len(counted)
+        base = np.log10((n + 1) / (total + houses[0].words + 1))
         starts = block.ends - block.sizes
-        sums = [np.add.reduceat(x, starts) for x in ((n[block.tokens] > 0).astype(float), np.log10((n[block.tokens] + 1) / least), np.log10(likely))]
+        sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(float)[block.tokens], base[block.tokens], np.log10(likely)[place])]
         return pa.table(
             {
                 "doc_id": pa.array(block.ids, pa.int64()), "held_out": pa.array(block.held), "n_tokens": pa.array(block.sizes),
-                "n_known": pa.array(sums[0].astype(np.int64)), "train_tokens": pa.array(np.full(len(starts), total)),
+                "n_known": pa.array(sums[0].astype(np.int64)), "train_tokens": pa.array(np.full(len(starts), int(total))),
                 "base_score": pa.array(sums[1]), "score": pa.array(sums[2]),
             }
         )
 
-    wanted = blocks.select(F.col("block").alias("asking"), F.posexplode("words").alias("at", "word"))
-    known = words.select("word", F.col("n_before").alias("n"), *predicted)
-    # Pairs meet by one hash of both words, which takes half the room when shuffled.
-    pair = F.xxhash64("context", "word").alias("pair")
-    answers = wanted.join(known, "word").drop("word").unionByName(
-        asked_pairs(blocks).select("asking", "at", pair).join(own.select(pair, "own"), "pair").drop("pair"), allowMissingColumns=True
-    )
+    answers = states.unionByName(counts.withColumn("sweep", F.lit(-1)))
     return (
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("asking"))
+        .cogroup(answers.groupBy("block"))
         .applyInArrow(
             score,
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",

@@ -7,6 +7,7 @@ which all others order; behind the root every word is equally likely.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +39,33 @@ class House:
         return (customers - self.root_discount * tables + self.new_root_table) / (self.strength + self.root_customers)
 
 
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, each turned into one that looks random (SplitMix64)."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)
+
+
+def keyed_tables(customers: np.ndarray, opens: np.ndarray, discount: float, keys: np.ndarray, seed: int) -> np.ndarray:
+    """Like ``draw_tables``, but chance depends on each dish's key and the seed alone."""
+    state = mixed(keys.view(np.uint64) ^ mixed(np.array([seed], np.uint64)))
+
+    def uniform(rows: np.ndarray, step: int) -> np.ndarray:
+        return (mixed(state[rows] + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
+
+    return seat_customers(customers, opens, discount, uniform)
+
+
 def draw_tables(customers: np.ndarray, opens: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables that so many customers of a dish take; ``opens`` weighs a new table.
+    """Tables that so many customers of a dish take; ``opens`` weighs a new table."""
+    return seat_customers(customers, opens, discount, lambda rows, step: draw.random(len(rows)))
+
+
+def seat_customers(
+    customers: np.ndarray, opens: np.ndarray, discount: float, uniform: Callable[[np.ndarray, int], np.ndarray]
+) -> np.ndarray:
+    """Tables, from numbers in [0, 1) that ``uniform`` gives for dishes and a step.
 
     While no table is opened, each customer is less likely to open one than the
     last.  So the next who might is found by the chance of now, all before are
@@ -48,13 +74,15 @@ def draw_tables(customers: np.ndarray, opens: np.ndarray, discount: float, draw:
     """
     tables = np.minimum(customers, 1).astype(float)
     left = np.flatnonzero(customers > 1)
-    seated = np.ones(len(left))
+    seated, step = np.ones(len(left)), 0
     while len(left):
         weight, taken = opens[left], discount * tables[left]
         chance = weight / (weight + seated - taken)
-        seated = seated + draw.geometric(chance) - 1
+        # Passed over are so many as fail before the first success; log1p of -chance is never zero.
+        seated = seated + np.floor(np.log1p(-uniform(left, step)) / np.log1p(-chance))
         there = seated < customers[left]
         left, seated, weight, taken, chance = (x[there] for x in (left, seated, weight, taken, chance))
-        tables[left] += draw.random(len(left)) * chance < weight / (weight + seated - taken)
+        tables[left] += uniform(left, step + 1) * chance < weight / (weight + seated - taken)
         seated += 1
+        step += 2
     return tables

@@ -258,6 +258,14 @@ def test_every_previous_word_is_a_context_of_its_own(spark):
     assert scores[60] - scores[61] > 200  # two digits for each of the hundred pairs
 
 
+def test_language_model_scores_do_not_depend_on_how_rows_are_dealt(docs):
+    few, many = (
+        {r["doc_id"]: r["score"] for r in language_model.score_texts(docs.repartition(n), "doc_id", "text", F.col("doc_id") % 5 == 2).collect()}
+        for n in (1, 7)
+    )
+    assert few == pytest.approx(many, rel=1e-9)
+
+
 def test_seen_and_unseen_words_share_a_probability_of_one(spark):
     pairs = spark.createDataFrame([(-1, 1, 3), (1, 2, 2), (1, -1, 1), (2, -1, 2)], "context bigint, word bigint, n bigint")
     own, words, houses = language_model.train(pairs)
