@@ -24,7 +24,8 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: Cuts a text only where the split pattern cuts too, at the edges of white space.
 CHUNKS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
 #: What a process remembers: encoded chunks, last tokens of prefixes, and pairs of tokens that were compared.
-REMEMBERED = 500_000
+#: Frequent chunks come early; remembering more spares less and less time for the memory.
+REMEMBERED = 150_000
 KNOWN_PREFIXES = 100_000
 KNOWN_PAIRS = 200_000
 #: The length up to which a chunk is worth remembering.

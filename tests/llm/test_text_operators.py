@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from hourlake.llm import fingerprints, html_blocks, language_model, license_scan, line_joins, quality_rules, source_mix, tokens, toxicity
-from hourlake.llm.byte_pairs import SPLIT_PATTERN, PrefixEncoder, codec
+from hourlake.llm.byte_pairs import SPLIT_PATTERN, PrefixEncoder, TextCodec, Vocabulary, codec
 from hourlake.llm.components import components
 from hourlake.llm import document_joins
 from hourlake.llm.document_joins import classes_and_links, join_documents, without_near_copies
@@ -283,6 +284,16 @@ def test_language_model_beats_add_one_counts_on_held_out_text(spark, sf001):
     assert score > base * 0.98  # both are negative
 
 
+def test_memory_of_a_codec_stays_small_with_ever_new_words():
+    letters = TextCodec(Vocabulary({bytes([k]): k for k in range(256)}))
+    tracemalloc.start()
+    for start in range(0, 300_000, 1000):  # numbers stand for words that occur once
+        letters.encode(" ".join(map(str, range(start, start + 1000))))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 30e6
+
+
 def test_codec_needs_the_folder_it_is_told(docs):
     ids = tokens.encode_documents(docs, tokens.rank_file(os.environ["TOKENIZER_DIR"]))
     assert "text" not in ids.columns and ids.filter("doc_id = 41").first()["ids"] == []
