@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.llm.joins import kept, sized
-from hourlake.llm.line_tokens import BUCKETS, LineRanks, count_buckets
+from hourlake.llm.line_tokens import BUCKETS, LineRanks, count_buckets, groups_of
 from hourlake.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -50,30 +50,24 @@ def line_sets(docs: DataFrame, ranks: LineRanks, threshold: float) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs_, lines, sizes, ends, words = [], [], [], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
-            numbers_of = [np.zeros((4, 0), np.int64)]  # digests and bits
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                numbers, found, order, *four = shared.value.lines(text.as_py() or "")
-                starts = np.cumsum(found) - found
+            done = 0
+            for texts in groups_of(batch.column(1)):
+                of_text, numbers, found, order, *four = shared.value.lines(texts)
                 prefix = found - np.ceil(threshold * found - 1e-9).astype(np.int64) + 1
-                place = np.arange(len(order)) - np.repeat(starts, found)
-                words.append(order[place < np.repeat(prefix, found)] >> SPARED_BITS)
-                ends.append(ends[-1][-1] + np.cumsum(prefix)) if len(prefix) else None
-                docs_ += [doc] * len(numbers)
-                lines.append(numbers)
-                sizes.append(found)
-                numbers_of.append(np.array(four, np.int64).reshape(4, -1))
-            empty = np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(docs_, pa.int64()),
-                    pa.array(np.concatenate([empty, *lines]).astype(np.int32)),
-                    pa.array(np.concatenate([empty, *sizes]).astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(words))),
-                    *map(pa.array, np.concatenate(numbers_of, axis=1)),
-                ],
-                names=["doc", "line", "size", "rarest", "digest", "digest_2", "low", "high"],
-            )
+                place = np.arange(len(order)) - np.repeat(np.cumsum(found) - found, found)
+                ends = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
+                rarest = order[place < np.repeat(prefix, found)] >> SPARED_BITS
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(done + of_text)),
+                        pa.array(numbers.astype(np.int32)),
+                        pa.array(found.astype(np.int32)),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(rarest)),
+                        *map(pa.array, four),
+                    ],
+                    names=["doc", "line", "size", "rarest", "digest", "digest_2", "low", "high"],
+                )
+                done += len(texts)
 
     return docs.select("doc", "text").mapInArrow(
         read, "doc bigint, line int, size int, rarest array<bigint>, digest bigint, digest_2 bigint, low bigint, high bigint"

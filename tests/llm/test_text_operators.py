@@ -9,6 +9,7 @@ import os
 import random
 import tracemalloc
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from hourlake.llm import document_joins
 from hourlake.llm.document_joins import classes_and_links, join_documents, without_near_copies
 from hourlake.llm.license_texts import LICENSE_TEXTS
 from hourlake.llm.line_joins import remove_repeated_lines
+from hourlake.llm.line_tokens import BUCKETS, LineRanks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
 WORDS = [a + b for a in "ba ce di fo gu ha je ki".split() for b in "lan mer nos pit ras tul vex".split()]
@@ -311,3 +313,13 @@ def test_text_decides_about_blocks_without_names_beside_a_marked_article():
     page = f"<nav><a href='/'>Home</a></nav><h1>The title</h1><div>Only today: all for less</div><article><p>{long}</p></article>"
     assert html_blocks.main_text(page) == f"The title {long.strip()}"
     assert html_blocks.main_text(f"<article><p>A teaser.</p></article><div><p>{long}</p></div>").endswith(long.strip())
+
+
+def test_lines_read_together_are_as_read_one_by_one():
+    texts = ["", " \n\n a b  a\tc\n", "x" * 200 + " y " + "x" * 201, "\n", "É é\x0bz q", "abcdefgh abcdefghi\nabcdefgh", "B a"]
+    ranks = LineRanks(np.arange(BUCKETS))
+    of_text, numbers, found, _, digests, *_ = ranks.lines(texts)
+    expected = [(k, n, len(set(line.lower().split()))) for k, text in enumerate(texts) for n, line in enumerate(text.split("\n")) if line.split()]
+    assert list(zip(of_text.tolist(), numbers.tolist(), found.tolist())) == expected
+    assert digests.tolist() == [digest for text in texts for digest in ranks.lines([text])[4].tolist()]
+    assert len(set(digests.tolist())) == len(digests)
